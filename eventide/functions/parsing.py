@@ -61,7 +61,7 @@ def pair_struct(text: str | Column) -> Column:
     """
     text = _col(text)
     fields = split_fields(text)
-    f0, f1 = fields.getItem(0), fields.getItem(1)
+    f0, f1 = F.get(fields, 0), F.get(fields, 1)
     k, v = f0.try_cast("bigint"), f1.try_cast("bigint")
     reason = (F.when(F.size(fields) < 2, F.lit(MISSING_FIELD))
               .when(~is_integer_text(f0) | ~is_integer_text(f1), F.lit(NOT_INTEGER))
@@ -89,7 +89,7 @@ def tick_struct(line: str | Column) -> Column:
     """Validate a `key,ts` tick line: struct(key, ts, reason)."""
     line = _col(line)
     fields = split_fields(line)
-    f0, f1 = fields.getItem(0), fields.getItem(1)
+    f0, f1 = F.get(fields, 0), F.get(fields, 1)
     ts = f1.try_cast("bigint")
     reason = (F.when(F.size(fields) < 2, F.lit(MISSING_FIELD))
               .when(f0 == "", F.lit(EMPTY_KEY))
