@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import parse_long, tick_struct
 from eventide.functions.text import split_fields
 from eventide.functions.time import floor_to
-from eventide.session import scratch_path
+from eventide.session import scratch_path, ship_package
 from eventide.sources.tables import read_table
 from eventide.streaming.replay import arrival_minute, with_batch_watermark
 
@@ -211,6 +211,7 @@ def apply_to_windows(ticks: DataFrame, fn: Callable[[str, int, int, pd.DataFrame
     Each call sees exactly one window, so the group size is bounded by the
     rate of one key over one window, not by the key's total volume.
     """
+    ship_package(ticks.sparkSession)
     w = ticks.withColumn("window_start", floor_to("ts", width))
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -26,9 +26,11 @@ CSV_TABLE_OPTIONS = {
     "header": "false",
 }
 
-# Reading needs the empty value as the text between the quotes.
-_CSV_READ_OPTIONS = {**CSV_TABLE_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE",
-                     "multiLine": "true"}
+# Reading: an unquoted empty field comes back as the null marker and a quoted
+# empty field as the empty value.  The marker is a NUL character, which no
+# text field holds, so only unquoted empty fields turn into nulls.
+_CSV_READ_OPTIONS = {**CSV_TABLE_OPTIONS, "nullValue": "\u0000", "emptyValue": "",
+                     "mode": "PERMISSIVE", "multiLine": "true"}
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,14 +15,15 @@ from eventide.functions.parsing import decode_utf8, pair_from_payload
 
 # CSV options that read a payload back exactly as it was written: quotes are
 # escaped by doubling, blanks around fields are kept, an unquoted empty
-# field is null and a quoted empty field is an empty string.
+# field is null and a quoted empty field is an empty string.  Unquoted empty
+# fields come back as the NUL null marker, which no text field holds.
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }
