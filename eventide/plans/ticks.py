@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,13 +195,11 @@ WINDOW_SUMMARY_SCHEMA = ("key string, window_start long, window_end long, count
 def summarize_window(key: str, start: int, end: int, records: pd.DataFrame) -> pd.DataFrame:
     """Default window function: count, first and last time and the largest
     gap between consecutive ticks of the window."""
-    ts = records["ts"].sort_values()
-    gaps = ts.diff().dropna()
-    return pd.DataFrame([{
-        "key": key, "window_start": start, "window_end": end, "count": len(ts),
-        "first_ts": int(ts.iloc[0]), "last_ts": int(ts.iloc[-1]),
-        "max_gap_ms": int(gaps.max()) if len(gaps) else 0,
-    }])
+    ts = np.sort(records["ts"].to_numpy())
+    gap = int(np.diff(ts).max()) if len(ts) > 1 else 0
+    return pd.DataFrame({"key": [key], "window_start": [start], "window_end": [end],
+                         "count": [len(ts)], "first_ts": [int(ts[0])], "last_ts": [int(ts[-1])],
+                         "max_gap_ms": [gap]})
 
 
 def apply_to_windows(ticks: DataFrame, fn: Callable[[str, int, int, pd.DataFrame], pd.DataFrame],
@@ -208,17 +207,29 @@ def apply_to_windows(ticks: DataFrame, fn: Callable[[str, int, int, pd.DataFrame
     """Call `fn(key, window_start, window_end, records)` once per key and
     event-time window with all of the window's records, as pandas.
 
-    Each call sees exactly one window, so the group size is bounded by the
-    rate of one key over one window, not by the key's total volume.
+    The records of each window are gathered on the JVM side (one row per
+    window, bounded by one key's rate over one window), then batches of
+    windows go through Arrow to Python workers.  The window table is spread
+    over the session's parallelism by number, so small inputs still use
+    every core instead of one merged partition.
     """
     ship_package(ticks.sparkSession)
-    w = ticks.withColumn("window_start", floor_to("ts", width))
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = int(pdf["window_start"].iloc[0])
-        return fn(pdf["key"].iloc[0], start, start + width, pdf.drop(columns=["window_start"]))
-
-    return w.groupBy("key", "window_start").applyInPandas(per_group, schema)
+    spark = ticks.sparkSession
+    record_cols = [c for c in ticks.columns if c != "key"]
+    windows = (ticks.groupBy("key", floor_to("ts", width).alias("window_start"))
+               .agg(F.collect_list(F.struct(*record_cols)).alias("_records")))
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def run(batches):
+        for pdf in batches:
+            outs = [fn(key, int(start), int(start) + width, pd.DataFrame(list(records)))
+                    for key, start, records in zip(pdf["key"], pdf["window_start"],
+                                                   pdf["_records"])]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return windows.repartition(parts).mapInPandas(run, schema)
 
 
 def udf_window_summary(spark: SparkSession, base: str) -> DataFrame:
