@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import decode_utf8
+from eventide.functions.parsing import decode_utf8, explode_valid
 from eventide.operators.ordered import Ordering, number_rows, prefix_sums
 from eventide.session import scratch_path
 from eventide.sources.messages import csv_people, json_people, topic_records, with_pairs
@@ -32,9 +32,8 @@ def pair_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def valid_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Valid pair records as (partition, offset, timestamp, key, value)."""
-    p = pair_messages(spark, base).where(F.col("pair.reason").isNull())
-    return p.select("partition", "offset", "timestamp", F.col("pair.key").alias("key"),
-                    F.col("pair.value").alias("value"))
+    return explode_valid(pair_messages(spark, base), "pair",
+                         ["partition", "offset", "timestamp"], ["key", "value"])
 
 
 _PAIRS_SQL = """

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import parse_long, tick_struct
+from eventide.functions.parsing import explode_valid, parse_long, with_tick
 from eventide.functions.text import split_fields
 from eventide.functions.time import floor_to
 from eventide.session import scratch_path, ship_package
@@ -27,14 +27,12 @@ WINDOW_DISORDER_MS = 3_000
 
 def with_ticks(lines: DataFrame) -> DataFrame:
     """Add `tick`: struct(key, ts, reason) validating each line."""
-    return lines.withColumn("tick", tick_struct("line"))
+    return with_tick(lines, "line", "tick")
 
 
 def valid_ticks(lines: DataFrame) -> DataFrame:
     """(line_id, arrival_time, key, ts) of the valid lines."""
-    t = with_ticks(lines).where(F.col("tick.reason").isNull())
-    return t.select("line_id", "arrival_time", F.col("tick.key").alias("key"),
-                    F.col("tick.ts").alias("ts"))
+    return explode_valid(with_ticks(lines), "tick", ["line_id", "arrival_time"], ["key", "ts"])
 
 
 _TICKS_SQL = """
@@ -65,12 +63,11 @@ def _with_ticks_sql(body: str) -> str:
 
 def cast_columns(spark: SparkSession, base: str) -> DataFrame:
     """Text fields of tick lines cast to numbers and back."""
-    lines = read_table(spark, base, "tick_lines")
-    fields = split_fields("line")
-    ts = parse_long(F.get(fields, 1))
-    return lines.select("line_id", F.get(fields, 0).alias("key_text"),
-                        F.get(fields, 1).alias("ts_text"), ts.alias("ts"),
-                        ts.cast("string").alias("ts_back"))
+    lines = read_table(spark, base, "tick_lines").withColumn("_fields", split_fields("line"))
+    texts = lines.select("line_id", F.get("_fields", 0).alias("key_text"),
+                         F.get("_fields", 1).alias("ts_text"))
+    typed = texts.withColumn("ts", parse_long(F.col("ts_text")))
+    return typed.withColumn("ts_back", F.col("ts").cast("string"))
 
 
 CAST_COLUMNS_SQL = _with_ticks_sql("""

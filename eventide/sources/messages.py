@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import decode_utf8, pair_from_payload
+from eventide.functions.parsing import decode_utf8, with_pair_payload
 
 # CSV options that read a payload back exactly as it was written: quotes are
 # escaped by doubling, blanks around fields are kept, an unquoted empty
@@ -50,7 +50,7 @@ def topic_records(messages: DataFrame, topic: str) -> DataFrame:
 
 def with_pairs(messages: DataFrame) -> DataFrame:
     """Add `pair`: struct(key, value, reason, text) validating `key,value` payloads."""
-    return messages.withColumn("pair", pair_from_payload("value"))
+    return with_pair_payload(messages, "value", "pair")
 
 
 def csv_people(value: str | Column, ddl: str = PEOPLE_DDL) -> Column:

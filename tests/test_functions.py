@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import pair_struct, tick_struct
+from eventide.functions.parsing import with_pair, with_tick
 from eventide.functions.text import split_fields, split_single_space, split_tokens
 from eventide.functions.time import format_utc_millis, utc_day
 
@@ -59,7 +59,8 @@ def test_fields(spark, text, fields):
     ("9223372036854775807,-9223372036854775808", (2**63 - 1, -(2**63), None)),
 ])
 def test_pair_validation(spark, text, expected):
-    assert tuple(_one(spark, pair_struct, text)) == expected
+    df = with_pair(spark.createDataFrame([(text,)], "x string"), "x", "p")
+    assert tuple(df.first().p) == expected
 
 
 @pytest.mark.parametrize("line,expected", [
@@ -70,7 +71,8 @@ def test_pair_validation(spark, text, expected):
     ("01,1,extra", ("01", 1, None)),
 ])
 def test_tick_validation(spark, line, expected):
-    assert tuple(_one(spark, tick_struct, line)) == expected
+    df = with_tick(spark.createDataFrame([(line,)], "line string"), "line", "t")
+    assert tuple(df.first().t) == expected
 
 
 def test_utc_rendering_ignores_session_zone(spark):
