@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
 from eventide.sources.messages import topic_records, with_pairs
 from eventide.sources.tables import table_path
 
@@ -66,11 +67,121 @@ def start_pair_totals(messages: DataFrame, checkpoint: str, output: str,
             .trigger(**trigger).start())
 
 
-def run_pair_totals_stream(spark: SparkSession, base: str, checkpoint: str,
-                           output: str, max_files: int | None = None) -> DataFrame:
-    """Process everything landed so far (resuming from `checkpoint`), then
-    return the current totals per key."""
-    messages = table_stream(spark, base, "message_log", max_files)
+def run_pair_totals_stream(spark: SparkSession, folder: str, checkpoint: str, output: str,
+                           pattern: str = "message_log.parquet",
+                           max_files: int | None = None) -> DataFrame:
+    """Process every topic file landed in `folder` so far (resuming from
+    `checkpoint`), then return the current totals per key."""
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    messages = landing_stream(spark, folder, pattern, schema, max_files)
     query = start_pair_totals(messages, checkpoint, output, {"availableNow": True})
     query.awaitTermination()
     return latest_per_key(spark, output, ["key"])
+
+
+# ----------------------------------------------------------- keyed state
+
+# 2200-01-01T00:00:00Z: a time no real event reaches, still inside the range
+# of nanosecond timestamps used on the pandas side.
+END_OF_INPUT_MS = 7_258_118_400_000
+
+
+def _keyed(df: DataFrame, key: list[str]):
+    """groupBy for a stateful processor.
+
+    The processors are pickled by value (they depend only on pandas, numpy
+    and pyspark), because the Python process that plans a stateful query
+    does not see files added with `addPyFile`; executors get the package
+    shipped as well for everything else.
+    """
+    from pyspark import cloudpickle
+
+    from eventide.streaming import stateful
+
+    cloudpickle.register_pickle_by_value(stateful)
+    ship_package(df.sparkSession)
+    return df.groupBy(*key)
+
+
+def with_event_time(stream: DataFrame, ts_ms: str, delay: str) -> DataFrame:
+    """Declare event time from an epoch-millisecond column with a bounded delay."""
+    return stream.withColumn("event_time", F.timestamp_millis(F.col(ts_ms))).withWatermark(
+        "event_time", delay)
+
+
+def failure_alert_stream(logins: DataFrame, within_ms: int = 5_000,
+                         delay: str = "500 milliseconds") -> DataFrame:
+    """Consecutive failures per account from a stream of sign-ins, in event
+    time with bounded disorder: (user_id, event_seq, ts, next_event_seq, next_ts)."""
+    from eventide.streaming.stateful import NextPatternAlert
+
+    timed = with_event_time(logins, "ts", delay).select(
+        "user_id", "ts", F.col("event_seq").alias("seq"), "state")
+    return _keyed(timed, ["user_id"]).transformWithStateInPandas(
+        statefulProcessor=NextPatternAlert(["user_id"], "fail", "fail", within_ms),
+        outputStructType="user_id long, event_seq long, ts long, next_event_seq long, "
+                         "next_ts long",
+        outputMode="Append", timeMode="EventTime")
+
+
+def unpaid_timeout_stream(orders: DataFrame, within_ms: int = 600_000,
+                          delay: str = "500 milliseconds") -> DataFrame:
+    """Order creations not paid within the limit, emitted when the watermark
+    passes their deadline: (order_id, event_seq, ts, amount, timeout_ts)."""
+    from eventide.streaming.stateful import FollowedByTimeout
+
+    timed = with_event_time(orders, "ts", delay).select(
+        "order_id", "ts", F.col("event_seq").alias("seq"), "state", "amount")
+    return _keyed(timed, ["order_id"]).transformWithStateInPandas(
+        statefulProcessor=FollowedByTimeout(["order_id"], "create", "pay", within_ms),
+        outputStructType="order_id long, event_seq long, ts long, amount double, "
+                         "timeout_ts long",
+        outputMode="Append", timeMode="EventTime")
+
+
+def running_totals_stream(records: DataFrame, key: list[str], order: list[str],
+                          keep: list[str], value: str | None = None,
+                          integral: bool = True) -> DataFrame:
+    """Per-key running count (and sum of `value`) after every record."""
+    from eventide.streaming.stateful import RunningTotals
+
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in records.schema.fields
+              if f.name in key]
+    fields += [f"{f.name} {f.dataType.simpleString()}" for f in records.schema.fields
+               if f.name in keep]
+    fields.append("count long")
+    if value is not None:
+        fields.append("total " + ("long" if integral else "double"))
+    cols = list(dict.fromkeys([*key, *order, *keep, *([value] if value else [])]))
+    return _keyed(records.select(*cols), key).transformWithStateInPandas(
+        statefulProcessor=RunningTotals(key, order, keep, value, integral),
+        outputStructType=", ".join(fields), outputMode="Append", timeMode="None")
+
+
+def group_release_stream(records: DataFrame, key: list[str], order: list[str],
+                         cols: list[str], n: int, value: str | None = None,
+                         average: bool = False) -> DataFrame:
+    """Release records per key only in complete groups of `n` (or emit each
+    group's average of `value`)."""
+    from eventide.streaming.stateful import GroupRelease
+
+    types = {f.name: f.dataType.simpleString() for f in records.schema.fields}
+    col_types = ", ".join(f"{c} {types[c]}" for c in cols)
+    if average:
+        out = ", ".join([*(f"{k} {types[k]}" for k in key), "group_no long", "average long"])
+    else:
+        out = ", ".join([col_types, "group_no long", *(f"{k} {types[k]}" for k in key
+                                                       if k not in cols)])
+    needed = list(dict.fromkeys([*key, *order, *cols]))
+    return _keyed(records.select(*needed), key).transformWithStateInPandas(
+        statefulProcessor=GroupRelease(key, order, cols, col_types, n, value, average),
+        outputStructType=out, outputMode="Append", timeMode="None")
+
+
+def run_available(stream: DataFrame, checkpoint: str, output: str):
+    """Process everything available now into Parquet at `output` (file sink:
+    exactly-once through its metadata log), resuming from `checkpoint`."""
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+             .option("path", output).outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
