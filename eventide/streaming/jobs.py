@@ -185,3 +185,39 @@ def run_available(stream: DataFrame, checkpoint: str, output: str):
              .option("path", output).outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return query
+
+
+def tick_window_stream(lines: DataFrame, width_ms: int = 4_000,
+                       delay: str = "3 seconds") -> DataFrame:
+    """Ticks per key in event-time windows from a stream of raw `key,ts`
+    lines, emitted once per window when the watermark passes its end.
+
+    A line whose window had ended by its batch's watermark is dropped; a
+    line behind the watermark whose window is still open counts.  Columns:
+    key, window_start, window_end (epoch ms), count, first_ts, last_ts.
+    """
+    from eventide.functions.parsing import explode_valid, with_tick
+    from eventide.functions.time import floor_to
+    from eventide.streaming.stateful import WindowCounter
+
+    ticks = explode_valid(with_tick(lines, "line", "tick"), "tick", [], ["key", "ts"])
+    timed = with_event_time(ticks, "ts", delay).select(
+        "key", floor_to("ts", width_ms).alias("window_start"), "ts")
+    return _keyed(timed, ["key", "window_start"]).transformWithStateInPandas(
+        statefulProcessor=WindowCounter(width_ms),
+        outputStructType="key string, window_start long, window_end long, count long, "
+                         "first_ts long, last_ts long",
+        outputMode="Append", timeMode="EventTime")
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Each word occurrence with the word's running total, from a stream of
+    landed lines (line_id, line, arrival_time); words split on single
+    spaces.  Totals live in keyed state and survive restarts."""
+    from eventide.functions.text import split_single_space
+
+    tokens = lines.select("line_id", "arrival_time", F.posexplode(
+        split_single_space("line")).alias("position", "word"))
+    out = running_totals_stream(tokens, ["word"], ["arrival_time", "line_id", "position"],
+                                ["line_id", "position"])
+    return out.select("line_id", "position", "word", F.col("count").alias("running_count"))

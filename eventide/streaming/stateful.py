@@ -313,3 +313,56 @@ class FollowedByTimeout(_EventTimeSequencer):
     def next_deadline(self) -> int | None:
         pending = self._pending()
         return min(p[0] for p in pending) + self.within if pending else None
+
+
+class WindowCounter(StatefulProcessor):
+    """Count, first and last time of one (key, window) group, emitted once
+    when the watermark reaches the window's end.
+
+    A row whose window has already ended by the batch's watermark is dropped
+    on arrival; a row behind the watermark whose window is still open
+    counts.  (The built-in windowed aggregate filters late rows with the
+    previous batch's watermark instead, which keeps rows whose window closes
+    in the same batch.)
+    """
+
+    def __init__(self, width: int):
+        self.width = width
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.acc = handle.getValueState("acc", "n long, first long, last long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _frame(rows)
+        if batch.empty:
+            return iter([])
+        start = int(key[1])
+        end = start + self.width
+        wm = timerValues.getCurrentWatermarkInMs()
+        if wm > 0 and end <= wm:
+            return iter([])
+        ts = batch["ts"].astype("int64")
+        if self.acc.exists():
+            n, first, last = self.acc.get()
+        else:
+            n, first, last = 0, None, None
+            self.handle.registerTimer(end)
+        n += len(ts)
+        first = int(ts.min()) if first is None else min(first, int(ts.min()))
+        last = int(ts.max()) if last is None else max(last, int(ts.max()))
+        self.acc.update((n, first, last))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.acc.exists():
+            return iter([])
+        n, first, last = self.acc.get()
+        self.acc.clear()
+        start = int(key[1])
+        return iter([pd.DataFrame({"key": [key[0]], "window_start": [start],
+                                   "window_end": [start + self.width], "count": [n],
+                                   "first_ts": [first], "last_ts": [last]})])
+
+    def close(self) -> None:
+        pass

@@ -187,3 +187,58 @@ def test_pair_totals_resume(spark, data_root):
         F.col("pair.key").alias("key"), F.col("pair.value").alias("value"))
     expected = sorted(map(tuple, per_key_totals(valid).collect()))
     assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_tick_window_stream_equals_replay(spark):
+    """Windows of a 3 s-watermarked stream equal the batch replay of the
+    same micro-batches, including the lines dropped as late."""
+    from eventide.plans.ticks import mark_late_ticks, tick_windows
+    from eventide.streaming.jobs import tick_window_stream
+
+    rnd = random.Random(9)
+    rows, i = [], 0
+    for b in range(4):
+        for _ in range(40):
+            i += 1
+            ts = 1_000_000 + b * 12_000 + rnd.randint(-9_000, 12_000)
+            line = rnd.choice([f"0{rnd.randint(1, 3)},{ts}", f"01,{ts}", "bad", f",{ts}"])
+            rows.append((i, line, b))
+    df = spark.createDataFrame(rows, "line_id long, line string, batch long")
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    _land(df, landing, [0, 1])
+    run_available(tick_window_stream(_stream(spark, landing, schema)), f"{root}/ck",
+                  f"{root}/out")
+    _land(df, landing, [2, 3])
+    spark.createDataFrame([(0, f"end,{END_OF_INPUT_MS}")], "line_id long, line string") \
+        .coalesce(1).write.mode("append").parquet(landing)
+    run_available(tick_window_stream(_stream(spark, landing, schema)), f"{root}/ck",
+                  f"{root}/out")
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").where(F.col("key") != "end")
+                     .collect()))
+    lines = df.withColumn("arrival_time", F.timestamp_seconds(F.col("batch") * 60))
+    marked = mark_late_ticks(lines.drop("batch"))
+    want = sorted(map(tuple, tick_windows(marked.where(~F.col("dropped"))).collect()))
+    assert got == want and marked.where(F.col("dropped")).count() > 0
+
+
+def test_running_word_count_stream_equals_batch(spark):
+    from eventide.plans.text import running_word_counts
+    from eventide.streaming.jobs import running_word_count_stream
+
+    lines = [(1, "hello  world", 0), (2, "hello", 0), (3, " a b ", 1), (4, "", 1),
+             (5, "hello hello", 2), (6, "   ", 2), (7, "world\thello", 3)]
+    df = spark.createDataFrame(lines, "line_id long, line string, batch long").withColumn(
+        "arrival_time", F.timestamp_seconds(F.col("batch") * 60 + F.col("line_id")))
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    for chunk in ([0, 1], [2, 3]):
+        _land(df, landing, chunk)
+        run_available(running_word_count_stream(_stream(spark, landing, schema)),
+                      f"{root}/ck", f"{root}/out")
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()))
+    want = sorted(map(tuple, running_word_counts(df.drop("batch")).collect()))
+    assert got == want
+    assert (5, 1, "hello", 4) in got and (7, 1, "hello", 5) in got
