@@ -98,15 +98,18 @@ def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column]) -> DataFram
     """Add inclusive running sums along each key's order.
 
     `sums` maps an output column name to the expression summed; nulls count
-    as zero.  A running count is `{"n": F.lit(1)}`.
+    as zero.  A running count is `{"n": F.lit(1)}`.  The block totals are
+    read off the last row of each block, so the input is scanned and
+    shuffled once.
     """
     d = _with_block(df, o)
     vals = {n: F.coalesce(e, F.lit(0)) for n, e in sums.items()}
-    w = o.in_block().orderBy(*o.asc()).rowsBetween(Window.unboundedPreceding,
-                                                   Window.currentRow)
-    local = d.select("*", *[F.sum(v).over(w).alias(f"_loc_{n}") for n, v in vals.items()])
-    totals = d.groupBy(*o.key, BLOCK).agg(
-        *[F.sum(v).alias(f"_tot_{n}") for n, v in vals.items()])
+    w = o.in_block().orderBy(*o.asc())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = d.select("*", F.lead(F.lit(1)).over(w).alias("_more"),
+                     *[F.sum(v).over(running).alias(f"_loc_{n}") for n, v in vals.items()])
+    totals = local.where(F.col("_more").isNull()).select(
+        *o.key, BLOCK, *[F.col(f"_loc_{n}").alias(f"_tot_{n}") for n in sums])
     wb = o.across_blocks().orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*o.key, BLOCK, *[
         F.coalesce(F.sum(f"_tot_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in sums])
@@ -120,40 +123,37 @@ def number_rows(df: DataFrame, o: Ordering, name: str = "pos") -> DataFrame:
     return prefix_sums(df, o, {name: F.lit(1).cast("long")})
 
 
-def with_next(df: DataFrame, o: Ordering, cols: list[str],
-              prefix: str = "next_") -> DataFrame:
-    """Add `prefix + c` holding column c of the key's next row (null at the end)."""
+def _neighbour(df: DataFrame, o: Ordering, cols: list[str], prefix: str,
+               forward: bool) -> DataFrame:
     d = _with_block(df, o)
     w = o.in_block().orderBy(*o.asc())
-    local = d.select("*", F.lead(F.lit(1)).over(w).alias("_has"),
-                     *[F.lead(c).over(w).alias(f"_nb_{c}") for c in cols])
-    heads = d.groupBy(*o.key, BLOCK).agg(
-        F.min(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(o.order)],
-                       *[F.col(c) for c in cols])).alias("_edge"))
-    linked = heads.select(*o.key, BLOCK, F.lead("_edge").over(
-        o.across_blocks().orderBy(BLOCK)).alias("_other"))
+    step = F.lead if forward else F.lag
+    edge = F.lag if forward else F.lead
+    # `_has`: a neighbour inside the block; `_edge`: this row is the block's
+    # first (looking forward) or last (looking back) row.
+    local = d.select("*", step(F.lit(1)).over(w).alias("_has"),
+                     edge(F.lit(1)).over(w).alias("_inner"),
+                     *[step(c).over(w).alias(f"_nb_{c}") for c in cols])
+    edges = local.where(F.col("_inner").isNull()).select(
+        *o.key, BLOCK, F.struct(*[F.col(c) for c in cols]).alias("_edge"))
+    wb = o.across_blocks().orderBy(BLOCK)
+    linked = edges.select(*o.key, BLOCK, step("_edge").over(wb).alias("_other"))
     out = _stitch(local, linked, o)
     return out.select(*df.columns, *[
         F.when(F.col("_has").isNotNull(), F.col(f"_nb_{c}"))
         .otherwise(F.col("_other")[c]).alias(prefix + c) for c in cols])
 
 
+def with_next(df: DataFrame, o: Ordering, cols: list[str],
+              prefix: str = "next_") -> DataFrame:
+    """Add `prefix + c` holding column c of the key's next row (null at the end)."""
+    return _neighbour(df, o, cols, prefix, forward=True)
+
+
 def with_previous(df: DataFrame, o: Ordering, cols: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add `prefix + c` holding column c of the key's previous row (null at the start)."""
-    d = _with_block(df, o)
-    w = o.in_block().orderBy(*o.asc())
-    local = d.select("*", F.lag(F.lit(1)).over(w).alias("_has"),
-                     *[F.lag(c).over(w).alias(f"_nb_{c}") for c in cols])
-    tails = d.groupBy(*o.key, BLOCK).agg(
-        F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(o.order)],
-                       *[F.col(c) for c in cols])).alias("_edge"))
-    linked = tails.select(*o.key, BLOCK, F.lag("_edge").over(
-        o.across_blocks().orderBy(BLOCK)).alias("_other"))
-    out = _stitch(local, linked, o)
-    return out.select(*df.columns, *[
-        F.when(F.col("_has").isNotNull(), F.col(f"_nb_{c}"))
-        .otherwise(F.col("_other")[c]).alias(prefix + c) for c in cols])
+    return _neighbour(df, o, cols, prefix, forward=False)
 
 
 def with_next_where(df: DataFrame, o: Ordering, cond: Column, cols: list[str],
@@ -162,14 +162,18 @@ def with_next_where(df: DataFrame, o: Ordering, cond: Column, cols: list[str],
 
     Rows in between are skipped; null when no later row qualifies.  Within a
     block this is a running minimum over a descending frame, which is linear
-    (a frame reaching to the end of the partition would be quadratic).
+    (a frame reaching to the end of the partition would be quadratic).  The
+    block's first qualifying row is read off its first row.
     """
     cand = F.when(cond, F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(o.order)],
                                  *[F.col(c) for c in cols]))
     d = _with_block(df, o).withColumn("_cand", cand)
-    w = o.in_block().orderBy(*o.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    local = d.select("*", F.min("_cand").over(w).alias("_local"))
-    firsts = d.groupBy(*o.key, BLOCK).agg(F.min("_cand").alias("_first"))
+    wd = o.in_block().orderBy(*o.desc())
+    local = d.select("*", F.min("_cand").over(
+        wd.rowsBetween(Window.unboundedPreceding, -1)).alias("_local"),
+        F.lead(F.lit(1)).over(wd).alias("_inner"))
+    firsts = local.where(F.col("_inner").isNull()).select(
+        *o.key, BLOCK, F.coalesce(F.col("_cand"), F.col("_local")).alias("_first"))
     wb = o.across_blocks().orderBy(F.col(BLOCK).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     later = firsts.select(*o.key, BLOCK, F.min("_first").over(wb).alias("_later"))
