@@ -185,9 +185,15 @@ def with_next_where(df: DataFrame, o: Ordering, cond: Column, cols: list[str],
 def sessions(df: DataFrame, o: Ordering, time_col: str, gap: int,
              name: str = "session_no") -> DataFrame:
     """Number each key's sessions: a new one starts when the gap to the
-    previous row's `time_col` is greater than `gap` (equal gaps stay)."""
+    previous row's `time_col` is greater than `gap` (equal gaps stay).
+
+    Adds `name` (1-based per key) and `name + "_start"`, true on the first
+    row of each session, so that per-session first values can be taken
+    with plain (hash) aggregates.
+    """
     prev = with_previous(df, o, [time_col], prefix="_prev_")
     starts = (F.col(f"_prev_{time_col}").isNull()
               | ((F.col(time_col) - F.col(f"_prev_{time_col}")) > F.lit(gap)))
-    numbered = prefix_sums(prev, o, {name: starts.cast("long")})
+    flagged = prev.withColumn(f"{name}_start", starts)
+    numbered = prefix_sums(flagged, o, {name: F.col(f"{name}_start").cast("long")})
     return numbered.drop(f"_prev_{time_col}")

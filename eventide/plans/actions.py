@@ -123,10 +123,10 @@ def visit_sessions(actions: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("_last"),
                 F.count(F.lit(1)).alias("events"),
                 F.count(F.when(F.col("action") == "pay", 1)).alias("pays"),
-                F.min(F.struct("ts", "event_seq")).alias("_first")))
+                F.max(F.when(F.col("_session_start"), F.col("event_seq"))).alias("first_seq")))
     return agg.select("user_id", "session_start",
                       (F.col("_last") + gap_ms).alias("session_end"), "events", "pays",
-                      F.col("_first.event_seq").alias("first_seq"))
+                      "first_seq")
 
 
 def user_visit_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -238,19 +238,21 @@ def open_visits(actions: DataFrame) -> DataFrame:
     their events after that login.
 
     The state after a key's last event is decided by its last login or
-    logout, so the job needs no sequential pass: a partial aggregate keeps
-    the latest marker per user, and positions come from a balanced scan.
+    logout, so the job needs no sequential pass: partial hash aggregates
+    (`max_by` on the position) keep the latest marker per user, and
+    positions come from a balanced scan.
     """
     a = actions.select("event_seq", "user_id", "ts", "action")
     numbered = number_rows(a, USER_ORDER, name="pos")
-    marker = F.when(F.col("action").isin("login", "logout"),
-                    F.struct("ts", "event_seq", "action", "pos"))
+    marker_pos = F.when(F.col("action").isin("login", "logout"), F.col("pos"))
     agg = (numbered.groupBy("user_id")
-           .agg(F.max(marker).alias("_last"), F.count(F.lit(1)).alias("_events")))
-    open_ = agg.where(F.col("_last.action") == "login")
-    return open_.select("user_id", F.col("_last.event_seq").alias("login_event_seq"),
-                        F.col("_last.ts").alias("login_ts"),
-                        (F.col("_events") - F.col("_last.pos")).alias("events_since"))
+           .agg(F.max_by(F.col("action") == "login", marker_pos).alias("_open"),
+                F.max_by("event_seq", marker_pos).alias("login_event_seq"),
+                F.max_by("ts", marker_pos).alias("login_ts"),
+                F.max(marker_pos).alias("_pos"), F.count(F.lit(1)).alias("_events")))
+    open_ = agg.where(F.col("_open"))
+    return open_.select("user_id", "login_event_seq", "login_ts",
+                        (F.col("_events") - F.col("_pos")).alias("events_since"))
 
 
 def open_visit_state(spark: SparkSession, base: str) -> DataFrame:

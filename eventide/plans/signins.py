@@ -136,14 +136,32 @@ def top_failing_accounts_daily(spark: SparkSession, base: str, k: int = 10) -> D
     """Per UTC day, the k accounts with the most failed sign-ins.
 
     Counts are aggregated per (day, account) first (map-side partial
-    aggregation), so the ranking window only sees one row per account-day.
+    aggregation); the ranking is a two-step top-k, so no task sorts all of a
+    day's accounts.
     """
     fails = _keyed_logins(spark, base).where(F.col("state") == "fail")
     per = fails.groupBy(utc_day("ts").alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("failures"))
-    w = Window.partitionBy("day").orderBy(F.col("failures").desc(), F.col("user_id").asc())
-    ranked = per.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select("day", "rank", "user_id", "failures")
+    return top_k_per_group(per, "day", [F.col("failures").desc(), F.col("user_id").asc()], k)
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int,
+                    spread: int = 64) -> DataFrame:
+    """The first k rows of each group under a total `order`, as `rank`.
+
+    Ranked in two steps so that no task sorts a whole group: first within
+    `spread` hash buckets of the rows (any row of the group's top k is in
+    its bucket's top k), then over at most spread * k candidates per group.
+    """
+    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c != group]), F.lit(spread))
+    pre = Window.partitionBy(group, "_bucket").orderBy(*order)
+    candidates = (df.withColumn("_bucket", bucket)
+                  .withColumn("_r", F.row_number().over(pre))
+                  .where(F.col("_r") <= k).drop("_bucket", "_r"))
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final))
+    return ranked.where(F.col("rank") <= k).select(group, "rank", *[
+        c for c in df.columns if c != group])
 
 
 TOP_FAILING_ACCOUNTS_DAILY_SQL = """
@@ -188,13 +206,13 @@ def dedupe_logins(logins: DataFrame) -> DataFrame:
     """Keep the first arrival (smallest event_seq) of each distinct payload.
 
     Grouping treats nulls as equal, which is what copies of a payload with a
-    null field need; the aggregate is partial, so a payload repeated a
-    million times is combined before the shuffle.
+    null field need; `min` and `min_by` are partial hash aggregates, so a
+    payload repeated a million times is combined before the shuffle.
     """
-    first = F.min(F.struct("event_seq", "ingest_time")).alias("_first")
-    agg = logins.groupBy(*PAYLOAD_COLUMNS).agg(first)
-    return agg.select(F.col("_first.event_seq").alias("event_seq"), "user_id", "state", "ts",
-                      F.col("_first.ingest_time").alias("ingest_time"), "source_ip")
+    agg = logins.groupBy(*PAYLOAD_COLUMNS).agg(
+        F.min("event_seq").alias("event_seq"),
+        F.min_by("ingest_time", "event_seq").alias("ingest_time"))
+    return agg.select("event_seq", "user_id", "state", "ts", "ingest_time", "source_ip")
 
 
 def dedupe_redelivered_events(spark: SparkSession, base: str,
@@ -254,11 +272,11 @@ def login_failure_bursts(spark: SparkSession, base: str, gap_ms: int = 10_000,
     agg = (numbered.groupBy("user_id", "_burst")
            .agg(F.min("ts").alias("burst_start"), F.max("ts").alias("_last"),
                 F.count(F.lit(1)).alias("failures"),
-                F.min(F.struct("ts", "event_seq")).alias("_first"),
+                F.max(F.when(F.col("_burst_start"), F.col("event_seq"))).alias("first_seq"),
                 F.count_distinct("source_ip").alias("ips")))
     return agg.where(F.col("failures") >= min_failures).select(
         "user_id", "burst_start", (F.col("_last") + gap_ms).alias("burst_end"), "failures",
-        F.col("_first.event_seq").alias("first_seq"), "ips")
+        "first_seq", "ips")
 
 
 LOGIN_FAILURE_BURSTS_SQL = """
