@@ -14,6 +14,7 @@ from eventide.functions.time import utc_day
 from eventide.operators.ordered import (
     Ordering, number_rows, prefix_sums, sessions, with_previous,
 )
+from eventide.operators.changelog import count_changes
 from eventide.operators.patterns import followed_by
 from eventide.operators.rules import rules_in_force
 from eventide.sources.tables import read_table
@@ -279,24 +280,9 @@ FROM m WHERE last_action = 'login'
 
 
 def grouped_count_changelog(actions: DataFrame) -> DataFrame:
-    """A running count per action as a change stream.
-
-    Events are taken in arrival order (ingest_time, event_seq).  The first
-    event of a group adds (count 1); every later one withdraws the old count
-    and adds the new one.  A null action is its own group.
-    """
-    a = actions.select("event_seq", "ingest_time", "action",
-                       F.coalesce(F.col("action"), F.lit("")).alias("_akey"),
-                       F.col("action").isNull().alias("_anull"))
-    o = Ordering(["_akey", "_anull"], ["ingest_time", "event_seq"], kind="timestamp")
-    counted = prefix_sums(a, o, {"_c": F.lit(1).cast("long")})
-    rows = F.when(F.col("_c") == 1, F.array(F.struct(F.lit(True).alias("is_add"),
-                                                     F.col("_c").alias("count"))))\
-        .otherwise(F.array(F.struct(F.lit(False).alias("is_add"),
-                                    (F.col("_c") - 1).alias("count")),
-                           F.struct(F.lit(True).alias("is_add"), F.col("_c").alias("count"))))
-    return counted.select("event_seq", "action", F.inline(rows)).select(
-        "event_seq", "is_add", "action", "count")
+    """A running count per action as a change stream, events taken in
+    arrival order (ingest_time, event_seq); a null action is its own group."""
+    return count_changes(actions, "action", ["ingest_time", "event_seq"], kind="timestamp")
 
 
 def grouped_changelog(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import decode_utf8, explode_valid
+from eventide.operators.changelog import append_changes
 from eventide.operators.ordered import Ordering, number_rows, prefix_sums
 from eventide.session import scratch_path
 from eventide.sources.messages import csv_people, json_people, topic_records, with_pairs
@@ -325,7 +326,8 @@ def kafka_csv_table_job(spark: SparkSession, base: str) -> DataFrame:
     """`select *` over the people topic as an add-only change stream."""
     messages = read_table(spark, base, "message_log")
     people_topic_table(messages, "people_topic")
-    return spark.sql("SELECT partition, offset, true AS is_add, name, age FROM people_topic")
+    changes = append_changes(spark.sql("SELECT partition, offset, name, age FROM people_topic"))
+    return changes.select("partition", "offset", "is_add", "name", "age")
 
 
 # ----------------------------------------------------------- people JSON

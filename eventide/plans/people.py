@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.changelog import append_changes
 from eventide.sources.files import CSV_TABLE_OPTIONS, PEOPLE_SCHEMA, read_csv_table
 from eventide.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def sql_even_filter_changelog_job(spark: SparkSession, base: str,
     """Register (name, num) as a view, keep even numbers with SQL and expose
     the result as an add-only change stream."""
     name_by_position(people(spark, base), "name", "num").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT true AS is_add, name, num FROM {view} WHERE mod(num, 2) = 0")
+    return append_changes(spark.sql(f"SELECT name, num FROM {view} WHERE mod(num, 2) = 0"))
 
 
 SQL_EVEN_FILTER_CHANGELOG_SQL = """
@@ -89,7 +90,7 @@ def csv_table_changelog(spark: SparkSession, path: str, view: str = "people_csv"
     """Register a headerless CSV folder as a table with the declared people
     schema (never inferred) and expose `select *` as an add-only change stream."""
     read_csv_table(spark, path, PEOPLE_SCHEMA).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT true AS is_add, * FROM {view}")
+    return append_changes(spark.sql(f"SELECT * FROM {view}"))
 
 
 # ----------------------------------------------------------- to topics
@@ -158,3 +159,17 @@ SOURCE_SEQUENCE_SQL = """
 SELECT 0 AS shard, CAST(i AS INTEGER) AS num, 'name' || i AS name, CAST(i AS VARCHAR) AS value
 FROM range(1, 44) r(i)
 """
+
+
+def numbered_stream(spark: SparkSession, rows_per_batch: int = 43, label: str = "") -> DataFrame:
+    """A stream of numbered records ('name' + num, num) from 1, a fixed
+    number per micro-batch (the `rate-micro-batch` source)."""
+    ticks = (spark.readStream.format("rate-micro-batch")
+             .option("rowsPerBatch", rows_per_batch).load())
+    num = F.col("value") + 1
+    value = num.cast("string")
+    if label:
+        value = F.concat(value, F.lit(label))
+    return ticks.select(num.cast("int").alias("num"),
+                        F.concat(F.lit("name"), num.cast("string")).alias("name"),
+                        value.alias("value"))

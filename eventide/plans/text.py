@@ -193,6 +193,20 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     return frequent_words(read_table(spark, base, "text_lines"))
 
 
+def stamp_and_bucket(lines: DataFrame, arrival: str | None = "arrival_time",
+                     bucket_from: str | None = "line_id", seed: int | None = None) -> DataFrame:
+    """Stamp each line with its arrival time as text and a bucket '0'-'4'.
+
+    Arrival is taken from a column when one is given, else the current time
+    of the micro-batch; the bucket is the given column mod 5, else a seeded
+    random draw.  Columns from data keep reruns repeatable.
+    """
+    at = F.col(arrival) if arrival else F.current_timestamp()
+    bucket = (F.col(bucket_from) % 5) if bucket_from else F.floor(F.rand(seed) * 5)
+    return lines.withColumn("stamp", format_utc_millis(F.unix_millis(at))).withColumn(
+        "bucket", bucket.cast("long").cast("string"))
+
+
 def processing_time_windows(lines: DataFrame, width_s: int = 5) -> DataFrame:
     """Lines per bucket in epoch-aligned windows of arrival time, with the
     lines rendered and concatenated in arrival order."""
