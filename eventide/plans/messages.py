@@ -87,12 +87,10 @@ def parse_pairs_strict(spark: SparkSession, base: str) -> DataFrame:
 def parse_pairs_default(spark: SparkSession, base: str) -> DataFrame:
     """Typed pairs; an invalid line becomes (0, 0) whole and is kept."""
     p = pair_messages(spark, base)
-    ok = F.col("pair.reason").isNull()
     return p.select("partition", "offset",
-                    F.when(ok, F.col("pair.key")).otherwise(F.lit(0).cast("long")).alias("key"),
-                    F.when(ok, F.col("pair.value")).otherwise(F.lit(0).cast("long"))
-                    .alias("value"),
-                    ok.alias("valid"))
+                    F.coalesce(F.col("pair.key"), F.lit(0).cast("long")).alias("key"),
+                    F.coalesce(F.col("pair.value"), F.lit(0).cast("long")).alias("value"),
+                    F.col("pair.reason").isNull().alias("valid"))
 
 
 PARSE_PAIRS_DEFAULT_SQL = _with_pairs_sql("""
@@ -169,12 +167,12 @@ FROM pairs WHERE reason IS NULL
 def kafka_running_total_job(spark: SparkSession, base: str) -> DataFrame:
     """Lenient pairs (invalid -> key 0, value 0) with each key's running
     count and total after every record."""
-    p = pair_messages(spark, base)
-    ok = F.col("pair.reason").isNull()
-    lenient = p.select("partition", "offset", "timestamp",
-                       F.when(ok, F.col("pair.key")).otherwise(F.lit(0).cast("long")).alias("key"),
-                       F.when(ok, F.col("pair.value")).otherwise(F.lit(0).cast("long"))
-                       .alias("value"))
+    # coalesce with a literal makes the key non-nullable, so the optimizer
+    # infers no null filter on it that would repeat the parse in a predicate.
+    lenient = pair_messages(spark, base).select(
+        "partition", "offset", "timestamp",
+        F.coalesce(F.col("pair.key"), F.lit(0).cast("long")).alias("key"),
+        F.coalesce(F.col("pair.value"), F.lit(0).cast("long")).alias("value"))
     out = prefix_sums(lenient, KEY_ORDER, {"count": F.lit(1).cast("long"),
                                            "total": F.col("value")})
     return out.select("partition", "offset", "key", "count", "total")
