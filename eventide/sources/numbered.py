@@ -1,0 +1,93 @@
+"""A partitioned source of numbered records, as a Python data source.
+
+`spark.read.format("numbered")` yields ('name' + num, num) for num 1..n in
+every shard, each shard one input partition read by its own task (the
+per-partition setup happens in the reader, on the executor).  The streaming
+form emits `rows_per_batch` further numbers per shard in every micro-batch,
+with the offset (numbers emitted so far) kept in the query's checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, DataSourceStreamReader, InputPartition,
+)
+
+SCHEMA = "shard int, num int, name string, value string"
+
+
+class _Shard(InputPartition):
+    def __init__(self, shard: int, start: int, end: int):
+        super().__init__(shard)
+        self.shard, self.start, self.end = shard, start, end
+
+
+def _rows(part: _Shard, label: str):
+    for num in range(part.start + 1, part.end + 1):
+        yield (part.shard, num, f"name{num}", f"{num}{label}")
+
+
+class NumberedSource(DataSource):
+    """Options: n (numbers per shard, default 43), shards (default 1),
+    label (suffix of `value`), rows_per_batch (streaming, default 10)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "numbered"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema):
+        return _BatchReader(self.options)
+
+    def streamReader(self, schema):
+        return _StreamReader(self.options)
+
+
+class _BatchReader(DataSourceReader):
+    def __init__(self, options):
+        self.n = int(options.get("n", 43))
+        self.shards = int(options.get("shards", 1))
+        self.label = options.get("label", "")
+
+    def partitions(self):
+        return [_Shard(s, 0, self.n) for s in range(self.shards)]
+
+    def read(self, partition):
+        return _rows(partition, self.label)
+
+
+class _StreamReader(DataSourceStreamReader):
+    def __init__(self, options):
+        self.per_batch = int(options.get("rows_per_batch", 10))
+        self.shards = int(options.get("shards", 1))
+        self.label = options.get("label", "")
+        self.emitted = 0
+
+    def initialOffset(self) -> dict:
+        return {"emitted": 0}
+
+    def latestOffset(self) -> dict:
+        self.emitted += self.per_batch
+        return {"emitted": self.emitted}
+
+    def partitions(self, start: dict, end: dict):
+        return [_Shard(s, start["emitted"], end["emitted"]) for s in range(self.shards)]
+
+    def read(self, partition):
+        return _rows(partition, self.label)
+
+
+def register(spark) -> None:
+    """Make `format("numbered")` available in this session.
+
+    The source is pickled by value (it needs only pyspark), so the Python
+    processes that plan and read it do not have to import this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(NumberedSource)

@@ -221,3 +221,36 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
     out = running_totals_stream(tokens, ["word"], ["arrival_time", "line_id", "position"],
                                 ["line_id", "position"])
     return out.select("line_id", "position", "word", F.col("count").alias("running_count"))
+
+
+def processing_time_window_stream(lines: DataFrame, width: str = "5 seconds",
+                                  delay: str = "0 seconds") -> DataFrame:
+    """Lines per bucket in windows of arrival time, from a stream of landed
+    lines stamped at arrival; each window is emitted once it has closed."""
+    from eventide.functions.time import format_utc_millis
+
+    bucket = (F.col("line_id") % 5).cast("string")
+    rendered = F.concat(F.col("line"), F.lit("..."),
+                        format_utc_millis(F.unix_millis("arrival_time")), F.lit("..."), bucket)
+    timed = lines.withWatermark("arrival_time", delay).select(
+        bucket.alias("bucket"), "arrival_time",
+        F.struct(F.col("arrival_time").alias("t"), F.col("line_id").alias("i"),
+                 rendered.alias("r")).alias("_line"))
+    agg = (timed.groupBy("bucket", F.window("arrival_time", width).alias("w"))
+           .agg(F.count(F.lit(1)).alias("count"), F.collect_list("_line").alias("_lines")))
+    return agg.select(
+        "bucket", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "count",
+        F.array_join(F.transform(F.array_sort("_lines"), lambda x: x["r"]), "").alias("lines"))
+
+
+def line_session_stream(lines: DataFrame, gap: str = "10 seconds",
+                        delay: str = "0 seconds") -> DataFrame:
+    """Sessions of identical lines in arrival time (a gap of more than `gap`
+    closes one), emitted when the watermark passes the session's end."""
+    timed = lines.withWatermark("arrival_time", delay)
+    agg = (timed.groupBy("line", F.session_window("arrival_time", gap).alias("s"))
+           .agg(F.count(F.lit(1)).alias("count")))
+    return agg.select("line", F.col("s.start").alias("session_start"),
+                      F.col("s.end").alias("session_end"), "count",
+                      (F.col("count") * F.length("line")).alias("total_length"))

@@ -1,0 +1,35 @@
+"""The numbered-record sources: the Python data source and its range form."""
+
+from __future__ import annotations
+
+import tempfile
+
+from eventide.plans.people import numbered_records
+from eventide.sources.numbered import register
+
+
+def test_numbered_source_partitions_per_shard(spark):
+    register(spark)
+    df = spark.read.format("numbered").option("n", 5).option("shards", 3) \
+        .option("label", "...from Rich").load()
+    assert df.rdd.getNumPartitions() == 3
+    got = sorted(map(tuple, df.collect()))
+    want = sorted(map(tuple, numbered_records(spark, 5, 3, "...from Rich").collect()))
+    assert got == want
+    assert (2, 4, "name4", "4...from Rich") in got
+
+
+def test_numbered_stream_resumes(spark):
+    register(spark)
+    root = tempfile.mkdtemp(prefix="eventide-numbered-")
+
+    def run():
+        stream = spark.readStream.format("numbered").option("rows_per_batch", 4).load()
+        q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/ck")
+             .option("path", f"{root}/out").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    run()
+    nums = sorted(r.num for r in spark.read.parquet(f"{root}/out").collect())
+    assert nums == list(range(1, len(nums) + 1)) and len(nums) >= 4

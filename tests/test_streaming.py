@@ -242,3 +242,51 @@ def test_running_word_count_stream_equals_batch(spark):
     want = sorted(map(tuple, running_word_counts(df.drop("batch")).collect()))
     assert got == want
     assert (5, 1, "hello", 4) in got, got
+
+
+@pytest.fixture(scope="module")
+def arriving_lines(spark):
+    rnd = random.Random(12)
+    rows = []
+    for i in range(120):
+        batch = i // 30
+        rows.append((i, rnd.choice(["hello", "", "a b", "hello"]),
+                     batch * 3600 + i * rnd.choice([1, 3, 10, 11]), batch))
+    return spark.createDataFrame(rows, "line_id long, line string, secs long, batch long") \
+        .withColumn("arrival_time", F.timestamp_seconds("secs")).drop("secs")
+
+
+def _run_twice(spark, df, build):
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    for chunk in ([0, 1], [2, 3]):
+        _land(df, landing, chunk)
+        run_available(build(_stream(spark, landing, schema)), f"{root}/ck", f"{root}/out")
+    # one more line far later closes the last windows and sessions
+    spark.createDataFrame([(10_000, "end", END_OF_INPUT_MS // 1000)],
+                          "line_id long, line string, secs long") \
+        .withColumn("arrival_time", F.timestamp_seconds("secs")).drop("secs") \
+        .coalesce(1).write.mode("append").parquet(landing)
+    run_available(build(_stream(spark, landing, schema)), f"{root}/ck", f"{root}/out")
+    return spark.read.parquet(f"{root}/out")
+
+
+def test_processing_time_window_stream_equals_batch(spark, arriving_lines):
+    from eventide.plans.text import processing_time_windows
+    from eventide.streaming.jobs import processing_time_window_stream
+
+    out = _run_twice(spark, arriving_lines, processing_time_window_stream)
+    got = sorted(map(tuple, out.where(~F.col("lines").startswith("end...")).collect()))
+    want = sorted(map(tuple, processing_time_windows(arriving_lines.drop("batch")).collect()))
+    assert got == want
+
+
+def test_line_session_stream_equals_batch(spark, arriving_lines):
+    from eventide.plans.text import line_sessions
+    from eventide.streaming.jobs import line_session_stream
+
+    out = _run_twice(spark, arriving_lines, line_session_stream)
+    got = sorted(map(tuple, out.where(F.col("line") != "end").collect()))
+    want = sorted(map(tuple, line_sessions(arriving_lines.drop("batch")).collect()))
+    assert got == want
