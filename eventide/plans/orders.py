@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
-from eventide.operators.ordered import Ordering
+from eventide.operators.ordered import Ordering, prefix_sums
 from eventide.operators.patterns import followed_by
 from eventide.plans.signins import PATTERN_DISORDER_MS, kept_by_watermark
 from eventide.sources.tables import read_table
@@ -137,3 +137,46 @@ def approx_payment_delay_quantiles(spark: SparkSession, base: str,
                 F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy).alias("_q")))
     return agg.select("day", "paid", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+def orphan_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Payments of orders that have no earlier creation (by event time, then
+    arrival): payments that arrive for unknown orders or ahead of their
+    order.  A running count of creates per order finds them in one scan."""
+    keyed = (read_table(spark, base, "order_events")
+             .where(F.col("order_id").isNotNull() & F.col("ts").isNotNull())
+             .select("event_seq", "order_id", "state", "ts", "amount"))
+    counted = prefix_sums(keyed, ORDER_ORDER,
+                          {"_creates": (F.col("state") == "create").cast("long")})
+    return counted.where((F.col("state") == "pay") & (F.col("_creates") == 0)).select(
+        "event_seq", "order_id", "ts", "amount")
+
+
+ORPHAN_PAYMENTS_SQL = """
+WITH c AS (
+  SELECT event_seq, order_id, state, ts, amount,
+         count(*) FILTER (WHERE state = 'create') OVER (
+           PARTITION BY order_id ORDER BY ts, event_seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS creates
+  FROM order_events WHERE order_id IS NOT NULL AND ts IS NOT NULL)
+SELECT event_seq, order_id, ts, amount FROM c WHERE state = 'pay' AND creates = 0
+"""
+
+
+def repeated_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Orders paid more than once (redelivered or duplicated payments),
+    with the number of payments, their time span and total amount."""
+    pays = (read_table(spark, base, "order_events")
+            .where(F.col("order_id").isNotNull() & (F.col("state") == "pay")))
+    agg = (pays.groupBy("order_id")
+           .agg(F.count(F.lit(1)).alias("pays"), F.min("ts").alias("first_pay_ts"),
+                F.max("ts").alias("last_pay_ts"), F.sum("amount").alias("total_amount")))
+    return agg.where(F.col("pays") > 1)
+
+
+REPEATED_PAYMENTS_SQL = """
+SELECT order_id, count(*) AS pays, min(ts) AS first_pay_ts, max(ts) AS last_pay_ts,
+       sum(amount) AS total_amount
+FROM order_events WHERE order_id IS NOT NULL AND state = 'pay'
+GROUP BY order_id HAVING count(*) > 1
+"""

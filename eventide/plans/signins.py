@@ -14,7 +14,7 @@ from eventide.functions.time import (
     MS_PER_HOUR, floor_to, format_utc_millis, millis_to_timestamp, utc_day,
     utc_hour_start,
 )
-from eventide.operators.ordered import Ordering, sessions
+from eventide.operators.ordered import Ordering, prefix_sums, sessions
 from eventide.operators.patterns import match_select, next_pattern
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -338,3 +338,38 @@ TABLE_ROWTIME_SQL = """
 SELECT event_seq, user_id, state, make_timestamp(ts * 1000) AS rowtime
 FROM login_events WHERE ts IS NOT NULL
 """
+
+
+def failures_before_success(spark: SparkSession, base: str,
+                            min_failures: int = 3) -> DataFrame:
+    """Successful sign-ins that come right after a run of at least
+    `min_failures` consecutive failures of the same account (any other
+    event, null state included, ends a run): a guessed password.
+
+    A running count of non-failures numbers the runs: the failures right
+    before a success S carry S's number minus one.  Runs are counted with a
+    partial aggregate and joined to the successes on (account, run).
+    """
+    logins = _keyed_logins(spark, base).select("event_seq", "user_id", "state", "ts")
+    fail = F.coalesce(F.col("state") == "fail", F.lit(False))
+    runs = prefix_sums(logins, LOGIN_ORDER, {"_run": (~fail).cast("long")})
+    failed = (runs.where(fail).groupBy("user_id", "_run")
+              .agg(F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_fail_ts")))
+    successes = runs.where(F.col("state") == "success").withColumn("_run", F.col("_run") - 1)
+    hits = successes.join(failed, ["user_id", "_run"]).where(F.col("failures") >= min_failures)
+    return hits.select("event_seq", "user_id", "ts", "failures", "first_fail_ts")
+
+
+FAILURES_BEFORE_SUCCESS_SQL = """
+WITH r AS (
+  SELECT event_seq, user_id, state, ts,
+         sum(CASE WHEN state = 'fail' THEN 0 ELSE 1 END) OVER (
+           PARTITION BY user_id ORDER BY ts, event_seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM login_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT user_id, run, count(*) AS failures, min(ts) AS first_fail_ts
+      FROM r WHERE state = 'fail' GROUP BY 1, 2)
+SELECT s.event_seq, s.user_id, s.ts, f.failures, f.first_fail_ts
+FROM r s JOIN f ON s.user_id = f.user_id AND s.run - 1 = f.run
+WHERE s.state = 'success' AND f.failures >= 3
+"""
