@@ -6,8 +6,8 @@ validity ends where the next one starts, so the rule in force at time t is
 the one whose [valid_from, valid_to) holds t.
 
 The rule table is normally tiny and is broadcast, but only after its size is
-checked; a larger table is joined by minute buckets instead, which needs no
-broadcast and keeps the join an equi-join on the bucket.
+checked; either way the join is an equi-join on time buckets, never a
+comparison of every event with every rule.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from eventide.functions.time import MS_PER_MINUTE
 # Largest rule table that is copied to every task.
 MAX_BROADCAST_RULES = 100_000
 _FAR_FUTURE_MS = 253_402_300_799_999  # 9999-12-31T23:59:59.999Z
-# Bucket width for the join of a rule table too large to broadcast.
+# Bucket widths of the interval join: hours for a broadcast rule table,
+# minutes for one too large to broadcast (fewer rules meet each event).
+BROADCAST_BUCKET_MS = 60 * MS_PER_MINUTE
 BUCKET_MS = MS_PER_MINUTE
 
 
@@ -40,30 +42,33 @@ def rules_in_force(events: DataFrame, rules: DataFrame, time_col: str,
                    max_broadcast: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Attach the columns of the rule in force at each event's `time_col`.
 
-    Events before the first rule (or with a null time) are dropped.
+    Events before the first rule (or with a null time) are dropped.  Closed
+    validity intervals are cut into time buckets and equi-joined on the
+    event's bucket, so each event meets only the few rules of its bucket;
+    the rule table is broadcast when its checked size allows, with hour
+    buckets, and shuffled otherwise, with minute buckets.  The last rule,
+    open to the future, is one row and becomes a plain filter.
     """
     iv = rule_intervals(rules)
-    cols = [c for c in iv.columns if c not in ("valid_to",)]
+    rule_cols = [c for c in iv.columns if c != "valid_to"]
     t = F.col(time_col)
     small = rules.limit(max_broadcast + 1).count() <= max_broadcast
-    if small:
-        joined = events.join(F.broadcast(iv),
-                             (t >= iv["valid_from"]) & (t < iv["valid_to"]), "inner")
-        return joined.drop("valid_to")
-    # Large rule table: cut every validity interval into the minutes it
-    # touches and equi-join on the event's minute, then keep the exact
-    # interval.  The open end of the last rule is closed at the latest event
-    # time so that it does not run on to the far future.
-    latest = events.agg(F.max(t)).first()[0]
-    if latest is None:
-        return events.join(iv, F.lit(False), "inner").drop("valid_to")
-    width = BUCKET_MS
-    bounded = iv.withColumn("valid_to", F.least(F.col("valid_to"), F.lit(latest + 1)))
-    buckets = bounded.where(F.col("valid_to") > F.col("valid_from")).withColumn(
+    width = BROADCAST_BUCKET_MS if small else BUCKET_MS
+    closed = iv.where(F.col("valid_to") < F.lit(_FAR_FUTURE_MS))
+    buckets = closed.where(F.col("valid_to") > F.col("valid_from")).withColumn(
         "_bucket", F.explode(F.sequence(
             F.floor(F.col("valid_from") / width).cast("long"),
             F.floor((F.col("valid_to") - 1) / width).cast("long"))))
+    if small:
+        buckets = F.broadcast(buckets)
     ev = events.withColumn("_bucket", F.floor(t / width).cast("long"))
-    joined = ev.join(buckets, on="_bucket", how="inner").where(
+    inside = ev.join(buckets, on="_bucket", how="inner").where(
         (t >= F.col("valid_from")) & (t < F.col("valid_to")))
-    return joined.select(*events.columns, *[c for c in cols if c not in events.columns])
+    out = inside.select(*events.columns, *[c for c in rule_cols if c not in events.columns])
+    last = iv.where(F.col("valid_to") >= F.lit(_FAR_FUTURE_MS)).drop("valid_to").first()
+    if last is None:
+        return out
+    tail = events.where(t >= F.lit(last["valid_from"])).select(
+        *events.columns, *[F.lit(last[c]).cast(iv.schema[c].dataType).alias(c)
+                           for c in rule_cols if c not in events.columns])
+    return out.unionByName(tail)

@@ -306,14 +306,14 @@ SELECT event_seq, true AS is_add, action, c AS count FROM c
 
 def list_positions(actions: DataFrame) -> DataFrame:
     """The per-user lists that pushing each action to the head yields:
-    position 0 is the newest action."""
-    a = actions.where(F.col("action").isNotNull()).select("event_seq", "user_id", "ts",
-                                                          "action")
-    numbered = number_rows(a, USER_ORDER, name="pos")
-    totals = a.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = numbered.join(totals, "user_id")
-    return joined.select(F.col("user_id").cast("string").alias("list_key"),
-                         (F.col("_n") - F.col("pos")).alias("position"), "action")
+    position 0 is the newest action.  Positions are a running count in
+    reverse order (newest first), so no per-user total has to be joined."""
+    a = actions.where(F.col("action").isNotNull()).select(
+        "user_id", "action", (-F.col("ts")).alias("_rts"), (-F.col("event_seq")).alias("_rseq"))
+    newest_first = Ordering(["user_id"], ["_rts", "_rseq"])
+    numbered = number_rows(a, newest_first, name="_pos")
+    return numbered.select(F.col("user_id").cast("string").alias("list_key"),
+                           (F.col("_pos") - 1).alias("position"), "action")
 
 
 def redis_list_push_job(spark: SparkSession, base: str, client_factory=None) -> DataFrame:

@@ -338,26 +338,26 @@ def source_kafka_json(spark: SparkSession, base: str) -> DataFrame:
     return parsed.select("partition", "offset", "p.name", "p.age")
 
 
-def validate_json_people(messages: DataFrame) -> DataFrame:
+def validate_json_people(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Each people_json message with `fits` and its name and age when it fits."""
     msgs = topic_records(messages, "people_json")
-    parsed = msgs.select("partition", "offset", json_people("value").alias("p"))
+    parsed = msgs.select("partition", "offset", "value", json_people("value").alias("p"))
     fits = F.col("p.fits")
     return parsed.select("partition", "offset", fits.alias("fits"),
                          F.when(fits, F.col("p.name")).alias("name"),
-                         F.when(fits, F.col("p.age")).alias("age"))
+                         F.when(fits, F.col("p.age")).alias("age"),
+                         *(["value"] if keep_value else []))
 
 
 def people_json_validate(spark: SparkSession, base: str,
                          quarantine: str | None = None) -> DataFrame:
     """Flag JSON people messages that do not fit the declared schema and
-    write those to a quarantine table."""
-    checked = validate_json_people(read_table(spark, base, "message_log"))
+    write those, with their payload, to a quarantine table."""
+    checked = validate_json_people(read_table(spark, base, "message_log"), keep_value=True)
     quarantine = quarantine or scratch_path(spark, "people_json_quarantine")
-    messages = read_table(spark, base, "message_log").select("partition", "offset", "value")
-    (checked.where(~F.col("fits")).join(messages, ["partition", "offset"])
-     .select("partition", "offset", "value").write.mode("errorifexists").parquet(quarantine))
-    return checked
+    (checked.where(~F.col("fits")).select("partition", "offset", "value")
+     .write.mode("errorifexists").parquet(quarantine))
+    return checked.drop("value")
 
 
 _JSON_PEOPLE_SQL = """

@@ -128,3 +128,22 @@ def test_rule_in_force(spark):
     forced = sorted((r.ts, r.rule_id) for r in
                     rules_in_force(ev, rules, "ts", max_broadcast=0).collect())
     assert forced == got
+
+
+def test_rule_in_force_against_model(spark):
+    rnd = random.Random(21)
+    rules = [(i, f"a{i}", f"b{i}", rnd.randint(0, 50) * 3_600_000 + rnd.choice([0, 7]))
+             for i in range(1, 12)]
+    events = [(rnd.randint(-3_600_000, 60 * 3_600_000),) for _ in range(300)]
+    ev = spark.createDataFrame(events, "ts long")
+    rt = spark.createDataFrame(rules, "rule_id long, first_action string, "
+                                      "second_action string, valid_from long")
+
+    def model(ts):
+        live = [r for r in sorted(rules, key=lambda r: (r[3], r[0])) if r[3] <= ts]
+        return live[-1][0] if live else None
+
+    want = sorted((t, model(t)) for (t,) in events if model(t) is not None)
+    for limit in (100, 0):
+        got = sorted((r.ts, r.rule_id) for r in rules_in_force(ev, rt, "ts", limit).collect())
+        assert got == want
