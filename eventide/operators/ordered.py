@@ -156,6 +156,51 @@ def with_previous(df: DataFrame, o: Ordering, cols: list[str],
     return _neighbour(df, o, cols, prefix, forward=False)
 
 
+def with_previous_rows(df: DataFrame, o: Ordering, cols: list[str], depth: int,
+                       prefix: str = "prev") -> DataFrame:
+    """Add `f"{prefix}{i}_{c}"` for i in 1..depth: column c of the row i
+    places earlier in the key's order (null before the start), plus the
+    1-based position `pos`, all in one pass over the data.
+
+    Rows near the start of a block take their earlier rows from the last
+    `depth` rows of the blocks before it, gathered into a small array per
+    block (one row per block) and stitched by a window over the blocks.
+    """
+    d = _with_block(df, o)
+    w = o.in_block().orderBy(*o.asc())
+    whole = o.in_block()
+    local = d.select("*", F.row_number().over(w).alias("_idx"),
+                     F.count(F.lit(1)).over(whole).alias("_size"),
+                     *[F.lag(c, i).over(w).alias(f"_l{i}_{c}")
+                       for i in range(1, depth + 1) for c in cols])
+    tail_row = F.struct(F.col("_idx").alias("i"), *[F.col(c) for c in cols])
+    tails = (local.where(F.col("_size") - F.col("_idx") < depth)
+             .groupBy(*o.key, BLOCK)
+             .agg(F.array_sort(F.collect_list(tail_row)).alias("_tail"),
+                  F.first("_size").alias("_n")))
+    wb = o.across_blocks().orderBy(BLOCK)
+    earlier = wb.rowsBetween(-depth, -1)
+    linked = tails.select(
+        *o.key, BLOCK,
+        F.flatten(F.collect_list("_tail").over(earlier)).alias("_before"),
+        F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    out = _stitch(local, linked, o)
+    before_len = F.size("_before")
+    picks = []
+    for i in range(1, depth + 1):
+        # the i-th earlier row lies in an earlier block when _idx <= i; it is
+        # then element (i - _idx) counted from the end of `_before`.
+        back = F.lit(i) - F.col("_idx") + 1
+        outer = F.when(before_len - back >= 0,
+                       F.get(F.col("_before"), (before_len - back).cast("int")))
+        for c in cols:
+            picks.append(F.when(F.col("_idx") > i, F.col(f"_l{i}_{c}"))
+                         .otherwise(outer[c]).alias(f"{prefix}{i}_{c}"))
+    return out.select(*df.columns, (F.col("_offset") + F.col("_idx")).cast("long").alias("pos"),
+                      *picks)
+
+
 def with_next_where(df: DataFrame, o: Ordering, cond: Column, cols: list[str],
                     prefix: str) -> DataFrame:
     """Add `prefix + c` from the first *later* row of the key satisfying `cond`.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.ordered import (
-    Ordering, number_rows, prefix_sums, sessions, with_previous,
+    Ordering, number_rows, prefix_sums, sessions, with_previous, with_previous_rows,
 )
 from eventide.operators.changelog import count_changes
 from eventide.operators.patterns import followed_by
@@ -75,17 +75,16 @@ def _render(action: str, ts: str):
 
 def last_actions_every_second(actions: DataFrame, size: int = 3) -> DataFrame:
     """At every second event of a user, that user's last `size` (3) events
-    rendered as action..ts and joined with nothing in between."""
+    rendered as action..ts and joined with nothing in between.  Positions
+    and the two earlier events come from one balanced scan."""
     if size != 3:
         raise ValueError("the count window holds the current and two previous events")
     a = actions.select("event_seq", "user_id", "ts", "action")
-    numbered = number_rows(a, USER_ORDER, name="pos")
-    p1 = with_previous(numbered, USER_ORDER, ["action", "ts"], prefix="p1_")
-    p2 = with_previous(p1, USER_ORDER, ["p1_action", "p1_ts"], prefix="p2_")
-    fired = p2.where(F.col("pos") % 2 == 0)
+    back = with_previous_rows(a, USER_ORDER, ["action", "ts"], depth=2, prefix="prev")
+    fired = back.where(F.col("pos") % 2 == 0)
     current = _render("action", "ts")
-    one_back = _render("p1_action", "p1_ts")
-    two_back = _render("p2_p1_action", "p2_p1_ts")
+    one_back = _render("prev1_action", "prev1_ts")
+    two_back = _render("prev2_action", "prev2_ts")
     text = F.when(F.col("pos") == 2, F.concat(one_back, current)).otherwise(
         F.concat(two_back, one_back, current))
     return fired.select("user_id", (F.col("pos") / 2).cast("long").alias("window_no"),

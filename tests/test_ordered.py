@@ -120,3 +120,20 @@ def test_hot_key_spreads_over_blocks(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_blk" in plan
     assert sorted(r.pos for r in out.collect()) == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("width", WIDTHS)
+def test_previous_rows_and_positions(events, width):
+    from eventide.operators.ordered import with_previous_rows
+
+    rows, df = events
+    o = Ordering(["k"], ["ts", "seq"], width_ms=width)
+    got = {r.seq: (r.pos, r.prev1_seq, r.prev2_seq, r.prev3_kind) for r in
+           with_previous_rows(df, o, ["seq", "kind"], 3).collect()}
+    want = {}
+    for key_rows in _by_key(rows).values():
+        for i, r in enumerate(key_rows):
+            def back(j, field):
+                return key_rows[i - j][field] if i - j >= 0 else None
+            want[r[0]] = (i + 1, back(1, 0), back(2, 0), back(3, 3))
+    assert got == want
