@@ -235,10 +235,34 @@ def sessions(df: DataFrame, o: Ordering, time_col: str, gap: int,
     Adds `name` (1-based per key) and `name + "_start"`, true on the first
     row of each session, so that per-session first values can be taken
     with plain (hash) aggregates.
+
+    One pass: inside a block every start except the block's first row is
+    known locally; whether the first row starts a session depends only on
+    the previous block's last time, which the per-block summary supplies.
     """
-    prev = with_previous(df, o, [time_col], prefix="_prev_")
-    starts = (F.col(f"_prev_{time_col}").isNull()
-              | ((F.col(time_col) - F.col(f"_prev_{time_col}")) > F.lit(gap)))
-    flagged = prev.withColumn(f"{name}_start", starts)
-    numbered = prefix_sums(flagged, o, {name: F.col(f"{name}_start").cast("long")})
-    return numbered.drop(f"_prev_{time_col}")
+    d = _with_block(df, o)
+    t = F.col(time_col)
+    w = o.in_block().orderBy(*o.asc())
+    prev_t = F.lag(t).over(w)
+    local = d.select("*", (prev_t.isNull()).alias("_first"),
+                     F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+                     F.coalesce((t - prev_t) > F.lit(gap), F.lit(False)).alias("_inner"))
+    local = local.withColumn("_inner_cum", F.sum(F.col("_inner").cast("long")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    edges = (local.where(F.col("_first") | F.col("_last")).groupBy(*o.key, BLOCK)
+             .agg(F.max(F.when(F.col("_first"), t)).alias("_first_t"),
+                  F.max(F.when(F.col("_last"), t)).alias("_last_t"),
+                  F.max(F.when(F.col("_last"), F.col("_inner_cum"))).alias("_inner_total")))
+    wb = o.across_blocks().orderBy(BLOCK)
+    prev_last = F.lag("_last_t").over(wb)
+    flagged = edges.withColumn(
+        "_opens", (prev_last.isNull() | ((F.col("_first_t") - prev_last) > F.lit(gap)))
+        .cast("long"))
+    linked = flagged.select(*o.key, BLOCK, "_opens", F.coalesce(
+        F.sum(F.col("_inner_total") + F.col("_opens")).over(
+            wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    out = _stitch(local, linked, o)
+    start = (F.col("_first") & (F.col("_opens") == 1)) | F.col("_inner")
+    return out.select(*df.columns,
+                      (F.col("_offset") + F.col("_opens") + F.col("_inner_cum")).alias(name),
+                      start.alias(f"{name}_start"))

@@ -137,3 +137,14 @@ def test_previous_rows_and_positions(events, width):
                 return key_rows[i - j][field] if i - j >= 0 else None
             want[r[0]] = (i + 1, back(1, 0), back(2, 0), back(3, 3))
     assert got == want
+
+
+@pytest.mark.parametrize("width", WIDTHS)
+def test_session_start_flags(events, width):
+    rows, df = events
+    o = Ordering(["k"], ["ts", "seq"], width_ms=width)
+    out = sessions(df, o, "ts", 5).collect()
+    firsts = {}
+    for r in sorted(out, key=lambda r: (r.k, r.ts, r.seq)):
+        firsts.setdefault((r.k, r.session_no), r.seq)
+    assert {r.seq for r in out if r.session_no_start} == set(firsts.values())
