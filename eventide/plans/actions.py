@@ -7,12 +7,12 @@ out of every keyed job.  Actions compare exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.ordered import (
-    Ordering, number_rows, prefix_sums, sessions, with_previous, with_previous_rows,
+    Ordering, number_rows, sessions, with_previous, with_previous_rows,
 )
 from eventide.operators.changelog import count_changes
 from eventide.operators.patterns import followed_by

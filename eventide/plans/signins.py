@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import (
     MS_PER_HOUR, floor_to, format_utc_millis, millis_to_timestamp, utc_day,
-    utc_hour_start,
 )
 from eventide.operators.ordered import Ordering, prefix_sums, sessions
 from eventide.operators.patterns import match_select, next_pattern
