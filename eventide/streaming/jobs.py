@@ -254,3 +254,55 @@ def line_session_stream(lines: DataFrame, gap: str = "10 seconds",
     return agg.select("line", F.col("s.start").alias("session_start"),
                       F.col("s.end").alias("session_end"), "count",
                       (F.col("count") * F.length("line")).alias("total_length"))
+
+
+def count_window_stream(actions: DataFrame, size: int = 3, slide: int = 2) -> DataFrame:
+    """At every second action of a user, the last three actions joined, from
+    a stream of actions arriving in order per user:
+    (user_id, window_no, event_seq, actions)."""
+    from eventide.streaming.stateful import CountWindowEmitter
+
+    keyed = actions.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "user_id", "ts", "event_seq", "action")
+    return _keyed(keyed, ["user_id"]).transformWithStateInPandas(
+        statefulProcessor=CountWindowEmitter(["user_id"], ["ts", "event_seq"], "action", "ts",
+                                             size, slide),
+        outputStructType="user_id long, window_no long, event_seq long, actions string",
+        outputMode="Append", timeMode="None")
+
+
+def previous_action_stream(actions: DataFrame) -> DataFrame:
+    """Each action with the user's previous action and its event_seq, from a
+    stream of actions arriving in order per user."""
+    from eventide.streaming.stateful import PreviousEvent
+
+    keyed = actions.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "user_id", "ts", "event_seq", "action")
+    return _keyed(keyed, ["user_id"]).transformWithStateInPandas(
+        statefulProcessor=PreviousEvent(["user_id"], ["ts", "event_seq"],
+                                        ["event_seq", "action"],
+                                        "event_seq long, action string", ["ts", "event_seq", "action"]),
+        outputStructType="user_id long, ts long, event_seq long, action string, "
+                         "previous_event_seq long, previous_action string",
+        outputMode="Append", timeMode="None")
+
+
+def start_rule_alerts(actions: DataFrame, read_rules, checkpoint: str, output: str,
+                      trigger: dict | None = None):
+    """Match consecutive action pairs against the rule in force, from a
+    stream.  `read_rules()` is called for every micro-batch, so a rule added
+    to the rule table replaces the old one from its `valid_from` on; each
+    batch's matches go to `output/batch=<id>` (overwritten on retry)."""
+    from eventide.operators.rules import rules_in_force
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ruled = rules_in_force(batch, read_rules(), "ts")
+        hit = ((F.col("action") == F.col("second_action"))
+               & (F.col("previous_action") == F.col("first_action")))
+        (ruled.where(hit).select("event_seq", "user_id", "ts", "previous_event_seq", "rule_id",
+                                 "first_action", "second_action")
+         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+
+    writer = (previous_action_stream(actions).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()

@@ -366,3 +366,77 @@ class WindowCounter(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class PreviousEvent(StatefulProcessor):
+    """Each record with the key's previous record (`previous_<field>`), kept
+    in value state across micro-batches; records of a key are assumed to
+    arrive in order across batches and are sorted within a batch."""
+
+    def __init__(self, key_cols: list[str], order: list[str], fields: list[str],
+                 field_types: str, keep: list[str]):
+        self.key_cols, self.order, self.fields = key_cols, order, fields
+        self.field_types, self.keep = field_types, keep
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", self.field_types)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _frame(rows)
+        if batch.empty:
+            return
+        batch = batch.sort_values(self.order, kind="stable").reset_index(drop=True)
+        first = self.last.get() if self.last.exists() else tuple(None for _ in self.fields)
+        out = pd.DataFrame({c: v for c, v in zip(self.key_cols, key)}, index=batch.index)
+        for c in self.keep:
+            out[c] = batch[c]
+        for i, f in enumerate(self.fields):
+            shifted = batch[f].shift(1).astype(object)
+            shifted.iloc[0] = first[i]
+            out[f"previous_{f}"] = shifted
+        self.last.update(_state_rows(batch[self.fields].iloc[[-1]], self.field_types)[0])
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+class CountWindowEmitter(StatefulProcessor):
+    """At every `slide`-th record of a key, the last `size` records (fewer
+    at the start) rendered as `field..time` and concatenated.  The count and
+    the last size - 1 records are kept in state."""
+
+    def __init__(self, key_cols: list[str], order: list[str], field: str, time_col: str,
+                 size: int = 3, slide: int = 2):
+        self.key_cols, self.order, self.field, self.time_col = key_cols, order, field, time_col
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+        self.recent = handle.getListState("recent", "text string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _frame(rows)
+        if batch.empty:
+            return
+        batch = batch.sort_values(self.order, kind="stable")
+        n = self.count.get()[0] if self.count.exists() else 0
+        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        out = []
+        for rec in batch.itertuples(index=False):
+            value = getattr(rec, self.field)
+            text = ("null" if value is None or (not isinstance(value, str) and pd.isna(value))
+                    else str(value)) + ".." + str(int(getattr(rec, self.time_col)))
+            n += 1
+            recent = (recent + [text])[-self.size:]
+            if n % self.slide == 0:
+                out.append((*key, n // self.slide, int(rec.event_seq), "".join(recent)))
+        self.count.update((n,))
+        self.recent.clear()
+        self.recent.put([(t,) for t in recent[-(self.size - 1):]] if self.size > 1 else [])
+        if out:
+            yield pd.DataFrame(out, columns=[*self.key_cols, "window_no", "event_seq",
+                                             "actions"])
+
+    def close(self) -> None:
+        pass

@@ -290,3 +290,64 @@ def test_line_session_stream_equals_batch(spark, arriving_lines):
     got = sorted(map(tuple, out.where(F.col("line") != "end").collect()))
     want = sorted(map(tuple, line_sessions(arriving_lines.drop("batch")).collect()))
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def ordered_actions(spark):
+    rnd = random.Random(31)
+    rows = []
+    for i in range(160):
+        rows.append((i, rnd.choice([1, 2, 3, None]), 1_000 * i + rnd.choice([0, 0, 500]),
+                     rnd.choice(["login", "view", "car", "pay", "logout", None]), i // 40))
+    return spark.createDataFrame(rows, "event_seq long, user_id long, ts long, action string, "
+                                       "batch long")
+
+
+def test_count_window_stream_equals_batch(spark, ordered_actions):
+    from eventide.plans.actions import last_actions_every_second
+    from eventide.streaming.jobs import count_window_stream
+
+    df = ordered_actions
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    for chunk in ([0, 1], [2, 3]):
+        _land(df, landing, chunk)
+        run_available(count_window_stream(_stream(spark, landing, schema)), f"{root}/ck",
+                      f"{root}/out")
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()))
+    keyed = df.drop("batch").where(F.col("user_id").isNotNull())
+    want = sorted(map(tuple, last_actions_every_second(keyed).collect()))
+    assert got == want and len(want) > 20
+
+
+def test_rule_alert_stream_rereads_rules(spark, ordered_actions):
+    from eventide.plans.actions import match_action_rules
+    from eventide.streaming.jobs import start_rule_alerts
+
+    df = ordered_actions
+    root = _root()
+    landing, rules_dir = f"{root}/landing", f"{root}/rules"
+    schema = df.drop("batch").schema
+    rule_schema = "rule_id long, first_action string, second_action string, valid_from long"
+    spark.createDataFrame([(1, "login", "view", 0), (2, "view", "car", 60_000)], rule_schema) \
+        .write.mode("append").parquet(rules_dir)
+
+    def run():
+        q = start_rule_alerts(_stream(spark, landing, schema),
+                              lambda: spark.read.parquet(rules_dir), f"{root}/ck",
+                              f"{root}/out", trigger={"availableNow": True})
+        q.awaitTermination()
+
+    _land(df, landing, [0, 1])
+    run()
+    # a new rule arrives; it applies from its own start on
+    spark.createDataFrame([(3, "car", "pay", 100_000)], rule_schema).write.mode("append") \
+        .parquet(rules_dir)
+    _land(df, landing, [2, 3])
+    run()
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").drop("batch").collect()))
+    all_rules = spark.read.parquet(rules_dir)
+    keyed = df.drop("batch").where(F.col("user_id").isNotNull())
+    want = sorted(map(tuple, match_action_rules(keyed, all_rules).collect()))
+    assert got == want and any(r[4] == 3 for r in want)
