@@ -306,3 +306,20 @@ def start_rule_alerts(actions: DataFrame, read_rules, checkpoint: str, output: s
     writer = (previous_action_stream(actions).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+
+def frequent_payment_stream(payments: DataFrame, n: int = 5, within_ms: int = 86_400_000,
+                            delay: str = "500 milliseconds") -> DataFrame:
+    """Starts of `n` or more positive payments of a payer within the limit,
+    in event time, each reported once the watermark passes its deadline:
+    (uid, event_seq, ts, window_events, matches, last_ts)."""
+    from eventide.streaming.stateful import TimesOrMoreAlert
+
+    timed = with_event_time(payments, "ts", delay).select(
+        "uid", "ts", F.col("event_seq").alias("seq"),
+        F.coalesce(F.col("money") > 0, F.lit(False)).alias("q"))
+    return _keyed(timed, ["uid"]).transformWithStateInPandas(
+        statefulProcessor=TimesOrMoreAlert(["uid"], n, within_ms),
+        outputStructType="uid string, event_seq long, ts long, window_events long, "
+                         "matches long, last_ts long",
+        outputMode="Append", timeMode="EventTime")

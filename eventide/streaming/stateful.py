@@ -6,9 +6,11 @@ checkpointed with the query), so a stopped query resumes where it left off:
 * `RunningTotals` - count and sum per key, one output row per input record;
 * `GroupRelease` - hold records until a full group of n exists, then
   release the group (or its average); the remainder waits in list state;
-* `NextPatternAlert` / `FollowedByTimeout` - event-time patterns that
-  buffer events until the watermark passes them, replay them in (time,
-  sequence) order and fire timeouts from event-time timers.
+* `NextPatternAlert` / `FollowedByTimeout` / `TimesOrMoreAlert` - event-time
+  patterns that buffer events until the watermark passes them, replay them
+  in (time, sequence) order and fire timeouts from event-time timers;
+* `WindowCounter`, `PreviousEvent`, `CountWindowEmitter` - event-time
+  windows, the previous record per key, and sliding count windows.
 
 Order-only processors (the first two) assume each key's records arrive in
 order across micro-batches (a topic partition, a landing folder filled in
@@ -440,3 +442,53 @@ class CountWindowEmitter(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class TimesOrMoreAlert(_EventTimeSequencer):
+    """Starts of `n` or more qualifying events (flag field `q`) within
+    `within` ms, decided once the watermark passes the start's deadline:
+    emits (key..., event_seq, ts, window_events, matches, last_ts)."""
+
+    event_fields = ["ts", "seq", "q"]
+    event_types = "ts long, seq long, q boolean"
+
+    def __init__(self, key_cols: list[str], n: int, within: int):
+        super().__init__(key_cols)
+        self.n, self.within = n, within
+        self.output_columns = [*key_cols, "event_seq", "ts", "window_events", "matches",
+                               "last_ts"]
+
+    def init_state(self, handle: StatefulProcessorHandle) -> None:
+        self.open = handle.getListState("open", "ts long, seq long")
+
+    def _open(self) -> list[tuple]:
+        return list(self.open.get()) if self.open.exists() else []
+
+    def on_event(self, key, ev) -> list[tuple]:
+        if bool(ev.q):
+            self.open.appendValue((int(ev.ts), int(ev.seq)))
+        return []
+
+    def on_watermark(self, key, wm: int) -> list[tuple]:
+        events = sorted(self._open())
+        out, keep = [], []
+        end = 0
+        for i, (ts, seq) in enumerate(events):
+            if ts + self.within > wm:
+                keep.append((ts, seq))
+                continue
+            # events are sorted, so the window's end only moves forward
+            end = max(end, i)
+            while end + 1 < len(events) and events[end + 1][0] - ts < self.within:
+                end += 1
+            m = end - i + 1
+            if m >= self.n:
+                out.append((*key, seq, ts, m, m - self.n + 1, events[end][0]))
+        self.open.clear()
+        if keep:
+            self.open.put(keep)
+        return out
+
+    def next_deadline(self) -> int | None:
+        events = self._open()
+        return min(e[0] for e in events) + self.within if events else None

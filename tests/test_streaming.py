@@ -351,3 +351,38 @@ def test_rule_alert_stream_rereads_rules(spark, ordered_actions):
     keyed = df.drop("batch").where(F.col("user_id").isNotNull())
     want = sorted(map(tuple, match_action_rules(keyed, all_rules).collect()))
     assert got == want and any(r[4] == 3 for r in want)
+
+
+def test_frequent_payment_stream_equals_replay(spark):
+    from eventide.operators.patterns import times_or_more
+    from eventide.streaming.jobs import frequent_payment_stream
+
+    rnd = random.Random(17)
+    rows, seq = [], 0
+    for b in range(4):
+        for _ in range(60):
+            seq += 1
+            ts = 1_000_000 + b * 20_000 + rnd.randint(-4_000, 20_000)
+            rows.append((seq, rnd.choice(["0001", "0002", " 0001"]),
+                         rnd.choice([None, -1.0, 0.0, 3.0, 4.0, 5.0]), ts, b))
+    df = spark.createDataFrame(rows, "event_seq long, uid string, money double, ts long, "
+                                     "batch long")
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    for chunk in ([0, 1], [2, 3]):
+        _land(df, landing, chunk)
+        if chunk == [2, 3]:
+            spark.createDataFrame([(None, None, None, END_OF_INPUT_MS)],
+                                  "event_seq long, uid string, money double, ts long") \
+                .coalesce(1).write.mode("append").parquet(landing)
+        run_available(frequent_payment_stream(_stream(spark, landing, schema), 5, 15_000),
+                      f"{root}/ck", f"{root}/out")
+    cols = ["event_seq", "uid", "ts", "window_events", "matches", "last_ts"]
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").select(*cols).collect()))
+    kept = _kept(df, 500).where(F.col("uid").isNotNull())
+    want = sorted(map(tuple, times_or_more(kept.select("event_seq", "uid", "ts", "money"),
+                                           Ordering(["uid"], ["ts", "event_seq"]),
+                                           F.col("money") > 0, 5, 15_000, "ts")
+                      .select(*cols).collect()))
+    assert got == want and len(want) > 5
