@@ -103,6 +103,8 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    # The archive is a build artifact of the driver process; `addPyFile`
+    # copies it to every executor, so no executor reads the driver's disk.
     archive = os.path.join(tempfile.mkdtemp(prefix="eventide-pkg-"), "eventide.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(pkg_dir):
