@@ -20,10 +20,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(value: str | Column, width: int) -> Column:
+    """Integer division rounding toward minus infinity.
+
+    The remainder is taken in integer arithmetic, so the division that
+    follows is of an exact multiple and exact for magnitudes below 2^53
+    (epoch microseconds stay below that until the year 2255).
+    """
+    value = _col(value)
+    return ((value - F.pmod(value, F.lit(width))) / F.lit(width)).cast("long")
+
+
 def floor_to(ms: str | Column, width: int) -> Column:
     """Round epoch milliseconds down to a multiple of `width` (epoch-aligned)."""
     ms = _col(ms)
-    return (F.floor(ms / F.lit(width)) * F.lit(width)).cast("long")
+    return (ms - F.pmod(ms, F.lit(width))).cast("long")
 
 
 def millis_to_timestamp(ms: str | Column) -> Column:
@@ -36,7 +47,7 @@ def timestamp_to_millis(ts: str | Column) -> Column:
 
 def utc_day(ms: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(ms: str | Column) -> Column:
@@ -47,16 +58,16 @@ def utc_hour_start(ms: str | Column) -> Column:
 def format_utc_millis(ms: str | Column) -> Column:
     """Render epoch milliseconds as 'yyyy-MM-dd HH:mm:ss.SSS' in UTC."""
     ms = _col(ms)
-    days = F.floor(ms / F.lit(MS_PER_DAY))
-    rem = (ms - days * F.lit(MS_PER_DAY)).cast("long")
+    days = floor_div(ms, MS_PER_DAY)
+    rem = F.pmod(ms, F.lit(MS_PER_DAY)).cast("long")
 
     def part(value: Column, width: int) -> Column:
         return F.lpad(value.cast("string"), width, "0")
 
     return F.concat(
         F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"), F.lit(" "),
-        part(F.floor(rem / MS_PER_HOUR), 2), F.lit(":"),
-        part(F.floor(rem % MS_PER_HOUR / MS_PER_MINUTE), 2), F.lit(":"),
-        part(F.floor(rem % MS_PER_MINUTE / MS_PER_SECOND), 2), F.lit("."),
+        part(floor_div(rem, MS_PER_HOUR), 2), F.lit(":"),
+        part(floor_div(rem % MS_PER_HOUR, MS_PER_MINUTE), 2), F.lit(":"),
+        part(floor_div(rem % MS_PER_MINUTE, MS_PER_SECOND), 2), F.lit("."),
         part(rem % MS_PER_SECOND, 3),
     )

@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import floor_div
+
 BLOCK = "_blk"
 
 # Default block width for epoch-millisecond orderings: one minute.
@@ -38,14 +40,13 @@ DEFAULT_BLOCK_MS = 60_000
 
 def block_of_millis(col: str | Column, width_ms: int = DEFAULT_BLOCK_MS) -> Column:
     """Order-preserving block id of an epoch-millisecond column."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width_ms)).cast("long")
+    return floor_div(col, width_ms)
 
 
 def block_of_timestamp(col: str | Column, width_ms: int = DEFAULT_BLOCK_MS) -> Column:
     """Order-preserving block id of a timestamp column."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(F.unix_micros(c) / F.lit(width_ms * 1000)).cast("long")
+    return floor_div(F.unix_micros(c), width_ms * 1000)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_MINUTE
+from eventide.functions.time import MS_PER_MINUTE, floor_div
 
 # Largest rule table that is copied to every task.
 MAX_BROADCAST_RULES = 100_000
@@ -57,11 +57,10 @@ def rules_in_force(events: DataFrame, rules: DataFrame, time_col: str,
     closed = iv.where(F.col("valid_to") < F.lit(_FAR_FUTURE_MS))
     buckets = closed.where(F.col("valid_to") > F.col("valid_from")).withColumn(
         "_bucket", F.explode(F.sequence(
-            F.floor(F.col("valid_from") / width).cast("long"),
-            F.floor((F.col("valid_to") - 1) / width).cast("long"))))
+            floor_div("valid_from", width), floor_div(F.col("valid_to") - 1, width))))
     if small:
         buckets = F.broadcast(buckets)
-    ev = events.withColumn("_bucket", F.floor(t / width).cast("long"))
+    ev = events.withColumn("_bucket", floor_div(t, width))
     inside = ev.join(buckets, on="_bucket", how="inner").where(
         (t >= F.col("valid_from")) & (t < F.col("valid_to")))
     out = inside.select(*events.columns, *[c for c in rule_cols if c not in events.columns])

@@ -224,7 +224,7 @@ def release_in_groups(records: DataFrame, shard: str, order: Ordering, n: int) -
     numbered = number_rows(records, order, name="_pos")
     counts = records.groupBy(shard).agg(F.count(F.lit(1)).alias("_count"))
     joined = numbered.join(counts, shard)
-    released = joined.where(F.col("_pos") <= F.floor(F.col("_count") / n) * n)
+    released = joined.where(F.col("_pos") <= F.col("_count") - F.pmod(F.col("_count"), F.lit(n)))
     return released.withColumn("group_no", F.expr(f"(_pos - 1) div {n}")).drop(
         "_pos", "_count")
 

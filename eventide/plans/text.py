@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_single_space, split_tokens
-from eventide.functions.time import format_utc_millis
+from eventide.functions.time import floor_to, format_utc_millis
 from eventide.operators.ordered import Ordering, prefix_sums, sessions
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -211,7 +211,7 @@ def processing_time_windows(lines: DataFrame, width_s: int = 5) -> DataFrame:
     """Lines per bucket in epoch-aligned windows of arrival time, with the
     lines rendered and concatenated in arrival order."""
     us = F.unix_micros("arrival_time")
-    start_us = F.floor(us / F.lit(width_s * 1_000_000)) * F.lit(width_s * 1_000_000)
+    start_us = floor_to(us, width_s * 1_000_000)
     bucket = (F.col("line_id") % 5).cast("string")
     rendered = F.concat(F.col("line"), F.lit("..."),
                         format_utc_millis(F.unix_millis("arrival_time")), F.lit("..."), bucket)

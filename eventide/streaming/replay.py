@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import floor_div
+
 BATCH = "_batch"
 
 
 def arrival_minute(arrival: str | Column) -> Column:
     """Micro-batch id: the arrival time truncated to the minute (epoch seconds)."""
     c = F.col(arrival) if isinstance(arrival, str) else arrival
-    return (F.floor(F.unix_micros(c) / F.lit(60_000_000)) * 60).cast("long")
+    return floor_div(F.unix_micros(c), 60_000_000) * 60
 
 
 def with_batch_watermark(df: DataFrame, batch: Column, ts: Column, delay_ms: int,
