@@ -45,8 +45,7 @@ def latest_per_key(spark: SparkSession, target: str, key: list[str]) -> DataFram
     """Read batch folders back, keeping each key's row from the latest batch."""
     rows = spark.read.parquet(target)
     value_cols = [c for c in rows.columns if c not in (*key, "batch")]
-    latest = rows.groupBy(*key).agg(F.max(F.struct("batch", *value_cols)).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    return rows.groupBy(*key).agg(*[F.max_by(c, "batch").alias(c) for c in value_cols])
 
 
 def pair_totals(messages: DataFrame) -> DataFrame:
