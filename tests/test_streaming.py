@@ -386,3 +386,26 @@ def test_frequent_payment_stream_equals_replay(spark):
                                            F.col("money") > 0, 5, 15_000, "ts")
                       .select(*cols).collect()))
     assert got == want and len(want) > 5
+
+
+def test_pair_average_stream_equals_batch(spark, pair_records):
+    """Averages of every two values per key, released from keyed list state,
+    equal the batch plan across a restart."""
+    from eventide.plans.messages import pair_averages
+
+    df = pair_records.withColumn("timestamp", F.timestamp_seconds(F.col("offset") * 10 +
+                                                                  F.col("partition")))
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    for chunk in ([0, 1], [2, 3]):
+        # land in arrival order: every batch holds later records than the one before
+        _land(df.withColumn("batch", (F.col("offset") / 10).cast("long")), landing, chunk)
+        out = group_release_stream(_stream(spark, landing, schema), ["key"],
+                                   ["timestamp", "partition", "offset"], ["value"], 2,
+                                   value="value", average=True)
+        run_available(out, f"{root}/ck", f"{root}/out")
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out")
+                     .select("key", "group_no", "average").collect()))
+    want = sorted(map(tuple, pair_averages(df.drop("batch")).collect()))
+    assert got == want and len(want) > 20
