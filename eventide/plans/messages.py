@@ -200,8 +200,16 @@ def pair_averages(pairs: DataFrame, size: int = 2) -> DataFrame:
         "key", "group_no", F.expr(f"cast(_sum div {size} as bigint)").alias("average"))
 
 
-def keyed_pair_average_job(spark: SparkSession, base: str) -> DataFrame:
-    """Average every two valid values per key, in record order."""
+def keyed_pair_average_job(spark: SparkSession, base: str,
+                           quarantine: str | None = None) -> DataFrame:
+    """Average every two valid values per key, in record order.  With
+    `quarantine`, invalid lines are first written there with their topic,
+    partition, offset, payload and reason."""
+    if quarantine:
+        rejected = split_pair_messages(read_table(spark, base, "message_log")).where(
+            F.col("outcome") == "rejected")
+        (rejected.select(F.lit("pairs").alias("topic"), "partition", "offset", "payload",
+                         "reason").write.mode("errorifexists").parquet(quarantine))
     return pair_averages(valid_pairs(spark, base))
 
 

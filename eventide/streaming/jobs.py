@@ -322,3 +322,17 @@ def frequent_payment_stream(payments: DataFrame, n: int = 5, within_ms: int = 86
         outputStructType="uid string, event_seq long, ts long, window_events long, "
                          "matches long, last_ts long",
         outputMode="Append", timeMode="EventTime")
+
+
+def count_changes_stream(events: DataFrame, key: str, order: list[str],
+                         seq: str) -> DataFrame:
+    """Change stream of a running `count(*) group by key` from a stream of
+    events arriving in order per key: (seq, is_add, key, count), where every
+    event after a group's first withdraws the old count and adds the new."""
+    counted = running_totals_stream(events, [key], order, [seq])
+    change = F.when(F.col("count") == 1, F.array(F.struct(F.lit(True).alias("is_add"),
+                                                          F.col("count").alias("n")))) \
+        .otherwise(F.array(F.struct(F.lit(False).alias("is_add"), (F.col("count") - 1).alias("n")),
+                           F.struct(F.lit(True).alias("is_add"), F.col("count").alias("n"))))
+    return counted.select(seq, key, F.inline(change)).select(
+        seq, "is_add", key, F.col("n").alias("count"))

@@ -82,3 +82,15 @@ def test_list_push_matches_positions(spark):
     for r in list_positions(df).collect():
         expected.setdefault(r.list_key, {})[r.position] = r.action
     assert {k: [v[i] for i in sorted(v)] for k, v in expected.items()} == lists
+
+
+def test_pair_average_quarantine(spark, data_root):
+    from eventide.plans.messages import keyed_pair_average_job
+
+    base = os.path.join(data_root, "sf0.001")
+    target = os.path.join(_tmp(), "quarantine")
+    averages = keyed_pair_average_job(spark, base, quarantine=target)
+    assert averages.count() > 0
+    bad = spark.read.parquet(target)
+    assert bad.columns == ["topic", "partition", "offset", "payload", "reason"]
+    assert bad.count() > 0 and bad.where("reason IS NULL").count() == 0

@@ -409,3 +409,24 @@ def test_pair_average_stream_equals_batch(spark, pair_records):
                      .select("key", "group_no", "average").collect()))
     want = sorted(map(tuple, pair_averages(df.drop("batch")).collect()))
     assert got == want and len(want) > 20
+
+
+def test_count_changes_stream_equals_batch(spark, ordered_actions):
+    from eventide.operators.changelog import count_changes
+    from eventide.streaming.jobs import count_changes_stream
+
+    df = ordered_actions
+    root = _root()
+    landing = f"{root}/landing"
+    schema = df.drop("batch").schema
+    for chunk in ([0, 1], [2, 3]):
+        _land(df, landing, chunk)
+        out = count_changes_stream(_stream(spark, landing, schema), "action",
+                                   ["ts", "event_seq"], "event_seq")
+        run_available(out, f"{root}/ck", f"{root}/out")
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()),
+                 key=lambda r: (r[0], r[1]))
+    want = sorted(map(tuple, count_changes(df.drop("batch"), "action", ["ts", "event_seq"],
+                                           seq="event_seq").collect()),
+                  key=lambda r: (r[0], r[1]))
+    assert got == want
