@@ -380,3 +380,36 @@ SOURCE_VALUES_SQL = """
 SELECT * FROM (VALUES (0::BIGINT, 'login', 'logout'), (1::BIGINT, 'car', 'logout'))
   AS t(seq, first_action, second_action)
 """
+
+
+def cart_conversion_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of the add-to-cart: carts, carts paid within 30 minutes
+    (first later payment of the user), the conversion rate and the mean
+    time to pay of converted carts."""
+    a = _keyed_actions(spark, base).select("event_seq", "user_id", "ts", "action")
+    m = followed_by(a, USER_ORDER, F.col("action") == "car", F.col("action") == "pay",
+                    CART_WITHIN_MS, "ts", ["ts"], prefix="pay_")
+    paid = F.col("status") == "matched"
+    agg = (m.groupBy(utc_day("ts").alias("day"))
+           .agg(F.count(F.lit(1)).alias("carts"), F.count(F.when(paid, 1)).alias("converted"),
+                F.avg(F.when(paid, F.col("pay_ts") - F.col("ts"))).alias("mean_time_to_pay_ms")))
+    return agg.select("day", "carts", "converted",
+                      (F.col("converted") / F.col("carts")).alias("conversion_rate"),
+                      "mean_time_to_pay_ms")
+
+
+CART_CONVERSION_DAILY_SQL = """
+WITH e AS (
+  SELECT event_seq, user_id, ts, action,
+         first_value(CASE WHEN action = 'pay' THEN ts END IGNORE NULLS) OVER (
+           PARTITION BY user_id ORDER BY ts, event_seq
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS pay_ts
+  FROM user_actions WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT ts, pay_ts, pay_ts IS NOT NULL AND pay_ts - ts < 1800000 AS paid
+      FROM e WHERE action = 'car')
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS carts,
+       count(*) FILTER (WHERE paid) AS converted,
+       count(*) FILTER (WHERE paid) / count(*) AS conversion_rate,
+       avg(pay_ts - ts) FILTER (WHERE paid) AS mean_time_to_pay_ms
+FROM c GROUP BY 1
+"""

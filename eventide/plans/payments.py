@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_DAY, utc_day
-from eventide.operators.ordered import Ordering, prefix_sums
+from eventide.operators.ordered import Ordering, prefix_sums, sessions
 from eventide.operators.patterns import nth_qualifying, times_or_more
 from eventide.sources.tables import read_table
 
@@ -101,3 +101,35 @@ FROM payment_events WHERE uid IS NOT NULL AND ts IS NOT NULL
 WINDOW w AS (PARTITION BY uid ORDER BY ts, event_seq
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def payment_bursts(spark: SparkSession, base: str, gap_ms: int = 60_000,
+                   min_payments: int = 5) -> DataFrame:
+    """Each payer's payments grouped into bursts separated by more than
+    `gap_ms`; bursts with at least `min_payments` payments, with their span,
+    sum of non-null money and first payment."""
+    pays = _keyed_payments(spark, base).select("event_seq", "uid", "ts", "money")
+    numbered = sessions(pays, PAYER_ORDER, "ts", gap_ms, name="_burst")
+    agg = (numbered.groupBy("uid", "_burst")
+           .agg(F.min("ts").alias("burst_start"), F.max("ts").alias("_last"),
+                F.count(F.lit(1)).alias("payments"), F.sum("money").alias("total"),
+                F.max(F.when(F.col("_burst_start"), F.col("event_seq"))).alias("first_seq")))
+    return agg.where(F.col("payments") >= min_payments).select(
+        "uid", "burst_start", (F.col("_last") + gap_ms).alias("burst_end"), "payments",
+        "total", "first_seq")
+
+
+PAYMENT_BURSTS_SQL = """
+WITH f AS (
+  SELECT event_seq, uid, ts, money,
+         lag(ts) OVER (PARTITION BY uid ORDER BY ts, event_seq) AS prev_ts
+  FROM payment_events WHERE uid IS NOT NULL AND ts IS NOT NULL),
+s AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 60000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY uid ORDER BY ts, event_seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM f)
+SELECT uid, min(ts) AS burst_start, max(ts) + 60000 AS burst_end, count(*) AS payments,
+       sum(money) AS total, arg_min(event_seq, (ts, event_seq)) AS first_seq
+FROM s GROUP BY uid, burst HAVING count(*) >= 5
+"""
