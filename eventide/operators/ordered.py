@@ -95,28 +95,37 @@ def _stitch(local: DataFrame, summary: DataFrame, o: Ordering) -> DataFrame:
     return local.join(summary, on=[*o.key, BLOCK], how="inner")
 
 
-def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column]) -> DataFrame:
-    """Add inclusive running sums along each key's order.
+def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column],
+                maxes: dict[str, Column] | None = None) -> DataFrame:
+    """Add inclusive running sums (and running maxima) along each key's order.
 
     `sums` maps an output column name to the expression summed; nulls count
-    as zero.  A running count is `{"n": F.lit(1)}`.  The block totals are
+    as zero.  A running count is `{"n": F.lit(1)}`.  `maxes` maps a name to
+    an expression whose running maximum is wanted; nulls are skipped and the
+    result is null until the first non-null value.  The block totals are
     read off the last row of each block, so the input is scanned and
     shuffled once.
     """
+    maxes = maxes or {}
     d = _with_block(df, o)
     vals = {n: F.coalesce(e, F.lit(0)) for n, e in sums.items()}
     w = o.in_block().orderBy(*o.asc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", F.lead(F.lit(1)).over(w).alias("_more"),
-                     *[F.sum(v).over(running).alias(f"_loc_{n}") for n, v in vals.items()])
+                     *[F.sum(v).over(running).alias(f"_loc_{n}") for n, v in vals.items()],
+                     *[F.max(e).over(running).alias(f"_loc_{n}") for n, e in maxes.items()])
     totals = local.where(F.col("_more").isNull()).select(
-        *o.key, BLOCK, *[F.col(f"_loc_{n}").alias(f"_tot_{n}") for n in sums])
+        *o.key, BLOCK, *[F.col(f"_loc_{n}").alias(f"_tot_{n}") for n in [*sums, *maxes]])
     wb = o.across_blocks().orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*o.key, BLOCK, *[
-        F.coalesce(F.sum(f"_tot_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in sums])
+    offsets = totals.select(
+        *o.key, BLOCK,
+        *[F.coalesce(F.sum(f"_tot_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in sums],
+        *[F.max(f"_tot_{n}").over(wb).alias(f"_off_{n}") for n in maxes])
     out = _stitch(local, offsets, o)
-    return out.select(*df.columns, *[
-        (F.col(f"_loc_{n}") + F.col(f"_off_{n}")).alias(n) for n in sums])
+    return out.select(
+        *df.columns,
+        *[(F.col(f"_loc_{n}") + F.col(f"_off_{n}")).alias(n) for n in sums],
+        *[F.greatest(F.col(f"_loc_{n}"), F.col(f"_off_{n}")).alias(n) for n in maxes])
 
 
 def number_rows(df: DataFrame, o: Ordering, name: str = "pos") -> DataFrame:

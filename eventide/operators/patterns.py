@@ -86,39 +86,45 @@ def times_or_more(df: DataFrame, o: Ordering, cond: Column, n: int, within: int,
     with `window_events` = m, `matches` = m - n + 1 (one per end) and
     `last_<time_col>` of the m-th event.
 
-    Plan: qualifying rows get their rank r within the key.  Each start also
-    sends a probe at time S.time + within; a running count over the union of
-    events and probes (probes sort before events at the same time) tells how
-    many events lie before the probe, so m = count_at_probe - r + 1.  The
-    last event is then fetched by an equi-join on (key, r + m - 1).
+    Plan: qualifying rows get their rank r within the key.  Each of them
+    then becomes two rows in one pass: itself as an event and a probe at
+    S.time + within that carries S's columns.  A running count over events
+    and probes (probes sort before events at the same time) tells how many
+    events lie before the probe, so m = count_at_probe - r + 1, and a
+    running maximum of event times gives the m-th event's time, since times
+    never decrease along the order.  No join back to the starts is needed.
     """
     q = df.where(_true(cond))
     ranked = number_rows(q, o, name="_rank")
+    start = F.struct(*[F.col(c) for c in df.columns])
+    start_type = ranked.select(start.alias("_s")).schema["_s"].dataType
+    rest = o.order[1:]
+
+    def row(t: Column, kind: int, start_rank: Column, carried: Column) -> Column:
+        return F.struct(t.alias("_t"), F.lit(kind).alias("_kind"),
+                        *[(F.col(c) if kind else F.lit(None).cast(ranked.schema[c].dataType))
+                          .alias(f"_ord{i}") for i, c in enumerate(rest)],
+                        start_rank.alias("_start_rank"), carried.alias("_start"))
+
     # Probes (kind 0) sort before events (kind 1) at equal time, so a probe
     # counts only events strictly earlier than S.time + within.
-    events = ranked.select(*o.key, F.col(time_col).alias("_t"), F.lit(1).alias("_kind"),
-                           F.lit(None).cast("long").alias("_start_rank"),
-                           *[F.col(c).alias(f"_ord{i}") for i, c in enumerate(o.order[1:])])
-    probes = ranked.select(*o.key, (F.col(time_col) + F.lit(within)).alias("_t"),
-                           F.lit(0).alias("_kind"), F.col("_rank").alias("_start_rank"),
-                           *[F.lit(None).cast(ranked.schema[c].dataType).alias(f"_ord{i}")
-                             for i, c in enumerate(o.order[1:])])
-    both = events.unionByName(probes)
-    po = o.with_order(["_t", "_kind", *[f"_ord{i}" for i in range(len(o.order) - 1)],
+    event = row(F.col(time_col), 1, F.lit(None).cast("long"), F.lit(None).cast(start_type))
+    probe = row(F.col(time_col) + F.lit(within), 0, F.col("_rank"), start)
+    both = (ranked.select(*o.key, F.explode(F.array(event, probe)).alias("_x"))
+            .select(*o.key, "_x.*"))
+    po = o.with_order(["_t", "_kind", *[f"_ord{i}" for i in range(len(rest))],
                        "_start_rank"], kind="millis")
-    counted = prefix_sums(both, po, {"_seen": F.col("_kind").cast("long")})
+    is_event = F.col("_kind") == 1
+    counted = prefix_sums(both, po, {"_seen": is_event.cast("long")},
+                          maxes={"_last_t": F.when(is_event, F.col("_t"))})
+    m = F.col("_seen") - F.col("_start_rank") + 1
     ends = (counted.where(F.col("_kind") == 0)
-            .select(*o.key, F.col("_start_rank").alias("_rank"),
-                    (F.col("_seen") - F.col("_start_rank") + 1).alias("window_events")))
-    starts = (ranked.join(ends, on=[*o.key, "_rank"], how="inner")
-              .where(F.col("window_events") >= n)
-              .withColumn("_last_rank", F.col("_rank") + F.col("window_events") - 1))
-    last = ranked.select(*o.key, F.col("_rank").alias("_last_rank"),
-                         F.col(time_col).alias(f"last_{time_col}"))
-    out = starts.join(last, on=[*o.key, "_last_rank"], how="inner")
-    return out.select(*df.columns, "window_events",
-                      (F.col("window_events") - F.lit(n - 1)).alias("matches"),
-                      f"last_{time_col}")
+            .select("_start.*", m.alias("window_events"),
+                    F.col("_last_t").alias(f"last_{time_col}"))
+            .where(F.col("window_events") >= n))
+    return ends.select(*df.columns, "window_events",
+                       (F.col("window_events") - F.lit(n - 1)).alias("matches"),
+                       f"last_{time_col}")
 
 
 def nth_qualifying(df: DataFrame, o: Ordering, cond: Column, n: int, within: int,
