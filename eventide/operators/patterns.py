@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import (
-    Ordering, number_rows, prefix_sums, with_next, with_next_where,
+    Ordering, number_rows, prefix_sums, with_next, with_next_where, with_previous_rows,
 )
 
 
@@ -130,15 +130,23 @@ def times_or_more(df: DataFrame, o: Ordering, cond: Column, n: int, within: int,
 def nth_qualifying(df: DataFrame, o: Ordering, cond: Column, n: int, within: int,
                    time_col: str, cols: list[str], prefix: str = "end_") -> DataFrame:
     """For each qualifying start, the n-th qualifying event counting the start
-    (the shortest match of `n` or more), when it lies within the limit."""
+    (the shortest match of `n` or more), when it lies within the limit.
+
+    The pair is read off at the end: the n-th qualifying event E from a
+    start S is the event whose (n-1)-th earlier qualifying event is S, so
+    one balanced scan of earlier rows pairs them without a join.
+    """
     cols = list(dict.fromkeys([*cols, time_col]))
     q = df.where(_true(cond))
-    ranked = number_rows(q, o, name="_rank")
-    ends = ranked.select(*o.key, (F.col("_rank") - F.lit(n - 1)).alias("_rank"),
-                         *[F.col(c).alias(prefix + c) for c in cols])
-    out = ranked.join(ends, on=[*o.key, "_rank"], how="inner")
-    out = out.where((F.col(prefix + time_col) - F.col(time_col)) < F.lit(within))
-    return out.drop("_rank")
+    ends = [F.col(c).alias(prefix + c) for c in cols]
+    if n == 1:
+        return q.select(*df.columns, *ends).where(F.lit(within) > 0)
+    back = n - 1
+    paired = with_previous_rows(q, o, df.columns, back, prefix="_p")
+    starts = [F.col(f"_p{back}_{c}").alias(c) for c in df.columns]
+    out = paired.where((F.col("pos") > back) &
+                       ((F.col(time_col) - F.col(f"_p{back}_{time_col}")) < F.lit(within)))
+    return out.select(*starts, *ends)
 
 
 def match_select(df: DataFrame, o: Ordering, steps: list[tuple[str, Column]],

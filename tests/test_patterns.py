@@ -107,6 +107,25 @@ def test_times_or_more_against_model(spark):
         assert got == want
 
 
+def test_nth_qualifying_against_model(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.choice([None, -1.0, 0.0, 1.0, 2.0]),
+             rnd.randint(0, 300)) for _ in range(600)]
+    df = _df(spark, rows, PAY_SCHEMA)
+    q = sorted([(r[0], r[2], i) for i, r in enumerate(rows) if (r[1] or 0) > 0])
+    for n in (1, 2, 5):
+        want = {}
+        for j, (k, ts, seq) in enumerate(q):
+            later = [x for x in q[j:] if x[0] == k]
+            if len(later) >= n and later[n - 1][1] - ts < 40:
+                want[seq] = (later[n - 1][2], later[n - 1][1])
+        for width in (1, 50, 10_000):
+            o = Ordering(["id"], ["ts", "seq"], width_ms=width)
+            got = {r.seq: (r.end_seq, r.end_ts) for r in
+                   nth_qualifying(df, o, F.col("money") > 0, n, 40, "ts", ["seq"]).collect()}
+            assert got == want, (n, width)
+
+
 def test_match_select_binds_steps(spark):
     rows = [(2, "fail", at(2)), (2, "fail", at(3))]
     fail = F.col("state") == "fail"
