@@ -87,8 +87,16 @@ class Ordering:
         return Window.partitionBy(*self.key)
 
 
+# Block of rows whose first order column is null: before every other block,
+# as nulls sort first in the ascending order.
+NULL_BLOCK = -(2 ** 63)
+
+
 def _with_block(df: DataFrame, o: Ordering) -> DataFrame:
-    return df.withColumn(BLOCK, o.block)
+    # A block that is never null gives the join back on (key, block) no null
+    # filter to infer; such a filter would be pushed below the data side's
+    # window only, and the two reads of the input would no longer match.
+    return df.withColumn(BLOCK, F.coalesce(o.block, F.lit(NULL_BLOCK)))
 
 
 def _stitch(local: DataFrame, summary: DataFrame, o: Ordering) -> DataFrame:
@@ -144,8 +152,9 @@ def _neighbour(df: DataFrame, o: Ordering, cols: list[str], prefix: str,
     local = d.select("*", step(F.lit(1)).over(w).alias("_has"),
                      edge(F.lit(1)).over(w).alias("_inner"),
                      *[step(c).over(w).alias(f"_nb_{c}") for c in cols])
+    # The edge row travels whole, so both branches read the same shuffle.
     edges = local.where(F.col("_inner").isNull()).select(
-        *o.key, BLOCK, F.struct(*[F.col(c) for c in cols]).alias("_edge"))
+        *o.key, BLOCK, F.struct(*[F.col(c) for c in d.columns]).alias("_edge"))
     wb = o.across_blocks().orderBy(BLOCK)
     linked = edges.select(*o.key, BLOCK, step("_edge").over(wb).alias("_other"))
     out = _stitch(local, linked, o)
