@@ -50,8 +50,11 @@ FROM c WHERE in_range - same_ts_before >= 5
 def frequent_payment_shortest(spark: SparkSession, base: str) -> DataFrame:
     """For each positive payment, the fifth positive payment of the payer
     (counting itself) when it comes within 24 h."""
-    pays = _keyed_payments(spark, base).select("event_seq", "uid", "ts", "money")
-    m = nth_qualifying(pays, PAYER_ORDER, F.col("money") > 0, FREQUENT_TIMES, MS_PER_DAY,
+    # Only positive payments qualify; filtering them first keeps the money
+    # column out of the scan's rows, which then match its block summaries.
+    pays = (_keyed_payments(spark, base).where(F.col("money") > 0)
+            .select("event_seq", "uid", "ts"))
+    m = nth_qualifying(pays, PAYER_ORDER, F.lit(True), FREQUENT_TIMES, MS_PER_DAY,
                        "ts", ["event_seq", "ts"], prefix="end_")
     return m.select("event_seq", "uid", "ts", "end_event_seq", "end_ts")
 
