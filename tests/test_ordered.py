@@ -148,3 +148,18 @@ def test_session_start_flags(events, width):
     for r in sorted(out, key=lambda r: (r.k, r.ts, r.seq)):
         firsts.setdefault((r.k, r.session_no), r.seq)
     assert {r.seq for r in out if r.session_no_start} == set(firsts.values())
+
+
+@pytest.mark.parametrize("width", [1, 2, 10_000])
+def test_null_order_values_sort_first(spark, width):
+    # A row with no time is kept and comes first in its key, as nulls do in
+    # an ascending order.
+    df = spark.createDataFrame([(1, None, 0), (1, 5, 1), (1, 3, 2), (2, None, 3), (2, 7, 4)],
+                               "id long, ts long, seq long")
+    o = Ordering(["id"], ["ts", "seq"], width_ms=width)
+    assert {r.seq: r.pos for r in number_rows(df, o).collect()} == {0: 1, 2: 2, 1: 3,
+                                                                      3: 1, 4: 2}
+    nxt = {r.seq: r.next_seq for r in with_next(df, o, ["seq"]).collect()}
+    assert nxt == {0: 2, 2: 1, 1: None, 3: 4, 4: None}
+    prev = {r.seq: r.prev_seq for r in with_previous(df, o, ["seq"]).collect()}
+    assert prev == {0: None, 2: 0, 1: 2, 3: None, 4: 3}
