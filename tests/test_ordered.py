@@ -163,3 +163,15 @@ def test_null_order_values_sort_first(spark, width):
     assert nxt == {0: 2, 2: 1, 1: None, 3: 4, 4: None}
     prev = {r.seq: r.prev_seq for r in with_previous(df, o, ["seq"]).collect()}
     assert prev == {0: None, 2: 0, 1: 2, 3: None, 4: 3}
+
+
+def test_neighbour_scan_reads_its_input_once(spark, tmp_path):
+    path = str(tmp_path / "events")
+    spark.createDataFrame([(i % 3, i * 7, i, "x") for i in range(300)],
+                          "id long, ts long, seq long, tag string").write.parquet(path)
+    df = spark.read.parquet(path).where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    out = with_next(df, Ordering(["id"], ["ts", "seq"], width_ms=50), ["seq"])
+    out.collect()
+    # the block summaries read the rows' shuffle instead of a second scan
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
