@@ -346,16 +346,23 @@ def failures_before_success(spark: SparkSession, base: str,
     event, null state included, ends a run): a guessed password.
 
     A running count of non-failures numbers the runs: the failures right
-    before a success S carry S's number minus one.  Runs are counted with a
-    partial aggregate and joined to the successes on (account, run).
+    before a success S carry S's number minus one.  Each non-failure joins
+    the run it ends (its number minus one), so a group holds one run of
+    failures and at most one row that ends it, and a single partial
+    aggregate per (account, run) gives the run length, its first time and
+    the ending success, without a join.
     """
     logins = _keyed_logins(spark, base).select("event_seq", "user_id", "state", "ts")
     fail = F.coalesce(F.col("state") == "fail", F.lit(False))
+    success = F.coalesce(F.col("state") == "success", F.lit(False))
     runs = prefix_sums(logins, LOGIN_ORDER, {"_run": (~fail).cast("long")})
-    failed = (runs.where(fail).groupBy("user_id", "_run")
-              .agg(F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_fail_ts")))
-    successes = runs.where(F.col("state") == "success").withColumn("_run", F.col("_run") - 1)
-    hits = successes.join(failed, ["user_id", "_run"]).where(F.col("failures") >= min_failures)
+    ended = runs.withColumn("_group", F.when(fail, F.col("_run")).otherwise(F.col("_run") - 1))
+    groups = (ended.groupBy("user_id", "_group")
+              .agg(F.count(F.when(fail, 1)).alias("failures"),
+                   F.min(F.when(fail, F.col("ts"))).alias("first_fail_ts"),
+                   F.max(F.when(success, F.col("event_seq"))).alias("event_seq"),
+                   F.max(F.when(success, F.col("ts"))).alias("ts")))
+    hits = groups.where(F.col("event_seq").isNotNull() & (F.col("failures") >= min_failures))
     return hits.select("event_seq", "user_id", "ts", "failures", "first_fail_ts")
 
 
