@@ -104,13 +104,15 @@ def _stitch(local: DataFrame, summary: DataFrame, o: Ordering) -> DataFrame:
 
 
 def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column],
-                maxes: dict[str, Column] | None = None) -> DataFrame:
+                maxes: dict[str, Column] | None = None,
+                key_totals: bool = False) -> DataFrame:
     """Add inclusive running sums (and running maxima) along each key's order.
 
     `sums` maps an output column name to the expression summed; nulls count
     as zero.  A running count is `{"n": F.lit(1)}`.  `maxes` maps a name to
     an expression whose running maximum is wanted; nulls are skipped and the
-    result is null until the first non-null value.  The block totals are
+    result is null until the first non-null value.  With `key_totals`,
+    `n + "_total"` holds each sum over the whole key.  The block totals are
     read off the last row of each block, so the input is scanned and
     shuffled once.
     """
@@ -128,17 +130,22 @@ def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column],
     offsets = totals.select(
         *o.key, BLOCK,
         *[F.coalesce(F.sum(f"_tot_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in sums],
-        *[F.max(f"_tot_{n}").over(wb).alias(f"_off_{n}") for n in maxes])
+        *[F.max(f"_tot_{n}").over(wb).alias(f"_off_{n}") for n in maxes],
+        *[F.sum(f"_tot_{n}").over(o.across_blocks()).alias(f"_all_{n}")
+          for n in (sums if key_totals else [])])
     out = _stitch(local, offsets, o)
     return out.select(
         *df.columns,
         *[(F.col(f"_loc_{n}") + F.col(f"_off_{n}")).alias(n) for n in sums],
-        *[F.greatest(F.col(f"_loc_{n}"), F.col(f"_off_{n}")).alias(n) for n in maxes])
+        *[F.greatest(F.col(f"_loc_{n}"), F.col(f"_off_{n}")).alias(n) for n in maxes],
+        *[F.col(f"_all_{n}").alias(f"{n}_total") for n in (sums if key_totals else [])])
 
 
-def number_rows(df: DataFrame, o: Ordering, name: str = "pos") -> DataFrame:
-    """1-based position of each row within its key."""
-    return prefix_sums(df, o, {name: F.lit(1).cast("long")})
+def number_rows(df: DataFrame, o: Ordering, name: str = "pos",
+                with_total: bool = False) -> DataFrame:
+    """1-based position of each row within its key; with `with_total`, also
+    the key's row count as `name + "_total"`."""
+    return prefix_sums(df, o, {name: F.lit(1).cast("long")}, key_totals=with_total)
 
 
 def _neighbour(df: DataFrame, o: Ordering, cols: list[str], prefix: str,

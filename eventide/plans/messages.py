@@ -225,16 +225,16 @@ FROM n GROUP BY 1, 2 HAVING count(*) = 2
 def release_in_groups(records: DataFrame, shard: str, order: Ordering, n: int) -> DataFrame:
     """Records released only in full groups of `n` per shard.
 
-    Positions come from a balanced scan over the shard's order; a shard's
-    record count (a partial aggregate) tells how many full groups exist.
-    The rows of the last, unfinished group are held back.
+    Positions and each shard's record count come from one balanced scan
+    over the shard's order (the count is the sum of its block totals), so
+    the records are not read again to count them.  The rows of the last,
+    unfinished group are held back.
     """
-    numbered = number_rows(records, order, name="_pos")
-    counts = records.groupBy(shard).agg(F.count(F.lit(1)).alias("_count"))
-    joined = numbered.join(counts, shard)
-    released = joined.where(F.col("_pos") <= F.col("_count") - F.pmod(F.col("_count"), F.lit(n)))
+    numbered = number_rows(records, order, name="_pos", with_total=True)
+    total = F.col("_pos_total")
+    released = numbered.where(F.col("_pos") <= total - F.pmod(total, F.lit(n)))
     return released.withColumn("group_no", F.expr(f"(_pos - 1) div {n}")).drop(
-        "_pos", "_count")
+        "_pos", "_pos_total")
 
 
 def buffered_group_release(spark: SparkSession, base: str, n: int = 2) -> DataFrame:

@@ -175,3 +175,21 @@ def test_neighbour_scan_reads_its_input_once(spark, tmp_path):
     # the block summaries read the rows' shuffle instead of a second scan
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("width", WIDTHS)
+def test_key_totals_and_running_maxima(events, width):
+    rows, df = events
+    o = Ordering(["k"], ["ts", "seq"], width_ms=width)
+    out = prefix_sums(df, o, {"total": F.col("v")}, maxes={"top": F.col("v")},
+                      key_totals=True)
+    got = {r.seq: (r.total_total, r.top) for r in out.collect()}
+    want = {}
+    for key_rows in _by_key(rows).values():
+        whole = sum(r[4] or 0 for r in key_rows)
+        top = None
+        for r in key_rows:
+            if r[4] is not None:
+                top = r[4] if top is None else max(top, r[4])
+            want[r[0]] = (whole, top)
+    assert got == want
