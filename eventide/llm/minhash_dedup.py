@@ -85,10 +85,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         if end - start >= width:
             yield np.unique(joined[start:end - width + 1])
         elif end > start:
-            whole = hashes[start]
-            for value in hashes[start + 1:end]:
-                whole = mixed(np.array([whole * PRIME + value + np.uint64(end - start)]))[0]
-            yield np.array([whole])
+            whole = hashes[start:start + 1]
+            for k in range(start + 1, end):
+                whole = mixed(whole * PRIME + hashes[k:k + 1] + np.uint64(end - start))
+            yield whole
         else:
             yield np.zeros(0, np.uint64)
 
