@@ -33,10 +33,16 @@ PRIME = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(PRIME), -1, 1 << 64))
 
 
+POWERS: dict[np.uint64, np.ndarray] = {}
+
+
 def powers(base: np.uint64, count: int) -> np.ndarray:
-    steps = np.full(count, base)
-    steps[:1] = 1
-    return np.cumprod(steps)
+    """base ** 0, 1, ...; the longest list so far is kept for later calls."""
+    if len(POWERS.get(base, ())) < count:
+        steps = np.full(count, base)
+        steps[:1] = 1
+        POWERS[base] = np.cumprod(steps)
+    return POWERS[base][:count]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -166,12 +172,16 @@ def unpack(size: int, pieces: bytes) -> tuple[np.ndarray, ...]:
 
 def agreement(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Number of bytes, up to LENGTH, over which the suffixes at a and b agree."""
-    low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
+    found = np.full(len(a), LENGTH)
+    differ = np.flatnonzero(hashes.runs(a, LENGTH) != hashes.runs(b, LENGTH))
+    a, b = a[differ], b[differ]
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH - 1)
     while (low < high).any():
         middle = (low + high + 1) // 2
         same = hashes.runs(a, middle) == hashes.runs(b, middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
+    found[differ] = low
+    return found
 
 
 def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray) -> np.ndarray:
@@ -241,16 +251,18 @@ def removed_in_bucket(ids, place, size, data) -> tuple[np.ndarray, ...]:
     later = copies[ids[copies] > ids[lead[copies]]]
     found = [(ids[later], place[later], place[later] + size[later])]
     # Strings of different pieces: sort those whose hash occurs again.
-    count = np.where(single, size - LENGTH + 1, 0)
-    piece = np.repeat(np.arange(len(ids)), count)
-    starts = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + begin[piece]
-    again = repeated(hashes.runs(starts, LENGTH))
-    starts, piece = starts[again], piece[again]
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[begin[single]] += 1
+    edges[ends[single] - LENGTH + 1] -= 1
+    starts = np.flatnonzero(np.cumsum(edges, dtype=np.int8)[:len(data) - LENGTH + 1])
+    starts = starts[repeated(hashes.all_runs(LENGTH)[starts])]
+    piece = np.searchsorted(ends, starts, side="right")
     by_document = np.argsort(ids[piece], kind="stable")
     ordered = sort_suffixes(data, hashes, starts[by_document])
     owner = np.searchsorted(ends, ordered, side="right")
     if len(ordered):
-        equal = np.concatenate([[False], agreement(hashes, ordered[1:], ordered[:-1]) == LENGTH])
+        strings = hashes.runs(ordered, LENGTH)
+        equal = np.concatenate([[False], strings[1:] == strings[:-1]])
         pair = np.flatnonzero(equal)
         fixed = np.full(len(pair), LENGTH)
         equal[pair] = same_bytes(data, ordered[pair], ordered[pair - 1], fixed, fixed)
@@ -286,12 +298,19 @@ def join_spans(ids, start, end) -> tuple[np.ndarray, ...]:
     return ids[first], start[first], reach[last] - shift[last]
 
 
-def repeated_spans(documents: DataFrame, buckets: int, parts: int) -> DataFrame:
-    """part, size and spans: packed places of repeated strings, for documents of each part."""
-    def run(table: pa.Table) -> pa.Table:
-        pieces = [unpack(n.as_py(), p.as_py()) for n, p in zip(table["size"], table["pieces"])]
-        ids, start, end = join_spans(*removed_in_bucket(*(np.concatenate(c) for c in zip(*pieces))))
-        part = part_of(ids, parts)
+def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
+    """part, size and spans: packed places of repeated strings, for documents of each part.
+
+    A partition handles its buckets one by one and sends each part one row,
+    so the number of rows doesn't depend on the number of buckets.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [join_spans(*removed_in_bucket(*(np.concatenate(c) for c in zip(*pieces))))
+                 for pieces in buckets_of(batches)]
+        if not found:
+            return
+        ids, start, end = join_spans(*(np.concatenate(c) for c in zip(*found)))
+        part = part_of(ids, partitions)
         order = np.argsort(part, kind="stable")
         names, cuts = np.unique(part[order], return_index=True)
         packed = []
@@ -301,11 +320,41 @@ def repeated_spans(documents: DataFrame, buckets: int, parts: int) -> DataFrame:
                 raw = raw.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
                 packed.append((len(raw), pa.Codec("zstd").compress(raw, asbytes=True)))
         sizes, spans = zip(*packed) if packed else ([], [])
-        return pa.table({"part": pa.array(names, pa.int64()), "size": pa.array(sizes, pa.int64()),
-                         "spans": pa.array(spans, pa.binary())})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans, pa.binary())],
+            ["part", "size", "spans"])
+
+    return (deal_pieces(documents, partitions * BUCKETS_PER_PARTITION)
+            .repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(run, "part long, size long, spans binary"))
+
+
+def buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """The unpacked pieces of one bucket after the other; rows come ordered by bucket."""
+    bucket, pieces = None, []
+    for batch in batches:
+        for name, size, packed in zip(*(batch.column(c) for c in ("bucket", "size", "pieces"))):
+            if pieces and name.as_py() != bucket:
+                yield pieces
+                pieces = []
+            bucket = name.as_py()
+            pieces.append(unpack(size.as_py(), packed.as_py()))
+    if pieces:
+        yield pieces
+
+
+def compressed_texts(documents: DataFrame) -> DataFrame:
+    """doc_id, n_bytes and the compressed text, which halves what the join moves."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            texts = [(text.as_py() or "").encode() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
+                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
+                ["doc_id", "n_bytes", "packed"])
 
-    return (deal_pieces(documents, buckets).groupBy("bucket")
-            .applyInArrow(run, "part long, size long, spans binary"))
+    return documents.mapInArrow(run, "doc_id long, n_bytes long, packed binary")
 
 
 def part_of(doc_ids: np.ndarray, parts: int) -> np.ndarray:
@@ -328,7 +377,6 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     ship_package(documents.sparkSession)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = buckets = partitions * BUCKETS_PER_PARTITION
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         spans = [np.frombuffer(pa.Codec("zstd").decompress(p.as_py(), n.as_py(), asbytes=True), np.uint8)
@@ -338,9 +386,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
             (np.cumsum(s[0]), s[1], s[2]) for s in spans))) if spans else (np.zeros(0, np.int64),) * 3
         ids, start, end = join_spans(ids, start, start + size)
         rows = []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"]):
+        for doc_id, size, packed in zip(*(texts[c].to_pylist() for c in ("doc_id", "n_bytes", "packed"))):
             low, high = np.searchsorted(ids, [doc_id, doc_id + 1])
-            whole = (text.as_py() or "").encode()
+            whole = pa.Codec("zstd").decompress(packed, size, asbytes=True)
             kept = remove_repeats(whole, start[low:high], end[low:high])
             rows.append((doc_id, len(whole), len(whole) - len(kept), int(high - low), kept))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
@@ -348,8 +396,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = documents.select("doc_id", "text")
-    part = F.pmod("doc_id", F.lit(parts)).alias("part")
-    return (texts.groupBy(part).cogroup(repeated_spans(texts, buckets, parts).groupBy("part"))
+    part = F.pmod("doc_id", F.lit(partitions)).alias("part")
+    return (compressed_texts(texts).groupBy(part)
+            .cogroup(repeated_spans(texts, partitions).groupBy("part"))
             .applyInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
