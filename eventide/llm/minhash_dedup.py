@@ -31,6 +31,8 @@ RETAINED = 4
 LEAST_BINS = 3
 # Partners of a document that each list proposes at first.
 NEAREST = 2
+# Lists of up to so many documents are compared in full at once.
+SHORT_LIST = 6
 # Allowance for the error of the estimate from two sketches.
 MARGIN = 0.2
 BLOCK_BYTES = 2_000_000
@@ -151,30 +153,94 @@ def key_rows(keys) -> np.ndarray:
     return np.frombuffer(joined, np.uint64).reshape(-1, BINS)
 
 
-def candidate_pairs(cell: pd.DataFrame, nearest: int | None = None) -> pd.DataFrame:
-    """Pairs (a, b) of documents in one list that agree in enough bins to be linked.
+def promising(keys: np.ndarray, other_keys: np.ndarray, size: np.ndarray, other_size: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs may be similar enough, and in how many bins each agrees.
+
+    Each shingle that only one of two documents has spoils one bin at most,
+    and similar documents have few of those and nearly equal sizes.
+    """
+    agree = ((keys == other_keys) & (keys != 0)).sum(axis=-1)
+    filled = np.count_nonzero(keys, axis=-1)
+    spoiled = size * (100 - percent) // percent
+    least = np.maximum(np.minimum(LEAST_BINS, filled), filled - spoiled)
+    alike = 100 * np.minimum(size, other_size) >= percent * np.maximum(size, other_size)
+    return alike & (agree >= least), agree
+
+
+def list_pairs(lists: np.ndarray, ids: np.ndarray, component: np.ndarray, keys: np.ndarray,
+               size: np.ndarray, nearest: int | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of all lists of a block of rows, which are ordered by list.
+
+    Short lists, by far the most, are compared together: each row with the
+    next, the next but one, and so on.
+    """
+    edges = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1], [True]]))
+    length = np.repeat(np.diff(edges), np.diff(edges))
+    left, right = [], []
+    for step in range(1, SHORT_LIST):
+        a = np.flatnonzero((lists[:-step] == lists[step:]) & (length[:-step] <= SHORT_LIST)
+                           & (component[:-step] != component[step:]))
+        a = a[promising(keys[a], keys[a + step], size[a], size[a + step], percent)[0]]
+        left.append(ids[a])
+        right.append(ids[a + step])
+    for start, end in zip(edges[:-1], edges[1:]):
+        if end - start > SHORT_LIST:
+            a, b = candidate_pairs(*(x[start:end] for x in (ids, component, keys, size)), nearest, percent)
+            left.append(a)
+            right.append(b)
+    a, b = np.concatenate(left), np.concatenate(right)
+    both = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
+    return both[:, 0], both[:, 1]
+
+
+def candidate_pairs(ids: np.ndarray, component: np.ndarray, keys: np.ndarray, size: np.ndarray,
+                    nearest: int | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of documents in one list that agree in enough bins to be linked.
 
     Only pairs of different components count.  Members of the largest one are
     not paired with each other, so only the others are compared with all.
     `nearest` keeps that many best partners of each.
     """
-    ids, component = cell["doc_id"].to_numpy(), cell["component"].to_numpy()
     names, sizes = np.unique(component, return_counts=True)
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(names) > 1:
-        keys = key_rows(cell["keys"])
-        filled = np.count_nonzero(keys, axis=1)
         largest = names[sizes.argmax()]
         for row in np.flatnonzero(component != largest):
-            agree = ((keys == keys[row]) & (keys[row] != 0)).sum(axis=1)
-            enough = (agree >= np.minimum(LEAST_BINS, filled[row])) & (component != component[row])
-            partners = np.flatnonzero(enough)
+            enough, agree = promising(keys[row], keys, size[row], size, percent)
+            partners = np.flatnonzero(enough & (component != component[row]))
             if nearest and len(partners) > nearest:
                 partners = partners[np.argsort(-agree[partners], kind="stable")[:nearest]]
             left.append(np.full(len(partners), row))
             right.append(partners)
-    a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+    return ids[np.concatenate(left)], ids[np.concatenate(right)]
+
+
+def pairs_of_lists(members: DataFrame, nearest: int | None, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of all lists, which are spread over the cluster by their cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in [*batches, None]:
+            frame = batch.to_pandas() if batch is not None else None
+            rows = pd.concat([x for x in (rest, frame) if x is not None]) if rest is not None else frame
+            if rows is None or not len(rows):
+                continue
+            lists = rows["list"].to_numpy()
+            # The last list may go on in the next batch.
+            end = len(rows) if batch is None else int(np.searchsorted(lists, lists[-1]))
+            rest, rows, lists = rows.iloc[end:], rows.iloc[:end], lists[:end]
+            if len(rows):
+                a, b = list_pairs(lists, rows["doc_id"].to_numpy(), rows["component"].to_numpy(),
+                                  key_rows(rows["keys"]), rows["n_shingles"].to_numpy(), nearest, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            if batch is None:
+                rest = None
+
+    named = members.select(F.xxhash64("bucket", "cell").alias("list"), "doc_id", "component", "keys",
+                           "n_shingles")
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (named.repartition(partitions, "list").sortWithinPartitions("list")
+            .mapInArrow(run, "a long, b long").distinct())
 
 
 def full_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -229,13 +295,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     texts = documents.select("doc_id", "text")
     sketched = sketches(texts, width).checkpoint()
     filled = sketched.where(F.col("n_shingles") > 0)
-    classes = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
-    firsts = classes.select("first.doc_id", "first.keys").checkpoint()
+    classes = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "keys", "n_shingles")).alias("first"))
+    firsts = classes.select("first.doc_id", "first.keys", "first.n_shingles").checkpoint()
     members = split_groups(inverted_lists(firsts), "bucket", "doc_id").join(firsts, "doc_id")
 
     def compared(rows: DataFrame, nearest: int | None) -> DataFrame:
-        pairs = rows.groupBy("bucket", "cell").applyInPandas(
-            lambda cell: candidate_pairs(cell, nearest), "a long, b long").distinct().checkpoint()
+        pairs = pairs_of_lists(rows, nearest, percent).checkpoint()
         return confirmed(pairs, texts, width, percent).checkpoint()
 
     # The best partners connect nearly every group; what is then still apart in
