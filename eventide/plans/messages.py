@@ -305,9 +305,11 @@ def quarantine_bad_pair_lines(spark: SparkSession, base: str,
     """Write clean pairs and rejected messages as two tables; return the
     quarantine table."""
     target = target or scratch_path(spark, "pairs_quarantine")
-    write_outcomes(split_pair_messages(read_table(spark, base, "message_log")), target)
-    rejected = spark.read.parquet(f"{target}/outcome=rejected")
-    return rejected.select("partition", "offset", "payload", "reason")
+    split = split_pair_messages(read_table(spark, base, "message_log"))
+    write_outcomes(split, target)
+    # With a declared schema the table can be read even when no message was rejected.
+    written = spark.read.schema(split.schema).parquet(target)
+    return written.where(F.col("outcome") == "rejected").select("partition", "offset", "payload", "reason")
 
 
 QUARANTINE_BAD_PAIR_LINES_SQL = _with_pairs_sql("""

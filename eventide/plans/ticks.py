@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import explode_valid, parse_long, with_tick
-from eventide.functions.text import split_fields
 from eventide.functions.time import floor_to
 from eventide.session import scratch_path, ship_package
 from eventide.sources.tables import read_table
@@ -62,30 +61,33 @@ def _with_ticks_sql(body: str) -> str:
 
 
 def cast_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Text fields of tick lines cast to numbers and back."""
-    lines = read_table(spark, base, "tick_lines").withColumn("_fields", split_fields("line"))
+    """Text fields of tick lines cast to numbers and back.  Empty fields stay
+    empty; only a line without a comma has no second field."""
+    lines = read_table(spark, base, "tick_lines").withColumn("_fields", F.split("line", ",", -1))
     texts = lines.select("line_id", F.get("_fields", 0).alias("key_text"),
                          F.get("_fields", 1).alias("ts_text"))
     typed = texts.withColumn("ts", parse_long(F.col("ts_text")))
     return typed.withColumn("ts_back", F.col("ts").cast("string"))
 
 
-CAST_COLUMNS_SQL = _with_ticks_sql("""
-, c AS (SELECT line_id, fields[1] AS key_text, fields[2] AS ts_text,
-        CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+')
-             THEN TRY_CAST(fields[2] AS BIGINT) END AS ts FROM f)
+CAST_COLUMNS_SQL = ("""
+WITH f AS (SELECT line_id, string_split(line, ',') AS fields FROM tick_lines),
+c AS (SELECT line_id, fields[1] AS key_text, fields[2] AS ts_text,
+      CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+')
+           THEN TRY_CAST(fields[2] AS BIGINT) END AS ts FROM f)
 SELECT line_id, key_text, ts_text, ts, CAST(ts AS VARCHAR) AS ts_back FROM c
 """)
 
 
 def tick_windows(ticks: DataFrame, width: int = WINDOW_MS) -> DataFrame:
     """Per key and window: count and first/last event time.  All three are
-    partial aggregates, so a hot key is combined before the shuffle."""
+    partial aggregates, so a hot key is combined before the shuffle.  A window
+    that ends beyond the largest 64-bit time has a null end."""
     start = floor_to("ts", width)
     agg = (ticks.groupBy("key", start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts")))
-    return agg.select("key", "window_start", (F.col("window_start") + width).alias("window_end"),
+    return agg.select("key", "window_start", F.try_add(F.col("window_start"), F.lit(width)).alias("window_end"),
                       "count", "first_ts", "last_ts")
 
 
@@ -174,8 +176,11 @@ def quarantine_bad_tick_lines(spark: SparkSession, base: str,
     """Write clean ticks and rejected lines as two tables; return the
     quarantine table."""
     target = target or scratch_path(spark, "ticks_quarantine")
-    write_tick_outcomes(read_table(spark, base, "tick_lines"), target)
-    return spark.read.parquet(f"{target}/outcome=rejected").select("line_id", "line", "reason")
+    lines = read_table(spark, base, "tick_lines")
+    write_tick_outcomes(lines, target)
+    # With a declared schema the table can be read even when no line was rejected.
+    return (spark.read.schema(split_tick_lines(lines).schema).parquet(target)
+            .where(F.col("outcome") == "rejected").select("line_id", "line", "reason"))
 
 
 QUARANTINE_BAD_TICK_LINES_SQL = _with_ticks_sql("""

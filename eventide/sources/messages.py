@@ -66,7 +66,12 @@ def json_people(value: str | Column) -> Column:
     fits a 32-bit int; a wrong type gives null for that field.  A payload
     that is not one JSON object gives nulls.  Field names match exactly.
     """
-    v = F.try_parse_json(decode_utf8(value))
+    # The parser stops after the first value.  Only a payload of exactly one
+    # value can stand both as an array's single item and as an object's field.
+    text = decode_utf8(value)
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    v = F.when(item.isNotNull(), F.try_variant_get(field, "$.v", "variant"))
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     name_v = F.variant_get(v, "$.name", "variant")
     age_v = F.variant_get(v, "$.age", "variant")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import with_pair, with_tick
 from eventide.functions.text import split_fields, split_single_space, split_tokens
 from eventide.functions.time import format_utc_millis, utc_day
+from eventide.sources.messages import json_people
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -85,3 +88,24 @@ def test_utc_rendering_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.t == "2020-04-10 03:32:46.123"
     assert row.d.isoformat() == "2020-04-10"
+
+
+def test_long_runs_of_blanks_split_quickly(spark):
+    line = "a" + " " * 100_000 + "b"
+    started = time.monotonic()
+    assert _one(spark, split_tokens, line) == ["a", "b"]
+    assert time.monotonic() - started < 10
+
+
+@pytest.mark.parametrize("payload,expected", [
+    ('{"name": "ann", "age": 3}', ("ann", 3, True)),
+    (' {"age": 3, "name": "ann"} ', ("ann", 3, True)),
+    ('{"name": "ann", "age": 3} junk', (None, None, False)),
+    ('{"name": "ann", "age": 3} {"name": "bo", "age": 4}', (None, None, False)),
+    ('{"name": "ann", "age": 3}, {"name": "bo", "age": 4}', (None, None, False)),
+    ('{"name": "ann", "age": 3}]', (None, None, False)),
+    ('{"name": "ann", "age": 3}}', (None, None, False)),
+    ("", (None, None, False)),
+])
+def test_a_message_is_exactly_one_object(spark, payload, expected):
+    assert tuple(_one(spark, json_people, payload.encode(), "binary")) == expected
