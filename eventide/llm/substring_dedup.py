@@ -238,18 +238,17 @@ def removed_in_bucket(ids, place, size, data) -> tuple[np.ndarray, ...]:
     ends = np.cumsum(size)
     begin = ends - size
     hashes = PrefixHashes(data)
-    # Equal pieces: all but the earliest document's are removed whole.
+    # Equal pieces of later documents are removed whole.
     whole = mixed(hashes.runs(begin, size) + size.astype(np.uint64))
     order = np.lexsort((ids, whole))
     new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
     lead = np.empty(len(ids), np.int64)
     lead[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    copies = np.flatnonzero(lead != np.arange(len(ids)))
+    copies = np.flatnonzero(ids > ids[lead])
     copies = copies[same_bytes(data, begin[copies], begin[lead[copies]], size[copies], size[lead[copies]])]
     single = np.ones(len(ids), bool)
     single[copies] = False
-    later = copies[ids[copies] > ids[lead[copies]]]
-    found = [(ids[later], place[later], place[later] + size[later])]
+    found = [(ids[copies], place[copies], place[copies] + size[copies])]
     # Strings of different pieces: sort those whose hash occurs again.
     edges = np.zeros(len(data) + 1, np.int8)
     edges[begin[single]] += 1
