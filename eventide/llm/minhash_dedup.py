@@ -2,11 +2,13 @@
 
 A document's shingles are hashed once.  The hashes are dealt into bins by
 their low bits, and a sketch retains the smallest few of each bin.  Inverted
-lists hold the documents that agree on all retained hashes of a bin; within a
-list, pairs that agree in too few bins are dropped, as are those whose joint
-sketch promises too little overlap.  A first pass links each document with its
-nearest ones, a second compares all pairs that are then still apart.  The Jaccard similarity of the full
-shingle sets decides.  Documents with equal sets are compared once.
+lists hold the documents that agree on all retained hashes of a bin.  Within a
+list, the parity bits of two sets bound the number of shingles that only one
+of them has, so pairs that cannot be similar enough go no further.  Two passes
+link each document with its nearest ones in other groups, a third takes all
+pairs that are then still apart.  The joint sketch of a pair estimates its
+overlap, and the Jaccard similarity of the full shingle sets decides.
+Documents with equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -26,11 +28,10 @@ from eventide.sources.tables import read_table
 
 BINS = 24
 RETAINED = 4
-# At similarity 0.8 two documents agree in 10 of 24 bins on average, and in fewer than 3
-# about once in ten thousand pairs.
-LEAST_BINS = 3
-# Partners of a document that each list proposes at first.
-NEAREST = 2
+# Parity bits per shingle, before rounding up to a power of two.
+PARITY_BITS = 4
+# Partners of a document that each list proposes in each pass; None for all.
+PASSES = (2, 2, None)
 # Lists of up to so many documents are compared in full at once.
 SHORT_LIST = 6
 # Allowance for the error of the estimate from two sketches.
@@ -115,31 +116,45 @@ def bin_keys(retained: np.ndarray) -> np.ndarray:
     return np.where(retained[:, 0] == np.iinfo(np.uint64).max, np.uint64(0), keys)
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """For each remainder of the hashes, whether an odd number of them leaves it.
+
+    Two sets differ in at least as many shingles as their parities differ in
+    bits.  The number of bits is a power of two, so the parities of a larger
+    set can be folded to the length of a smaller one's.
+    """
+    bits = 1 << max(6, (PARITY_BITS * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
 def sketches(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (hash of the whole set) and keys (hash per bin)."""
+    """doc_id, n_shingles, set_id (hash of the whole set), keys (hash per bin) and parity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
         for batch in batches:
             for part in slices(batch, "text", BLOCK_BYTES):
-                sizes, names, keys = [], [], []
+                sizes, names, keys, parities = [], [], [], []
                 for shingles in shingle_sets(part.column("text"), width):
                     sizes.append(len(shingles))
                     names.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     keys.append(bin_keys(sketch(shingles)).tobytes())
+                    parities.append(parity_bits(shingles))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                     pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "set_id", "keys"])
+                     pa.array(keys, pa.binary()), pa.array(parities, pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "keys", "parity"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id binary, keys binary")
+        run, "doc_id long, n_shingles long, set_id binary, keys binary, parity binary")
 
 
 def inverted_lists(sketched: DataFrame) -> DataFrame:
     """bucket, doc_id: one row for each document and filled bin."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = key_rows(batch.column("keys"))
+            keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.uint64).reshape(-1, BINS)
             rows, bins = np.nonzero(keys)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[rows, bins].view(np.int64)), batch.column("doc_id").take(pa.array(rows))],
@@ -148,27 +163,42 @@ def inverted_lists(sketched: DataFrame) -> DataFrame:
     return sketched.select("doc_id", "keys").mapInArrow(run, "bucket long, doc_id long")
 
 
-def key_rows(keys) -> np.ndarray:
-    joined = b"".join(keys.to_pylist() if isinstance(keys, pa.Array) else keys)
-    return np.frombuffer(joined, np.uint64).reshape(-1, BINS)
+class Parities:
+    """Parity bits of many sets, comparable where their lengths are equal or one is twice the other."""
 
+    def __init__(self, parity: np.ndarray):
+        self.length = np.fromiter(map(len, parity), np.int64, len(parity))
+        # Per length: the sets of that length, then those twice as long, folded.
+        self.rows, self.bits, self.place = {}, {}, {}
+        for length in np.unique(self.length):
+            own, longer = (np.flatnonzero(self.length == x) for x in (length, 2 * length))
+            folded = self.words(parity[longer], 2 * length).reshape(len(longer), 2, length // 8)
+            self.rows[length] = np.concatenate([own, longer])
+            self.bits[length] = np.concatenate([self.words(parity[own], length), folded[:, 0] ^ folded[:, 1]])
+            self.place[length] = np.zeros(len(parity), np.int64)
+            self.place[length][self.rows[length]] = np.arange(len(own) + len(longer))
 
-def promising(keys: np.ndarray, other_keys: np.ndarray, size: np.ndarray, other_size: np.ndarray,
-              percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs may be similar enough, and in how many bins each agrees.
+    @staticmethod
+    def words(parity: np.ndarray, length: int) -> np.ndarray:
+        return np.frombuffer(b"".join(parity), np.uint64).reshape(len(parity), length // 8)
 
-    Each shingle that only one of two documents has spoils one bin at most,
-    and similar documents have few of those and nearly equal sizes.
-    """
-    agree = ((keys == other_keys) & (keys != 0)).sum(axis=-1)
-    filled = np.count_nonzero(keys, axis=-1)
-    spoiled = size * (100 - percent) // percent
-    least = np.maximum(np.minimum(LEAST_BINS, filled), filled - spoiled)
-    alike = 100 * np.minimum(size, other_size) >= percent * np.maximum(size, other_size)
-    return alike & (agree >= least), agree
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Differing bits of the pairs of rows; the largest integer where lengths are too different."""
+        found = np.full(len(a), np.iinfo(np.int32).max, np.int64)
+        short, long = np.minimum(self.length[a], self.length[b]), np.maximum(self.length[a], self.length[b])
+        for length in np.unique(short):
+            pick = np.flatnonzero((short == length) & (long <= 2 * length))
+            bits, place = self.bits[length], self.place[length]
+            found[pick] = np.bitwise_count(bits[place[a[pick]]] ^ bits[place[b[pick]]]).sum(axis=1, dtype=np.int64)
+        return found
 
 
-def list_pairs(lists: np.ndarray, ids: np.ndarray, component: np.ndarray, keys: np.ndarray,
+def may_link(differing: np.ndarray, size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes that differ in so many shingles are similar enough."""
+    return (100 + percent) * differing <= (100 - percent) * (size + other_size)
+
+
+def list_pairs(lists: np.ndarray, ids: np.ndarray, component: np.ndarray, parity: np.ndarray,
                size: np.ndarray, nearest: int | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of all lists of a block of rows, which are ordered by list.
 
@@ -178,15 +208,18 @@ def list_pairs(lists: np.ndarray, ids: np.ndarray, component: np.ndarray, keys:
     edges = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1], [True]]))
     length = np.repeat(np.diff(edges), np.diff(edges))
     left, right = [], []
+    short = np.flatnonzero(length <= SHORT_LIST)
+    parities = Parities(parity[short])
     for step in range(1, SHORT_LIST):
-        a = np.flatnonzero((lists[:-step] == lists[step:]) & (length[:-step] <= SHORT_LIST)
-                           & (component[:-step] != component[step:]))
-        a = a[promising(keys[a], keys[a + step], size[a], size[a + step], percent)[0]]
-        left.append(ids[a])
-        right.append(ids[a + step])
+        a = np.flatnonzero((lists[short][:-step] == lists[short][step:])
+                           & (component[short][:-step] != component[short][step:]))
+        one, other = short[a], short[a + step]
+        linked = may_link(parities.differences(a, a + step), size[one], size[other], percent)
+        left.append(ids[one[linked]])
+        right.append(ids[other[linked]])
     for start, end in zip(edges[:-1], edges[1:]):
         if end - start > SHORT_LIST:
-            a, b = candidate_pairs(*(x[start:end] for x in (ids, component, keys, size)), nearest, percent)
+            a, b = candidate_pairs(*(x[start:end] for x in (ids, component, parity, size)), nearest, percent)
             left.append(a)
             right.append(b)
     a, b = np.concatenate(left), np.concatenate(right)
@@ -194,30 +227,37 @@ def list_pairs(lists: np.ndarray, ids: np.ndarray, component: np.ndarray, keys:
     return both[:, 0], both[:, 1]
 
 
-def candidate_pairs(ids: np.ndarray, component: np.ndarray, keys: np.ndarray, size: np.ndarray,
+def candidate_pairs(ids: np.ndarray, component: np.ndarray, parity: np.ndarray, size: np.ndarray,
                     nearest: int | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of documents in one list that agree in enough bins to be linked.
+    """Pairs of documents in one list whose parities allow a link.
 
     Only pairs of different components count.  Members of the largest one are
     not paired with each other, so only the others are compared with all.
-    `nearest` keeps that many best partners of each.
+    `nearest` keeps that many best partners of each among those of like length.
     """
     names, sizes = np.unique(component, return_counts=True)
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(names) > 1:
         largest = names[sizes.argmax()]
-        for row in np.flatnonzero(component != largest):
-            enough, agree = promising(keys[row], keys, size[row], size, percent)
-            partners = np.flatnonzero(enough & (component != component[row]))
-            if nearest and len(partners) > nearest:
-                partners = partners[np.argsort(-agree[partners], kind="stable")[:nearest]]
-            left.append(np.full(len(partners), row))
-            right.append(partners)
+        parities = Parities(parity)
+        for length, rows in parities.rows.items():
+            bits, own = parities.bits[length], np.count_nonzero(parities.length == length)
+            for place in np.flatnonzero(component[rows] != largest):
+                row = rows[place]
+                # Two longer sets meet at their own length.
+                others = rows if place < own else rows[:own]
+                differing = np.bitwise_count(bits[:len(others)] ^ bits[place]).sum(axis=1, dtype=np.int64)
+                partners = np.flatnonzero(may_link(differing, size[row], size[others], percent)
+                                          & (component[others] != component[row]))
+                if nearest and len(partners) > nearest:
+                    partners = partners[np.argpartition(differing[partners], nearest)[:nearest]]
+                left.append(np.full(len(partners), row))
+                right.append(others[partners])
     return ids[np.concatenate(left)], ids[np.concatenate(right)]
 
 
 def pairs_of_lists(members: DataFrame, nearest: int | None, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of all lists, which are spread over the cluster by their cell."""
+    """Distinct pairs (a, b) of all lists (list, doc_id, component, parity, n_shingles)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in [*batches, None]:
@@ -231,15 +271,14 @@ def pairs_of_lists(members: DataFrame, nearest: int | None, percent: int) -> Dat
             rest, rows, lists = rows.iloc[end:], rows.iloc[:end], lists[:end]
             if len(rows):
                 a, b = list_pairs(lists, rows["doc_id"].to_numpy(), rows["component"].to_numpy(),
-                                  key_rows(rows["keys"]), rows["n_shingles"].to_numpy(), nearest, percent)
+                                  rows["parity"].to_numpy(), rows["n_shingles"].to_numpy(), nearest, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
             if batch is None:
                 rest = None
 
-    named = members.select(F.xxhash64("bucket", "cell").alias("list"), "doc_id", "component", "keys",
-                           "n_shingles")
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (named.repartition(partitions, "list").sortWithinPartitions("list")
+    return (members.select("list", "doc_id", "component", "parity", "n_shingles")
+            .repartition(partitions, "list").sortWithinPartitions("list")
             .mapInArrow(run, "a long, b long").distinct())
 
 
@@ -283,6 +322,15 @@ def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
         run, "a long, b long")
 
 
+def unsettled(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the lists that still hold documents of several components."""
+    named = (lists.join(groups, F.col("doc_id") == F.col("node"), "left")
+             .select("list", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    mixed_lists = (named.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where(F.col("low") != F.col("high")).select("list"))
+    return named.join(mixed_lists, "list")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document (doc_id, text).
 
@@ -295,22 +343,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     texts = documents.select("doc_id", "text")
     sketched = sketches(texts, width).checkpoint()
     filled = sketched.where(F.col("n_shingles") > 0)
-    classes = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "keys", "n_shingles")).alias("first"))
-    firsts = classes.select("first.doc_id", "first.keys", "first.n_shingles").checkpoint()
-    members = split_groups(inverted_lists(firsts), "bucket", "doc_id").join(firsts, "doc_id")
-
-    def compared(rows: DataFrame, nearest: int | None) -> DataFrame:
-        pairs = pairs_of_lists(rows, nearest, percent).checkpoint()
-        return confirmed(pairs, texts, width, percent).checkpoint()
-
-    # The best partners connect nearly every group; what is then still apart in
-    # some list is compared in full.
-    links = compared(members.withColumn("component", F.col("doc_id")), NEAREST)
-    groups = components(links).checkpoint()
-    apart = (members.join(groups, F.col("doc_id") == F.col("node"), "left")
-             .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-    links = links.unionByName(compared(apart, None))
-    groups = components(links)
+    classes = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "keys", "parity", "n_shingles")).alias("first"))
+    firsts = classes.select("first.*").checkpoint()
+    lists = (split_groups(inverted_lists(firsts), "bucket", "doc_id")
+             .select(F.xxhash64("bucket", "cell").alias("list"), "doc_id").checkpoint())
+    sets = firsts.select("doc_id", "parity", "n_shingles")
+
+    links = groups = None
+    for nearest in PASSES:
+        if groups is None:
+            members = lists.withColumn("component", F.col("doc_id"))
+        else:
+            members = unsettled(lists, groups)
+        pairs = pairs_of_lists(members.join(sets, "doc_id"), nearest, percent).checkpoint()
+        found = confirmed(pairs, texts, width, percent).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        groups = components(links).checkpoint()
     of_class = (classes.select("set_id", F.col("first.doc_id").alias("first_id"))
                 .join(groups, F.col("first_id") == F.col("node"), "left")
                 .select("set_id", F.coalesce("component", "first_id").alias("component_id")))
