@@ -1,73 +1,37 @@
 """The rule in force at an event's time: an as-of join against a rule table.
 
 A control table holds rules that each take over from `valid_from` on; only
-one rule is live at a time, and it applies to every key.  Each rule's
-validity ends where the next one starts, so the rule in force at time t is
-the one whose [valid_from, valid_to) holds t.
-
-The rule table is normally tiny and is broadcast, but only after its size is
-checked; either way the join is an equi-join on time buckets, never a
-comparison of every event with every rule.
+one rule is live at a time, and it applies to every key.  Rules and events
+form one timeline, and each event takes the latest rule before it.  The
+timeline is cut into seconds, so neither the number of rules nor the length
+of their validity changes the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_MINUTE, floor_div
-
-# Largest rule table that is copied to every task.
-MAX_BROADCAST_RULES = 100_000
-_FAR_FUTURE_MS = 253_402_300_799_999  # 9999-12-31T23:59:59.999Z
-# Bucket widths of the interval join: hours for a broadcast rule table,
-# minutes for one too large to broadcast (fewer rules meet each event).
-BROADCAST_BUCKET_MS = 60 * MS_PER_MINUTE
-BUCKET_MS = MS_PER_MINUTE
-
+from eventide.operators.ordered import Ordering, prefix_sums
 
-def rule_intervals(rules: DataFrame) -> DataFrame:
-    """Rules with `valid_to`: the next rule's `valid_from` (open for the last).
-
-    Ties on `valid_from` go to the larger `rule_id`, which leaves the earlier
-    rule an empty interval.  The window has no partition key because the
-    rules form one global sequence; the table is small by construction.
-    """
-    w = Window.orderBy("valid_from", "rule_id")
-    return rules.withColumn("valid_to", F.coalesce(F.lead("valid_from").over(w),
-                                                   F.lit(_FAR_FUTURE_MS)))
+TIMELINE = Ordering(["_all"], ["_time", "_is_event"], width_ms=1000)
 
 
-def rules_in_force(events: DataFrame, rules: DataFrame, time_col: str,
-                   max_broadcast: int = MAX_BROADCAST_RULES) -> DataFrame:
+def rules_in_force(events: DataFrame, rules: DataFrame, time_col: str) -> DataFrame:
     """Attach the columns of the rule in force at each event's `time_col`.
 
-    Events before the first rule (or with a null time) are dropped.  Closed
-    validity intervals are cut into time buckets and equi-joined on the
-    event's bucket, so each event meets only the few rules of its bucket;
-    the rule table is broadcast when its checked size allows, with hour
-    buckets, and shuffled otherwise, with minute buckets.  The last rule,
-    open to the future, is one row and becomes a plain filter.
+    Events before the first rule (or with a null time) are dropped.  A rule
+    applies from its `valid_from` on, that moment included; ties go to the
+    larger `rule_id`.  Columns that events have too keep the event's value.
     """
-    iv = rule_intervals(rules)
-    rule_cols = [c for c in iv.columns if c != "valid_to"]
-    t = F.col(time_col)
-    small = rules.limit(max_broadcast + 1).count() <= max_broadcast
-    width = BROADCAST_BUCKET_MS if small else BUCKET_MS
-    closed = iv.where(F.col("valid_to") < F.lit(_FAR_FUTURE_MS))
-    buckets = closed.where(F.col("valid_to") > F.col("valid_from")).withColumn(
-        "_bucket", F.explode(F.sequence(
-            floor_div("valid_from", width), floor_div(F.col("valid_to") - 1, width))))
-    if small:
-        buckets = F.broadcast(buckets)
-    ev = events.withColumn("_bucket", floor_div(t, width))
-    inside = ev.join(buckets, on="_bucket", how="inner").where(
-        (t >= F.col("valid_from")) & (t < F.col("valid_to")))
-    out = inside.select(*events.columns, *[c for c in rule_cols if c not in events.columns])
-    last = iv.where(F.col("valid_to") >= F.lit(_FAR_FUTURE_MS)).drop("valid_to").first()
-    if last is None:
-        return out
-    tail = events.where(t >= F.lit(last["valid_from"])).select(
-        *events.columns, *[F.lit(last[c]).cast(iv.schema[c].dataType).alias(c)
-                           for c in rule_cols if c not in events.columns])
-    return out.unionByName(tail)
+    added = [c for c in rules.columns if c not in events.columns]
+    starts = rules.select(
+        F.col("valid_from").alias("_time"), F.lit(False).alias("_is_event"),
+        F.struct("valid_from", "rule_id", F.struct(*added).alias("columns")).alias("_start"))
+    timeline = (events.select(F.col(time_col).alias("_time"), F.lit(True).alias("_is_event"),
+                              F.struct(*events.columns).alias("_event"))
+                .unionByName(starts, allowMissingColumns=True)
+                .where(F.col("_time").isNotNull()).withColumn("_all", F.lit(0)))
+    ruled = prefix_sums(timeline, TIMELINE, {}, maxes={"_rule": F.col("_start")})
+    return (ruled.where(F.col("_is_event") & F.col("_rule").isNotNull())
+            .select("_event.*", *[F.col("_rule.columns")[c].alias(c) for c in added]))

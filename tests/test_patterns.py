@@ -144,9 +144,6 @@ def test_rule_in_force(spark):
                                   "valid_from long")
     got = sorted((r.ts, r.rule_id) for r in rules_in_force(ev, rules, "ts").collect())
     assert got == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2)]
-    forced = sorted((r.ts, r.rule_id) for r in
-                    rules_in_force(ev, rules, "ts", max_broadcast=0).collect())
-    assert forced == got
 
 
 def test_rule_in_force_against_model(spark):
@@ -163,6 +160,5 @@ def test_rule_in_force_against_model(spark):
         return live[-1][0] if live else None
 
     want = sorted((t, model(t)) for (t,) in events if model(t) is not None)
-    for limit in (100, 0):
-        got = sorted((r.ts, r.rule_id) for r in rules_in_force(ev, rt, "ts", limit).collect())
-        assert got == want
+    got = sorted((r.ts, r.rule_id) for r in rules_in_force(ev, rt, "ts").collect())
+    assert got == want
