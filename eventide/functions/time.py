@@ -41,20 +41,11 @@ def millis_to_timestamp(ms: str | Column) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
-def timestamp_to_millis(ts: str | Column) -> Column:
-    return F.unix_millis(_col(ts))
-
-
 def utc_day(ms: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
     return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))
 
 
-def utc_hour_start(ms: str | Column) -> Column:
-    """Start of the UTC hour holding epoch milliseconds, as a timestamp."""
-    return F.timestamp_millis(floor_to(ms, MS_PER_HOUR))
-
-
 def format_utc_millis(ms: str | Column) -> Column:
     """Render epoch milliseconds as 'yyyy-MM-dd HH:mm:ss.SSS' in UTC."""
     ms = _col(ms)

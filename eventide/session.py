@@ -73,21 +73,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/eventide/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so Python-side writers can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder (used only by Python-side writers)."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 

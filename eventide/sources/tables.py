@@ -22,10 +22,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table below `base`."""
     return spark.read.parquet(table_path(base, name))
-
-
-def register_tables(spark: SparkSession, base: str,
-                    names: tuple[str, ...] = EVENT_TABLES) -> None:
-    """Register tables as temporary views under their own names for SQL."""
-    for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
