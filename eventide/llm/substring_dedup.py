@@ -29,6 +29,8 @@ LENGTH = 50
 LANDMARK = 8
 BLOCK_BYTES = 4_000_000
 BUCKETS_PER_PARTITION = 16
+# A bucket is sorted in so many cells, whose arrays fit the processor's cache.
+CELLS = 8
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(PRIME), -1, 1 << 64))
 
@@ -133,14 +135,19 @@ def text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
 def deal_pieces(documents: DataFrame, buckets: int) -> DataFrame:
     """bucket and compressed pieces: one row for each block of text and bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = buckets * CELLS
         for batch in batches:
             for data, at, ids, first in text_blocks(batch):
                 row, start, end, landmark = pieces_of(data, at)
-                bucket = (mixed(landmark) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                names, cuts = np.unique(bucket[order], return_index=True)
-                packed = [pack(data, start[own], end[own], ids[row[own]], (start - at[row] + first[row])[own])
-                          for own in np.split(order, cuts[1:]) if len(own)]
+                # The smallest integer type that holds all cells sorts fastest.
+                cell = (mixed(landmark) % np.uint64(cells)).astype(np.min_scalar_type(cells))
+                order = np.argsort(cell, kind="stable")
+                cell, row, start, size = cell[order].astype(np.int64), row[order], start[order], (end - start)[order]
+                place, owner = start - at[row] + first[row], ids[row]
+                names, cuts = np.unique(cell // CELLS, return_index=True)
+                packed = [pack(np.bincount(cell[a:b] % CELLS, minlength=CELLS), owner[a:b], place[a:b], size[a:b],
+                               gather(data, start[a:b], size[a:b]))
+                          for a, b in zip(cuts, [*cuts[1:], len(cell)])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.int64()), *(pa.array(x, k) for x, k in zip(
                         zip(*packed) if packed else ([], []), (pa.int64(), pa.binary())))],
@@ -150,53 +157,57 @@ def deal_pieces(documents: DataFrame, buckets: int) -> DataFrame:
         run, "bucket long, size long, pieces binary")
 
 
-def pack(data, start, end, ids, place) -> tuple[int, bytes]:
-    """Pieces as numbers by column and their bytes, compressed; and the size before."""
-    size = end - start
-    raw = b"".join([np.int64(len(size)).tobytes(), np.diff(ids, prepend=0).astype(np.int64).tobytes(),
+def pack(counts, ids, place, size, texts) -> tuple[int, bytes]:
+    """Pieces per cell, their numbers by column and their bytes, compressed; and the size before."""
+    raw = b"".join([counts.astype(np.int64).tobytes(), np.diff(ids, prepend=0).astype(np.int64).tobytes(),
                     place.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(),
-                    size.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(),
-                    gather(data, start, size).tobytes()])
+                    size.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), texts.tobytes()])
     return len(raw), pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
-def unpack(size: int, pieces: bytes) -> tuple[np.ndarray, ...]:
-    """doc_id, place in the document and size of each piece, and all their bytes."""
+def unpack(size: int, pieces: bytes) -> list[tuple[np.ndarray, ...]]:
+    """For each cell doc_id, place in the document and size of its pieces, and all their bytes."""
     raw = np.frombuffer(pa.Codec("zstd").decompress(pieces, size, asbytes=True), np.uint8)
-    n = int(raw[:8].view(np.int64)[0])
-    ids = np.cumsum(raw[8:8 + 8 * n].view(np.int64))
-    place = np.ascontiguousarray(raw[8 + 8 * n:8 + 16 * n].reshape(8, n).T).view(np.int64)[:, 0]
-    length = np.ascontiguousarray(raw[8 + 16 * n:8 + 20 * n].reshape(4, n).T).view(np.int32)[:, 0]
-    return ids, place, length.astype(np.int64), raw[8 + 20 * n:]
+    counts, raw = raw[:8 * CELLS].view(np.int64), raw[8 * CELLS:]
+    n = int(counts.sum())
+    ids = np.cumsum(raw[:8 * n].view(np.int64))
+    place = np.ascontiguousarray(raw[8 * n:16 * n].reshape(8, n).T).view(np.int64)[:, 0]
+    length = np.ascontiguousarray(raw[16 * n:20 * n].reshape(4, n).T).view(np.int32)[:, 0].astype(np.int64)
+    cuts = np.concatenate([[0], np.cumsum(counts)])
+    edges = 20 * n + np.concatenate([[0], np.cumsum(length)])[cuts]
+    return [(ids[a:b], place[a:b], length[a:b], raw[low:high])
+            for a, b, low, high in zip(cuts, cuts[1:], edges, edges[1:])]
+
+
+def words_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number that orders like them."""
+    words = np.ndarray(max(len(data) - 7, 0), np.uint64, np.ascontiguousarray(data), strides=(1,))
+    return words[places].byteswap()
 
 
 def agreement(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of bytes, up to LENGTH, over which the suffixes at a and b agree."""
-    found = np.full(len(a), LENGTH)
-    differ = np.flatnonzero(hashes.runs(a, LENGTH) != hashes.runs(b, LENGTH))
-    a, b = a[differ], b[differ]
+    """Number of bytes, below LENGTH, over which the different suffixes at a and b agree."""
     low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH - 1)
     while (low < high).any():
         middle = (low + high + 1) // 2
         same = hashes.runs(a, middle) == hashes.runs(b, middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    found[differ] = low
-    return found
+    return low
 
 
 def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray) -> np.ndarray:
     """The starts in the order of the LENGTH bytes that follow them; equal ones keep their order.
 
     Mergesort of all runs at once: binary search gives each element's rank in
-    the run it is merged with.  The first eight bytes, read as a number,
+    the run it is merged with.  The first sixteen bytes, read as numbers,
     settle most comparisons; prefix hashes settle the rest.
     """
-    head = np.zeros(len(starts), np.uint64)
-    for k in range(8):
-        head = head << np.uint64(8) | data[starts + k]
-    order = np.argsort(head, kind="stable")
-    starts, head = starts[order], head[order]
-    new = np.concatenate([[True], head[1:] != head[:-1]]) if len(head) else np.zeros(0, bool)
+    head, following = words_at(data, starts), words_at(data, starts + 8)
+    order = np.lexsort((following, head))
+    starts, head, following = starts[order], head[order], following[order]
+    strings = hashes.runs(starts, LENGTH)
+    new = np.ones(len(starts), bool)
+    new[1:] = (head[1:] != head[:-1]) | (following[1:] != following[:-1])
     group = np.flatnonzero(new)[np.cumsum(new) - 1]
     size = np.diff(np.append(np.flatnonzero(new), len(starts)))[np.cumsum(new) - 1]
     width = 1
@@ -211,17 +222,16 @@ def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray) ->
         first = low.copy()
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
-            mine, other = starts[active[open_]], starts[base[open_] + middle]
+            mine, other = active[open_], base[open_] + middle
+            after = ~left[open_]
+            differ = np.flatnonzero(strings[mine] != strings[other])
+            mine, other = starts[mine[differ]], starts[other[differ]]
             agree = agreement(hashes, mine, other)
-            equal = agree == LENGTH
-            step = np.minimum(agree, LENGTH - 1)
-            after = np.where(equal, ~left[open_], data[other + step] < data[mine + step])
+            after[differ] = data[other + agree] < data[mine + agree]
             low[open_] = np.where(after, middle + 1, low[open_])
             high[open_] = np.where(after, high[open_], middle)
         target = base + run // 2 * 2 * width + own % width + low - first
-        merged = starts.copy()
-        merged[target] = starts[active]
-        starts = merged
+        starts[target], strings[target] = starts[active], strings[active]
         width *= 2
     return starts
 
@@ -254,7 +264,7 @@ def removed_in_bucket(ids, place, size, data) -> tuple[np.ndarray, ...]:
     edges[begin[single]] += 1
     edges[ends[single] - LENGTH + 1] -= 1
     starts = np.flatnonzero(np.cumsum(edges, dtype=np.int8)[:len(data) - LENGTH + 1])
-    starts = starts[repeated(hashes.all_runs(LENGTH)[starts])]
+    starts = starts[repeated(hashes.runs(starts, LENGTH))]
     piece = np.searchsorted(ends, starts, side="right")
     by_document = np.argsort(ids[piece], kind="stable")
     ordered = sort_suffixes(data, hashes, starts[by_document])
@@ -273,12 +283,13 @@ def removed_in_bucket(ids, place, size, data) -> tuple[np.ndarray, ...]:
 
 
 def same_bytes(data, a, b, size_a, size_b) -> np.ndarray:
-    """Whether two runs of bytes are equal, for many pairs."""
+    """Whether two runs of at least eight bytes are equal, for many pairs."""
     same = size_a == size_b
-    longest = int(size_a.max(initial=0))
-    for k in range(longest):
-        inside = k < size_a
-        same &= ~inside | (data[np.where(inside, a + k, 0)] == data[np.where(inside & same, b + k, 0)]) | ~same
+    for k in range(0, int(size_a.max(initial=0)), 8):
+        # The last eight bytes may overlap those before.
+        open_ = np.flatnonzero(same & (k < size_a))
+        step = np.minimum(k, size_a[open_] - 8)
+        same[open_] = words_at(data, a[open_] + step) == words_at(data, b[open_] + step)
     return same
 
 
@@ -305,7 +316,7 @@ def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [join_spans(*removed_in_bucket(*(np.concatenate(c) for c in zip(*pieces))))
-                 for pieces in buckets_of(batches)]
+                 for pieces in cells_of(batches)]
         if not found:
             return
         ids, start, end = join_spans(*(np.concatenate(c) for c in zip(*found)))
@@ -328,18 +339,23 @@ def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
             .mapInArrow(run, "part long, size long, spans binary"))
 
 
-def buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
-    """The unpacked pieces of one bucket after the other; rows come ordered by bucket."""
+def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """The unpacked pieces of one cell after the other; rows come ordered by bucket."""
     bucket, pieces = None, []
     for batch in batches:
         for name, size, packed in zip(*(batch.column(c) for c in ("bucket", "size", "pieces"))):
-            if pieces and name.as_py() != bucket:
-                yield pieces
-                pieces = []
-            bucket = name.as_py()
+            if name.as_py() != bucket:
+                yield from filled_cells(pieces)
+                bucket, pieces = name.as_py(), []
             pieces.append(unpack(size.as_py(), packed.as_py()))
-    if pieces:
-        yield pieces
+    yield from filled_cells(pieces)
+
+
+def filled_cells(pieces: list[list[tuple[np.ndarray, ...]]]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """The same cell of all blocks together, where it has pieces."""
+    for cell in zip(*pieces):
+        if any(len(ids) for ids, *_ in cell):
+            yield list(cell)
 
 
 def compressed_texts(documents: DataFrame) -> DataFrame:
