@@ -202,14 +202,13 @@ def pair_averages(pairs: DataFrame, size: int = 2) -> DataFrame:
 
 def keyed_pair_average_job(spark: SparkSession, base: str,
                            quarantine: str | None = None) -> DataFrame:
-    """Average every two valid values per key, in record order.  With
-    `quarantine`, invalid lines are first written there with their topic,
-    partition, offset, payload and reason."""
-    if quarantine:
-        rejected = split_pair_messages(read_table(spark, base, "message_log")).where(
-            F.col("outcome") == "rejected")
-        (rejected.select(F.lit("pairs").alias("topic"), "partition", "offset", "payload",
-                         "reason").write.mode("errorifexists").parquet(quarantine))
+    """Average every two valid values per key, in record order.  Invalid lines
+    are first written to `quarantine` (by default a new folder below the
+    checkpoint folder) with their topic, partition, offset, payload and reason."""
+    rejected = split_pair_messages(read_table(spark, base, "message_log")).where(
+        F.col("outcome") == "rejected")
+    (rejected.select(F.lit("pairs").alias("topic"), "partition", "offset", "payload", "reason")
+     .write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "pairs_quarantine")))
     return pair_averages(valid_pairs(spark, base))
 
 
@@ -260,16 +259,17 @@ def per_key_totals(pairs: DataFrame) -> DataFrame:
                                     F.sum("value").alias("total"))
 
 
-def resume_from_checkpoint(spark: SparkSession, base: str) -> DataFrame:
+def resume_from_checkpoint(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Per-key counts and sums of valid pairs kept by a restartable stream.
 
-    The topic is read as a stream from its landed table; the incremental
-    aggregate's state and offsets live in a checkpoint below the session's
-    checkpoint folder, so the same call resumes after a stop.
+    The topic is read as a stream from its landed table.  The folder `state`
+    holds offsets, running totals and output: a call with the same folder
+    resumes where the last one stopped and reads only files added since.
+    Without it a new folder is made and the whole table is read.
     """
     from eventide.streaming.jobs import run_pair_totals_stream
-    ckpt = scratch_path(spark, "pair_totals")
-    return run_pair_totals_stream(spark, base, f"{ckpt}/checkpoint", f"{ckpt}/output")
+    state = state or scratch_path(spark, "pair_totals")
+    return run_pair_totals_stream(spark, base, f"{state}/checkpoint", f"{state}/output")
 
 
 RESUME_FROM_CHECKPOINT_SQL = _with_pairs_sql("""

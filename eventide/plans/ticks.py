@@ -94,10 +94,12 @@ def tick_windows(ticks: DataFrame, width: int = WINDOW_MS) -> DataFrame:
 def event_time_window_job(spark: SparkSession, base: str,
                           quarantine: str | None = None) -> DataFrame:
     """Ticks per key in 4 s event-time windows, every valid line counted.
-    With `quarantine`, invalid lines are written there first."""
+    Invalid lines are first written to `quarantine`, by default a new folder
+    below the checkpoint folder."""
     lines = read_table(spark, base, "tick_lines")
-    if quarantine:
-        write_tick_outcomes(lines, quarantine)
+    (split_tick_lines(lines).where(F.col("outcome") == "rejected")
+     .select("line_id", "line", "arrival_time", "reason")
+     .write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "ticks_quarantine")))
     return tick_windows(valid_ticks(lines))
 
 

@@ -18,20 +18,16 @@ from eventide.sources.messages import topic_records, with_pairs
 from eventide.sources.tables import table_path
 
 
-def landing_stream(spark: SparkSession, folder: str, pattern: str, schema,
-                   max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of `folder` matching `pattern` as they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def table_stream(spark: SparkSession, base: str, name: str,
                  max_files: int | None = None) -> DataFrame:
-    """Stream one landed table of `base` (its file or the files of its folder)."""
-    schema = spark.read.parquet(table_path(base, name)).schema
-    return landing_stream(spark, base, f"{name}.parquet", schema, max_files)
+    """Stream one table below `base`, a single file or a folder that files are added to."""
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # A stream takes a plain path for a folder; braces make it a pattern, which may also name a file.
+    folder, file = path.rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{file}}}")
 
 
 def write_batches(target: str):
@@ -66,13 +62,11 @@ def start_pair_totals(messages: DataFrame, checkpoint: str, output: str,
             .trigger(**trigger).start())
 
 
-def run_pair_totals_stream(spark: SparkSession, folder: str, checkpoint: str, output: str,
-                           pattern: str = "message_log.parquet",
+def run_pair_totals_stream(spark: SparkSession, base: str, checkpoint: str, output: str,
                            max_files: int | None = None) -> DataFrame:
-    """Process every topic file landed in `folder` so far (resuming from
-    `checkpoint`), then return the current totals per key."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    messages = landing_stream(spark, folder, pattern, schema, max_files)
+    """Process what was added to the message log since `checkpoint` was last
+    used, then return the current totals per key."""
+    messages = table_stream(spark, base, "message_log", max_files)
     query = start_pair_totals(messages, checkpoint, output, {"availableNow": True})
     query.awaitTermination()
     return latest_per_key(spark, output, ["key"])

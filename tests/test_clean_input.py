@@ -41,3 +41,35 @@ def test_an_empty_second_field_stays_empty(spark, tmp_path):
     base = write_ticks(spark, tmp_path, "a,", "a", "a,7,x")
     found = {r["line_id"]: (r["ts_text"], r["ts"]) for r in ticks.cast_columns(spark, base).collect()}
     assert found == {0: ("", None), 1: (None, None), 2: ("7", 7)}
+
+
+def write_pairs(spark, folder, first_offset, *payloads):
+    rows = [(None, text.encode(), "pairs", 0, first_offset + k, NOW, 0) for k, text in enumerate(payloads)]
+    (spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                 "timestamp timestamp, timestampType int")
+     .coalesce(1).write.mode("append").parquet(f"{folder}/message_log.parquet"))
+
+
+def test_totals_resume_with_the_files_added_since(spark, tmp_path):
+    base, state = str(tmp_path), f"{tmp_path}/state"
+    write_pairs(spark, base, 0, "1,10", "2,5", "bad")
+    first = messages.resume_from_checkpoint(spark, base, state).collect()
+    assert sorted(map(tuple, first)) == [(1, 1, 10), (2, 1, 5)]
+    write_pairs(spark, base, 3, "1,7")
+    again = messages.resume_from_checkpoint(spark, base, state).collect()
+    assert sorted(map(tuple, again)) == [(1, 2, 17), (2, 1, 5)]
+    # The second run emits only the key of the added file.
+    batches = spark.read.parquet(f"{state}/output").groupBy("batch").count().collect()
+    assert sorted(map(tuple, batches)) == [(0, 2), (1, 1)]
+
+
+def test_invalid_lines_are_set_aside_before_averages_and_windows(spark, tmp_path):
+    base = str(tmp_path)
+    write_pairs(spark, base, 0, "1,10", "bad", "1,5")
+    averages = messages.keyed_pair_average_job(spark, base, f"{base}/pairs_aside").collect()
+    assert [tuple(r) for r in averages] == [(1, 0, 7)]
+    aside = spark.read.parquet(f"{base}/pairs_aside").collect()
+    assert [(r["offset"], r["payload"]) for r in aside] == [(1, "bad")]
+    write_ticks(spark, base, "a,1", "b")
+    assert ticks.event_time_window_job(spark, base, f"{base}/ticks_aside").count() == 1
+    assert [r["line"] for r in spark.read.parquet(f"{base}/ticks_aside").collect()] == ["b"]

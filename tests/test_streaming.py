@@ -173,13 +173,12 @@ def test_pair_totals_resume(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     messages = spark.read.parquet(f"{base}/message_log.parquet")
     root = _root()
-    landing = f"{root}/landing"
+    landing = f"{root}/message_log.parquet"
     parts = messages.withColumn("batch", F.col("offset") % 3)
     for b in range(3):
         parts.where(F.col("batch") == b).drop("batch").coalesce(1).write.mode("append") \
             .parquet(landing)
-        got = run_pair_totals_stream(spark, landing, f"{root}/ck", f"{root}/out",
-                                     pattern="*.parquet")
+        got = run_pair_totals_stream(spark, root, f"{root}/ck", f"{root}/out")
     want = messages.where(F.col("topic") == "pairs")
     from eventide.plans.messages import per_key_totals
     from eventide.sources.messages import with_pairs
