@@ -349,15 +349,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
              .select(F.xxhash64("bucket", "cell").alias("list"), "doc_id").checkpoint())
     sets = firsts.select("doc_id", "parity", "n_shingles")
 
-    links = groups = None
+    groups = None
     for nearest in PASSES:
         if groups is None:
             members = lists.withColumn("component", F.col("doc_id"))
         else:
             members = unsettled(lists, groups)
         pairs = pairs_of_lists(members.join(sets, "doc_id"), nearest, percent).checkpoint()
-        found = confirmed(pairs, texts, width, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
+        if groups is not None and pairs.isEmpty():
+            break
+        links = confirmed(pairs, texts, width, percent)
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = components(links).checkpoint()
     of_class = (classes.select("set_id", F.col("first.doc_id").alias("first_id"))
                 .join(groups, F.col("first_id") == F.col("node"), "left")
