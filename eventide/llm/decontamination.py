@@ -87,13 +87,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame,
     """doc_id, item_id, start, similarity: each item found in a document, at its best window.
 
     `start` counts shingles from 0.  Null texts, and items under five words,
-    match nothing.  Items with equal text are all reported.
+    match nothing.  Each text of the benchmark is an item of its own: equal
+    texts are reported under all their ids, different texts under one id with
+    a row each, and a repeated row counts once.
     """
     checkpoint_root(documents.sparkSession)
-    items = (shingles_of(benchmark.select("item_id", plain_words(F.col("text")).alias("words")))
-             .where(F.col("place").isNotNull()).groupBy("item_id")
-             .agg(F.array_sort(F.collect_list(F.struct("place", "hash"))).alias("at"))
-             .select("item_id", F.col("at.hash").alias("item"), F.size("at").alias("length")))
+    # The checkpoint keeps Spark from filtering on the shingles before the words are cut.
+    named = (benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
+             .select("item_id", F.transform(
+                 shingle_places(F.col("words")), lambda place: shingles_at(F.col("words"), place)).alias("item"))
+             .checkpoint().where(F.col("item").isNotNull()).distinct())
+    items = named.select("item", F.size("item").alias("length")).distinct()
     # A similar window misses less than 1 - similarity of an item's shingles, so
     # it shares one of any set of places that is larger than that.
     enough = F.floor(F.col("length") * (1 - similarity) + 1e-9).cast("int") + 1
@@ -117,16 +121,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame,
     distinct = windows.select("window").distinct().withColumn("print", fingerprint(F.col("window")))
     item_blocks = (items.withColumn("item_print", fingerprint(F.col("item")))
                    .withColumn("at", F.explode(fingerprint_blocks(F.col("item_print"))))
-                   .select("item_id", "item", "item_print", "at.block", "at.bits", "length"))
+                   .select("item", "item_print", "at.block", "at.bits", "length"))
     close = (distinct.withColumn("at", F.explode(fingerprint_blocks(F.col("print"))))
              .select("window", "print", "at.block", "at.bits", F.size("window").alias("length"))
              .join(broadcast_if_small(item_blocks), ["block", "bits", "length"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-             .select("window", "item_id", "item").distinct()
+             .select("window", "item").distinct()
              .withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
-             .where(F.col("similarity") >= similarity).select("window", "item_id", "similarity"))
-    return (windows.join(close, "window").groupBy("doc_id", "item_id")
+             .where(F.col("similarity") >= similarity))
+    return (windows.join(close, "window").groupBy("doc_id", "item")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+            .join(broadcast_if_small(named), "item")
             .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.similarity"))
 
 

@@ -134,6 +134,16 @@ def test_leaked_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(100 + k, k) for k in range(10)} | {(200, 9)}
 
 
+def test_leaked_items_with_shared_ids(spark):
+    pick = random.Random(8)
+    a, b, c = (" ".join(f"w{pick.randrange(300)}" for _ in range(30)) for _ in range(3))
+    items = spark.createDataFrame([(0, a), (0, a), (1, a), (2, b), (2, c), (None, c)], "item_id long, text string")
+    rows = spark.createDataFrame([(10, f"so {a}"), (11, b), (12, f"{b} and {c}")], "doc_id long, text string")
+    found = decontamination.leaked_items(rows, items).collect()
+    assert sorted(((r["doc_id"], r["item_id"], r["start"], r["similarity"]) for r in found), key=str) == [
+        (10, 0, 1, 1.0), (10, 1, 1, 1.0), (11, 2, 0, 1.0), (12, 2, 0, 1.0), (12, 2, 31, 1.0), (12, None, 31, 1.0)]
+
+
 def test_mix_meets_its_targets(documents):
     sized = mixing.with_key(documents.select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))).cache()
