@@ -106,9 +106,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame,
     index = (items.select("length", F.explode(places).alias("at"))
              .select("at.hash", "at.item_place", "length").distinct())
     found = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
+    # An item that lost words at the start of a document would begin before it.
+    start = F.greatest(F.col("place") - F.col("item_place"), F.lit(0))
     spans = (shingles_of(found).join(broadcast_if_small(index), "hash")
-             .select("doc_id", (F.col("place") - F.col("item_place")).alias("start"), "length")
-             .where(F.col("start") >= 0).distinct()
+             .select("doc_id", start.alias("start"), "length").distinct()
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
              .checkpoint())
     windows = (documents.select("doc_id", "text").join(broadcast_if_small(spans), "doc_id")

@@ -144,6 +144,17 @@ def test_leaked_items_with_shared_ids(spark):
         (10, 0, 1, 1.0), (10, 1, 1, 1.0), (11, 2, 0, 1.0), (12, 2, 0, 1.0), (12, 2, 31, 1.0), (12, None, 31, 1.0)]
 
 
+@pytest.mark.parametrize("lost", [0, 3])
+def test_leaked_item_that_lost_a_word_where_the_document_starts(spark, lost):
+    pick = random.Random(9)
+    items = [(k, [f"w{pick.randrange(900)}" for _ in range(60)]) for k in range(12)]
+    rows = [(k, " ".join(words[:lost] + words[lost + 1:] + ["and", "more", "words"])) for k, words in items]
+    found = decontamination.leaked_items(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(words)) for k, words in items], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"]) for r in found} == {(k, k, 0) for k, _ in items}
+
+
 def test_mix_meets_its_targets(documents):
     sized = mixing.with_key(documents.select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))).cache()
