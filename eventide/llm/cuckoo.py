@@ -72,12 +72,16 @@ class CuckooFilter:
             self.layers.append(Layer(2 * (self.layers[-1].mask + 1)))
 
     def remove(self, value: int) -> None:
-        """Take back one `add` of this value, which must have happened."""
-        for layer in self.layers:
-            slot = layer.find(value)
-            if slot >= 0:
-                layer.marks[slot] = 0
-                return
+        """Take back one `add` of this value, which must have happened.
+
+        When several layers hold its mark, all but one are marks of other
+        values, and nothing tells which.  They all stay then, so that no other
+        value is forgotten.
+        """
+        found = [(layer, slot) for layer in self.layers if (slot := layer.find(value)) >= 0]
+        if len(found) == 1:
+            layer, slot = found[0]
+            layer.marks[slot] = 0
 
     def to_bytes(self) -> bytes:
         return b"".join((layer.mask + 1).to_bytes(8, "little") + layer.marks.tobytes()

@@ -31,7 +31,8 @@ class LineIndex:
 
     `maybe_known` marks keys that the shard's filter had seen, or that came
     more than once, when the row was added.  No other key can have two
-    documents.
+    documents.  Every key of the table has a mark of its own in the filter, so
+    that taking one back leaves those of the other keys.
     """
 
     references: DataFrame
@@ -72,12 +73,12 @@ def empty_index(spark: SparkSession, shards: int | None = None) -> LineIndex:
         shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def through_filters(keys: DataFrame, index: LineIndex, remove: bool = False) -> DataFrame:
+def through_filters(keys: DataFrame, index: LineIndex, change: str = "add unseen") -> DataFrame:
     """Pass distinct keys through the filter of their shard.
 
     Returns the keys with `maybe_known`, and a row with the changed filter
-    (`marks`) per shard.  Adding puts unseen keys into the filter; removing
-    takes the given keys out.
+    (`marks`) per shard.  The change is "add unseen", which leaves out keys
+    that the filter may know, "add" or "remove".
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, seen = None, CuckooFilter()
@@ -102,9 +103,9 @@ def through_filters(keys: DataFrame, index: LineIndex, remove: bool = False) ->
                 value = key_hash(key)
                 done.append(key)
                 known.append(value in seen)
-                if remove:
+                if change == "remove":
                     seen.remove(value)
-                elif not known[-1]:
+                elif change == "add" or not known[-1]:
                     seen.add(value)
             if done:
                 yield row(done, known, [None] * len(done))
@@ -132,14 +133,19 @@ def add_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
     held = stored(spark, keys_of(documents), "line-keys")
     distinct = held.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("repeated"))
     passed = stored(spark, through_filters(distinct, index), "line-filters")
-    known = (passed.where(F.col("key").isNotNull() & F.col("maybe_known")).select("key")
-             .unionByName(distinct.where("repeated").select("key")).distinct()
+    seen = passed.where(F.col("key").isNotNull() & F.col("maybe_known")).select("key")
+    # Keys that only share another key's mark get their own.
+    mistaken = seen.join(index.references.select("key").distinct(), "key", "left_anti")
+    filters = passed.where(F.col("marks").isNotNull()).select("shard", "marks")
+    marked = stored(spark, through_filters(
+        mistaken, LineIndex(index.references, filters, index.shards), "add"), "line-marks")
+    known = (seen.unionByName(distinct.where("repeated").select("key")).distinct()
              .withColumn("maybe_known", F.lit(True)))
     added = held.join(known, "key", "left").select(
         "key", "doc_id", F.coalesce("maybe_known", F.lit(False)).alias("maybe_known"))
     return LineIndex(
         index.references.unionByName(stored(spark, added, "line-references")),
-        passed.where(F.col("marks").isNotNull()).select("shard", "marks"), index.shards)
+        marked.where(F.col("marks").isNotNull()).select("shard", "marks"), index.shards)
 
 
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -148,7 +154,7 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     left = stored(spark, index.references.join(doc_ids, "doc_id", "left_anti")
                   .select("key", "doc_id", "maybe_known"), "line-references")
     gone = index.references.select("key").distinct().join(left, "key", "left_anti")
-    passed = stored(spark, through_filters(gone, index, remove=True), "line-filters")
+    passed = stored(spark, through_filters(gone, index, "remove"), "line-filters")
     changed = passed.where(F.col("marks").isNotNull()).select("shard", "marks")
     return LineIndex(left, changed, index.shards)
 

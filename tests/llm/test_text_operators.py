@@ -101,6 +101,33 @@ def test_cuckoo_filter_forgets_and_grows():
     assert sum(value in seen for value in values[:8000]) < 80
 
 
+def test_cuckoo_filter_keeps_a_value_that_shares_a_mark_in_one_layer():
+    seen = CuckooFilter(1)
+    first, second = 6 << 48 | 1, 6 << 48
+    for value in [8 << 48, 9 << 48, 10 << 48, first, second]:
+        seen.add(value)
+    assert len(seen.layers) == 2
+    seen.remove(second)
+    assert first in seen
+
+
+def test_removed_line_leaves_the_mark_of_another(spark):
+    places, known = CuckooFilter().layers[0].places, {}
+    for line in (f"this is line {k}" for k in range(10 ** 6)):
+        key = hashlib.md5(line.encode()).digest()
+        mark, *both = places(line_dedup.key_hash(key))
+        other = known.setdefault((mark, *sorted(both)), (key, line))
+        if other[1] != line:
+            break
+    first, second = (line for _, line in sorted([other, (key, line)]))
+    rows = spark.createDataFrame([(1, first), (2, second), (3, first)], "doc_id long, text string")
+    index = line_dedup.add_documents(line_dedup.empty_index(spark, 1), rows.where("doc_id < 3"))
+    index = line_dedup.remove_documents(index, rows.where("doc_id = 2").select("doc_id"))
+    index = line_dedup.add_documents(index, rows.where("doc_id = 3"))
+    found = line_dedup.without_repeats(rows.where("doc_id != 2"), index).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in found} == {1: first, 3: ""}
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_copies(documents, texts, width):
     sets = {}
