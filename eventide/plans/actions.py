@@ -367,18 +367,28 @@ LITERAL_RULES = [("login", "logout"), ("car", "logout")]
 
 
 def source_values(spark: SparkSession, base: str) -> DataFrame:
-    """The literal rules as a typed table, typed like the rule table's action
-    columns (only its schema is read)."""
-    schema = read_table(spark, base, "action_rules").select(
-        "first_action", "second_action").schema
-    rows = [(i, a, b) for i, (a, b) in enumerate(LITERAL_RULES)]
-    ddl = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in schema.fields])
-    return spark.createDataFrame(rows, f"seq long, {ddl}")
+    """The literal rules as a typed table, with each user's number of matches:
+    a second action right after the first."""
+    rules = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(LITERAL_RULES)],
+                                  "seq long, first_action string, second_action string")
+    actions = with_previous(_keyed_actions(spark, base).select("event_seq", "user_id", "ts", "action"),
+                            USER_ORDER, ["action"])
+    matched = (F.col("prev_action") == F.col("first_action")) & (F.col("action") == F.col("second_action"))
+    return (actions.join(F.broadcast(rules), matched)
+            .groupBy("seq", "first_action", "second_action", "user_id")
+            .agg(F.count(F.lit(1)).alias("matches")))
 
 
 SOURCE_VALUES_SQL = """
-SELECT * FROM (VALUES (0::BIGINT, 'login', 'logout'), (1::BIGINT, 'car', 'logout'))
-  AS t(seq, first_action, second_action)
+WITH rules AS (
+  SELECT * FROM (VALUES (0::BIGINT, 'login', 'logout'), (1::BIGINT, 'car', 'logout'))
+    AS t(seq, first_action, second_action)),
+a AS (
+  SELECT user_id, action, lag(action) OVER (PARTITION BY user_id ORDER BY ts, event_seq) AS before
+  FROM user_actions WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT seq, first_action, second_action, user_id, count(*) AS matches
+FROM a JOIN rules ON before = first_action AND action = second_action
+GROUP BY 1, 2, 3, 4
 """
 
 

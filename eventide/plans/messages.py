@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import decode_utf8, explode_valid
+from eventide.functions.parsing import decode_utf8, explode_valid, with_pair
 from eventide.operators.changelog import append_changes
 from eventide.operators.ordered import Ordering, number_rows, prefix_sums
 from eventide.session import scratch_path
@@ -70,20 +70,27 @@ def _with_pairs_sql(body: str) -> str:
 
 
 def parse_pairs_strict(spark: SparkSession, base: str) -> DataFrame:
-    """Typed pairs; the job fails, quoting a payload, if any line is invalid.
+    """Typed pairs of `pair_lines`; the job fails, quoting a line, if any is invalid.
 
     The check is a filter, which Spark cannot prune away, so any action on
     the result fails rather than returning partial rows.
     """
-    p = pair_messages(spark, base)
+    p = with_pair(read_table(spark, base, "pair_lines"), "line")
     ok = F.col("pair.reason").isNull()
     guard = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(
-        F.lit("invalid pair line: '"), F.coalesce(decode_utf8("value"), F.lit("")),
+        F.lit("invalid pair line: '"), F.coalesce("line", F.lit("")),
         F.lit("' ("), F.col("pair.reason"), F.lit(")"))).cast("boolean"))
-    return p.where(guard).select("partition", "offset", F.col("pair.key").alias("key"),
+    return p.where(guard).select("line_id", F.col("pair.key").alias("key"),
                                  F.col("pair.value").alias("value"))
 
 
+PARSE_PAIRS_STRICT_SQL = """
+SELECT line_id, CAST(string_split(line, ',')[1] AS BIGINT) AS key,
+       CAST(string_split(line, ',')[2] AS BIGINT) AS value
+FROM pair_lines
+"""
+
+
 def parse_pairs_default(spark: SparkSession, base: str) -> DataFrame:
     """Typed pairs; an invalid line becomes (0, 0) whole and is kept."""
     p = pair_messages(spark, base)

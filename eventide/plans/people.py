@@ -7,10 +7,11 @@ keeps duplicates unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.changelog import append_changes
+from eventide.session import checkpoint_root
 from eventide.sources.files import CSV_TABLE_OPTIONS, PEOPLE_SCHEMA, read_csv_table
 from eventide.sources.tables import read_table
 
@@ -147,17 +148,36 @@ def numbered_records(spark: SparkSession, n: int = 43, shards: int = 1,
                       value.alias("value"))
 
 
-def source_sequence(spark: SparkSession, base: str, n: int = 43, shards: int = 1,
-                    label: str = "") -> DataFrame:
-    """Numbered records shaped like people's (name, number) pairs; the
-    people table supplies only the name type."""
-    name_type = people(spark, base).schema["name"].dataType.simpleString()
-    return numbered_records(spark, n, shards, label, name_type)
+def source_sequence(spark: SparkSession, base: str, shards: int = 1, label: str = "") -> DataFrame:
+    """People numbered from 1 by name, then age, as records ('name' + num, num), copied once per shard.
+
+    A range sort deals the rows out; each partition counts on from the rows
+    of those before it.
+    """
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The row's id lets the range sort part a long run of equal people.
+    placed = (people(spark, base).select("name", "age", F.monotonically_increasing_id().alias("_row"))
+              .repartitionByRange(parts, "name", "age", "_row").sortWithinPartitions("name", "age", "_row")
+              .select("name", "age", F.monotonically_increasing_id().alias("_place")).checkpoint())
+    # The id is the partition's number, then 33 bits for the place in it.
+    placed = placed.select("name", "age", F.shiftright("_place", 33).alias("_part"),
+                           F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+    before = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))
+    num = (F.col("_before") + F.col("_place") + 1).cast("int")
+    numbered = placed.join(F.broadcast(before), "_part").select(
+        num.alias("num"), F.col("name").alias("person"), "age")
+    return numbered.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "num",
+        F.concat(F.lit("name"), F.col("num").cast("string")).alias("name"),
+        F.concat(F.col("num").cast("string"), F.lit(label)).alias("value"), "person", "age")
 
 
 SOURCE_SEQUENCE_SQL = """
-SELECT 0 AS shard, CAST(i AS INTEGER) AS num, 'name' || i AS name, CAST(i AS VARCHAR) AS value
-FROM range(1, 44) r(i)
+SELECT 0 AS shard, num, 'name' || num AS name, CAST(num AS VARCHAR) AS value, person, age
+FROM (SELECT name AS person, age, CAST(row_number() OVER (
+        ORDER BY name NULLS FIRST, age NULLS FIRST) AS INTEGER) AS num FROM people)
 """
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 EVENT_TABLES = (
     "login_events", "user_actions", "action_rules", "order_events",
-    "payment_events", "message_log", "tick_lines", "text_lines", "people",
+    "payment_events", "message_log", "pair_lines", "tick_lines", "text_lines", "people",
 )
 
 

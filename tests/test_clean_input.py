@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from eventide.plans import messages, ticks
 
 NOW = dt.datetime(2026, 3, 1)
@@ -27,8 +29,18 @@ def test_no_bad_pair_gives_an_empty_quarantine(spark, tmp_path):
                                 "timestamp timestamp, timestampType int").write.parquet(
         f"{tmp_path}/message_log.parquet")
     assert messages.quarantine_bad_pair_lines(spark, str(tmp_path)).collect() == []
-    typed = messages.parse_pairs_strict(spark, str(tmp_path)).first()
-    assert (typed["key"], typed["value"]) == (1, 2)
+
+
+@pytest.mark.parametrize("bad", [None, "3,x"])
+def test_strict_pairs_come_whole_or_not_at_all(spark, tmp_path, bad):
+    lines = [(0, "1,2"), (1, "+7,-0,x"), (2, "1,2")] + ([(3, bad)] if bad else [])
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{tmp_path}/pair_lines.parquet")
+    typed = messages.parse_pairs_strict(spark, str(tmp_path))
+    if bad:
+        with pytest.raises(Exception, match="invalid pair line: '3,x'"):
+            typed.collect()
+    else:
+        assert sorted(map(tuple, typed.collect())) == [(0, 1, 2), (1, 7, 0), (2, 1, 2)]
 
 
 def test_largest_time_has_a_window_without_end(spark, tmp_path):
