@@ -6,6 +6,10 @@ Equal strings have equal landmarks, so a document is cut into pieces whose
 strings share a landmark, and the landmark's hash deals the pieces out.  All
 copies of a string then lie in one bucket, whatever surrounds them.
 
+Equal pieces are reduced to one of the earliest document, first in each block
+of text and then in the bucket, so a passage that very many documents share
+costs a bucket little more than its places.
+
 Within a bucket, suffixes are sorted by mergesort.  Two suffixes are compared
 by their prefix hashes: binary search finds how far they agree, and the next
 byte decides.  Neighbours that agree over the whole length are compared byte
@@ -29,6 +33,8 @@ LENGTH = 50
 LANDMARK = 8
 BLOCK_BYTES = 4_000_000
 BUCKETS_PER_PARTITION = 16
+# Beyond so many bytes, a bucket is freed of copies while it is still being read.
+REDUCE_BYTES = 64_000_000
 # A bucket is sorted in so many cells, whose arrays fit the processor's cache.
 CELLS = 8
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -132,13 +138,36 @@ def text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
                ids[rows[own]], starts[own] - at[rows[own]])
 
 
+def later_copies(ids, begin, size, data, hashes: PrefixHashes) -> np.ndarray:
+    """Marks the pieces that an earlier document has too; `begin` is their place in the data."""
+    whole = mixed(hashes.runs(begin, size) + size.astype(np.uint64))
+    often = np.flatnonzero(repeated(whole))
+    order = often[np.lexsort((ids[often], whole[often]))]
+    later = np.zeros(len(ids), bool)
+    if len(order):
+        new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
+        lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        copies = ids[order] > ids[lead]
+        order, lead = order[copies], lead[copies]
+        later[order] = same_bytes(data, begin[order], begin[lead], size[order], size[lead])
+    return later
+
+
 def deal_pieces(documents: DataFrame, buckets: int) -> DataFrame:
-    """bucket and compressed pieces: one row for each block of text and bucket."""
+    """bucket and compressed pieces: one row for each block of text and bucket.
+
+    Pieces that an earlier document of the block has too are settled here.
+    Their places come joined in a row without `pieces`, in any bucket.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = buckets * CELLS
         for batch in batches:
             for data, at, ids, first in text_blocks(batch):
                 row, start, end, landmark = pieces_of(data, at)
+                later = later_copies(ids[row], start, end - start, data, PrefixHashes(data))
+                place = start[later] - at[row[later]] + first[row[later]]
+                settled = pack_spans(*join_spans(ids[row[later]], place, place + (end - start)[later]))
+                row, start, end, landmark = (x[~later] for x in (row, start, end, landmark))
                 # The smallest integer type that holds all cells sorts fastest.
                 cell = (mixed(landmark) % np.uint64(cells)).astype(np.min_scalar_type(cells))
                 order = np.argsort(cell, kind="stable")
@@ -148,13 +177,31 @@ def deal_pieces(documents: DataFrame, buckets: int) -> DataFrame:
                 packed = [pack(np.bincount(cell[a:b] % CELLS, minlength=CELLS), owner[a:b], place[a:b], size[a:b],
                                gather(data, start[a:b], size[a:b]))
                           for a, b in zip(cuts, [*cuts[1:], len(cell)])]
+                sizes, pieces = zip(*packed) if packed else ((), ())
+                none = [None] * len(packed)
+                # The first document spreads the rows of settled places over the buckets.
+                spread = int(mixed(ids[:1].astype(np.uint64))[0] % np.uint64(buckets)) if len(ids) else 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), *(pa.array(x, k) for x, k in zip(
-                        zip(*packed) if packed else ([], []), (pa.int64(), pa.binary())))],
-                    ["bucket", "size", "pieces"])
+                    [pa.array([*names.tolist(), spread], pa.int64()), pa.array([*sizes, settled[0]], pa.int64()),
+                     pa.array([*pieces, None], pa.binary()), pa.array([*none, settled[1]], pa.binary())],
+                    ["bucket", "size", "pieces", "settled"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "bucket long, size long, pieces binary")
+        run, "bucket long, size long, pieces binary, settled binary")
+
+
+def pack_spans(ids, start, end) -> tuple[int, bytes]:
+    """Spans ordered by document, compressed; and their size before."""
+    raw = np.concatenate([np.diff(ids, prepend=0), start, end - start])
+    raw = raw.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(raw), pa.Codec("zstd").compress(raw, asbytes=True)
+
+
+def unpack_spans(size: int, packed: bytes) -> tuple[np.ndarray, ...]:
+    """doc_id, start and end of packed spans."""
+    raw = np.frombuffer(pa.Codec("zstd").decompress(packed, size, asbytes=True), np.uint8)
+    ids, start, length = raw.reshape(8, -1).T.copy().view(np.int64)[:, 0].reshape(3, -1)
+    return np.cumsum(ids), start, start + length
 
 
 def pack(counts, ids, place, size, texts) -> tuple[int, bytes]:
@@ -249,15 +296,8 @@ def removed_in_bucket(ids, place, size, data) -> tuple[np.ndarray, ...]:
     begin = ends - size
     hashes = PrefixHashes(data)
     # Equal pieces of later documents are removed whole.
-    whole = mixed(hashes.runs(begin, size) + size.astype(np.uint64))
-    order = np.lexsort((ids, whole))
-    new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
-    lead = np.empty(len(ids), np.int64)
-    lead[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    copies = np.flatnonzero(ids > ids[lead])
-    copies = copies[same_bytes(data, begin[copies], begin[lead[copies]], size[copies], size[lead[copies]])]
-    single = np.ones(len(ids), bool)
-    single[copies] = False
+    copies = later_copies(ids, begin, size, data, hashes)
+    single = ~copies
     found = [(ids[copies], place[copies], place[copies] + size[copies])]
     # Strings of different pieces: sort those whose hash occurs again.
     edges = np.zeros(len(data) + 1, np.int8)
@@ -315,8 +355,9 @@ def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
     so the number of rows doesn't depend on the number of buckets.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [join_spans(*removed_in_bucket(*(np.concatenate(c) for c in zip(*pieces))))
-                 for pieces in cells_of(batches)]
+        found = []
+        for pieces in cells_of(batches, found):
+            found.append(join_spans(*removed_in_bucket(*(np.concatenate(c) for c in zip(*pieces)))))
         if not found:
             return
         ids, start, end = join_spans(*(np.concatenate(c) for c in zip(*found)))
@@ -326,9 +367,7 @@ def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
         packed = []
         for own in np.split(order, cuts[1:]):
             if len(own):
-                raw = np.concatenate([np.diff(ids[own], prepend=0), start[own], (end - start)[own]])
-                raw = raw.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
-                packed.append((len(raw), pa.Codec("zstd").compress(raw, asbytes=True)))
+                packed.append(pack_spans(ids[own], start[own], end[own]))
         sizes, spans = zip(*packed) if packed else ([], [])
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans, pa.binary())],
@@ -339,42 +378,59 @@ def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
             .mapInArrow(run, "part long, size long, spans binary"))
 
 
-def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
-    """The unpacked pieces of one cell after the other; rows come ordered by bucket."""
-    bucket, pieces = None, []
+def cells_of(batches: Iterator[pa.RecordBatch], settled: list) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """The unpacked pieces of one cell after the other; rows come ordered by bucket.
+
+    Spans found on the way are added to `settled`.  Whenever the pieces of a
+    bucket have doubled, those of later documents leave it.
+    """
+    bucket, cells, held, most = None, [[] for _ in range(CELLS)], 0, REDUCE_BYTES
     for batch in batches:
-        for name, size, packed in zip(*(batch.column(c) for c in ("bucket", "size", "pieces"))):
+        for name, size, packed, spans in zip(*(batch.column(c) for c in ("bucket", "size", "pieces", "settled"))):
             if name.as_py() != bucket:
-                yield from filled_cells(pieces)
-                bucket, pieces = name.as_py(), []
-            pieces.append(unpack(size.as_py(), packed.as_py()))
-    yield from filled_cells(pieces)
-
-
-def filled_cells(pieces: list[list[tuple[np.ndarray, ...]]]) -> Iterator[list[tuple[np.ndarray, ...]]]:
-    """The same cell of all blocks together, where it has pieces."""
-    for cell in zip(*pieces):
-        if any(len(ids) for ids, *_ in cell):
-            yield list(cell)
-
-
-def compressed_texts(documents: DataFrame) -> DataFrame:
-    """doc_id, n_bytes and the compressed text, which halves what the join moves."""
+                yield from filter(None, cells)
+                bucket, cells, held, most = name.as_py(), [[] for _ in range(CELLS)], 0, REDUCE_BYTES
+            if spans.is_valid:
+                settled.append(unpack_spans(size.as_py(), spans.as_py()))
+                continue
+            for cell, pieces in zip(cells, unpack(size.as_py(), packed.as_py())):
+                if len(pieces[0]):
+                    cell.append(pieces)
+            held += size.as_py()
+            if held > most:
+                cells = [[without_copies(cell, settled)] if cell else [] for cell in cells]
+                held = sum(len(cell[0][3]) for cell in cells if cell)
+                most = max(REDUCE_BYTES, 2 * held)
+    yield from filter(None, cells)
+
+
+def without_copies(pieces: list[tuple[np.ndarray, ...]], settled: list) -> tuple[np.ndarray, ...]:
+    """The pieces that no earlier document has; the places of the others go to `settled`."""
+    ids, place, size, data = (np.concatenate(c) for c in zip(*pieces))
+    begin = np.cumsum(size) - size
+    later = later_copies(ids, begin, size, data, PrefixHashes(data))
+    settled.append(join_spans(ids[later], place[later], (place + size)[later]))
+    return ids[~later], place[~later], size[~later], gather(data, begin[~later], size[~later])
+
+
+def compressed_texts(documents: DataFrame, partitions: int) -> DataFrame:
+    """part, doc_id, n_bytes and the compressed text, which halves what the join moves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 3)
         for batch in batches:
             texts = [(text.as_py() or "").encode() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
+                [pa.array(part_of(batch.column("doc_id").to_numpy(), partitions), pa.int64()),
+                 batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
                  pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
-                ["doc_id", "n_bytes", "packed"])
+                ["part", "doc_id", "n_bytes", "packed"])
 
-    return documents.mapInArrow(run, "doc_id long, n_bytes long, packed binary")
+    return documents.mapInArrow(run, "part long, doc_id long, n_bytes long, packed binary")
 
 
 def part_of(doc_ids: np.ndarray, parts: int) -> np.ndarray:
-    """Part of the corpus that a document belongs to; Spark's `pmod(doc_id, parts)`."""
-    return np.mod(doc_ids, parts)
+    """Part of the corpus that a document belongs to; hashed, as doc_ids may come in steps."""
+    return (mixed(doc_ids.astype(np.uint64) * PRIME) % np.uint64(parts)).astype(np.int64)
 
 
 def remove_repeats(text: bytes, start: np.ndarray, end: np.ndarray) -> bytes:
@@ -394,12 +450,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        spans = [np.frombuffer(pa.Codec("zstd").decompress(p.as_py(), n.as_py(), asbytes=True), np.uint8)
-                 .reshape(8, -1).T.copy().view(np.int64)[:, 0].reshape(3, -1)
-                 for n, p in zip(found["size"], found["spans"])]
-        ids, start, size = (np.concatenate(x) for x in zip(*(
-            (np.cumsum(s[0]), s[1], s[2]) for s in spans))) if spans else (np.zeros(0, np.int64),) * 3
-        ids, start, end = join_spans(ids, start, start + size)
+        spans = [unpack_spans(n.as_py(), p.as_py()) for n, p in zip(found["size"], found["spans"])]
+        ids, start, end = join_spans(*(
+            np.concatenate(x) for x in zip(*spans))) if spans else (np.zeros(0, np.int64),) * 3
         rows = []
         for doc_id, size, packed in zip(*(texts[c].to_pylist() for c in ("doc_id", "n_bytes", "packed"))):
             low, high = np.searchsorted(ids, [doc_id, doc_id + 1])
@@ -411,8 +464,7 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = documents.select("doc_id", "text")
-    part = F.pmod("doc_id", F.lit(partitions)).alias("part")
-    return (compressed_texts(texts).groupBy(part)
+    return (compressed_texts(texts, partitions).groupBy("part")
             .cogroup(repeated_spans(texts, partitions).groupBy("part"))
             .applyInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 

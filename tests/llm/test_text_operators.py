@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,31 @@ def test_repeated_passages(documents, texts):
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found} == expected
 
 
+def test_common_passage_reaches_its_bucket_once_a_block(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    rows = spark.createDataFrame([(8 * k, f"{k} {passage} {k}") for k in range(400)],
+                                 "doc_id long, text string").coalesce(1)
+    dealt = substring_dedup.deal_pieces(rows, 8).where("pieces is not null")
+    assert dealt.agg(F.sum("size")).first()[0] < 400 * len(passage) / 2
+    found = substring_dedup.without_repeated_passages(rows).collect()
+    assert all(r["n_removed"] >= len(passage) for r in found if r["doc_id"])
+    assert len(set(substring_dedup.part_of(np.arange(0, 3200, 8), 8))) == 8
+
+
+def test_bucket_is_freed_of_copies_while_read(documents, monkeypatch):
+    whole = substring_dedup.without_repeated_passages(documents).collect()
+    pieces = [row for row in substring_dedup.deal_pieces(documents.repartition(9), 1).toArrow().to_batches()]
+    found = []
+    for most in (0, 10 ** 9):
+        monkeypatch.setattr(substring_dedup, "REDUCE_BYTES", most)
+        spans = []
+        for cell in substring_dedup.cells_of(pieces, spans):
+            spans.append(substring_dedup.removed_in_bucket(*(np.concatenate(c) for c in zip(*cell))))
+        found.append(substring_dedup.join_spans(*(np.concatenate(c) for c in zip(*spans))))
+    assert all((a == b).all() for a, b in zip(*found))
+    assert (found[0][2] - found[0][1]).sum() == sum(r["n_removed"] for r in whole)
+
+
 def kept_lines(texts):
     key = lambda line: line.strip(" \t\n\x0b\f\r").translate(UPPER)
     holders = {}
