@@ -27,14 +27,22 @@ def floor_div(value: str | Column, width: int) -> Column:
     follows is of an exact multiple and exact for magnitudes below 2^53
     (epoch microseconds stay below that until the year 2255).
     """
-    value = _col(value)
-    return ((value - F.pmod(value, F.lit(width))) / F.lit(width)).cast("long")
+    return (floor_to(value, width) / F.lit(width)).cast("long")
 
 
 def floor_to(ms: str | Column, width: int) -> Column:
-    """Round epoch milliseconds down to a multiple of `width` (epoch-aligned)."""
+    """Round epoch milliseconds down to a multiple of `width` (epoch-aligned).
+
+    Null where that multiple is below the smallest 64-bit number.
+    """
+    ms = _col(ms)
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width))).cast("long")
+
+
+def ceil_above(ms: str | Column, width: int) -> Column:
+    """The next multiple of `width` above `ms`, the end of its window; null beyond 64 bits."""
     ms = _col(ms)
-    return (ms - F.pmod(ms, F.lit(width))).cast("long")
+    return F.try_add(ms, F.lit(width) - F.pmod(ms, F.lit(width))).cast("long")
 
 
 def millis_to_timestamp(ms: str | Column) -> Column:

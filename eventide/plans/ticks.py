@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import explode_valid, parse_long, with_tick
-from eventide.functions.time import floor_to
+from eventide.functions.time import ceil_above, floor_to
 from eventide.session import scratch_path, ship_package
 from eventide.sources.tables import read_table
 from eventide.streaming.replay import arrival_minute, with_batch_watermark
@@ -81,14 +81,13 @@ SELECT line_id, key_text, ts_text, ts, CAST(ts AS VARCHAR) AS ts_back FROM c
 
 def tick_windows(ticks: DataFrame, width: int = WINDOW_MS) -> DataFrame:
     """Per key and window: count and first/last event time.  All three are
-    partial aggregates, so a hot key is combined before the shuffle.  A window
-    that ends beyond the largest 64-bit time has a null end."""
-    start = floor_to("ts", width)
-    agg = (ticks.groupBy("key", start.alias("window_start"))
+    partial aggregates, so a hot key is combined before the shuffle.  A bound of
+    a window that 64 bits cannot hold is null."""
+    agg = (ticks.groupBy("key", floor_to("ts", width).alias("window_start"),
+                         ceil_above("ts", width).alias("window_end"))
            .agg(F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts")))
-    return agg.select("key", "window_start", F.try_add(F.col("window_start"), F.lit(width)).alias("window_end"),
-                      "count", "first_ts", "last_ts")
+    return agg.select("key", "window_start", "window_end", "count", "first_ts", "last_ts")
 
 
 def event_time_window_job(spark: SparkSession, base: str,
@@ -116,8 +115,7 @@ def mark_late_ticks(lines: DataFrame, delay_ms: int = WINDOW_DISORDER_MS,
     windowed stream drops them (their window ended at or before it)."""
     v = valid_ticks(lines)
     marked = with_batch_watermark(v, arrival_minute("arrival_time"), F.col("ts"), delay_ms)
-    end = floor_to("ts", width) + width
-    return marked.withColumn("window_end", end).withColumn(
+    return marked.withColumn("window_end", ceil_above("ts", width)).withColumn(
         "dropped", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
 
 

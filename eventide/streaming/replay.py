@@ -41,5 +41,5 @@ def with_batch_watermark(df: DataFrame, batch: Column, ts: Column, delay_ms: int
     # and leaves the watermark where the earlier batches put it.
     maxima = d.groupBy(BATCH).agg(F.max(ts).alias("_bmax"))
     earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
-    marks = maxima.select(BATCH, (F.max("_bmax").over(earlier) - F.lit(delay_ms)).alias(name))
+    marks = maxima.select(BATCH, F.try_subtract(F.max("_bmax").over(earlier), F.lit(delay_ms)).alias(name))
     return d.join(marks, on=BATCH, how="inner").drop(BATCH)

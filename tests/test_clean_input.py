@@ -43,10 +43,14 @@ def test_strict_pairs_come_whole_or_not_at_all(spark, tmp_path, bad):
         assert sorted(map(tuple, typed.collect())) == [(0, 1, 2), (1, 7, 0), (2, 1, 2)]
 
 
-def test_largest_time_has_a_window_without_end(spark, tmp_path):
-    base = write_ticks(spark, tmp_path, "a,9223372036854775807", "a,4001")
-    found = {r["first_ts"]: r["window_end"] for r in ticks.event_time_window_job(spark, base).collect()}
-    assert found == {9223372036854775807: None, 4001: 8000}
+def test_extreme_times_have_windows_with_one_bound(spark, tmp_path):
+    low, high = -2 ** 63, 2 ** 63 - 1
+    base = write_ticks(spark, tmp_path, f"a,{high}", f"a,{low}", "a,4001")
+    expected = {high: (high // 4000 * 4000, None), low: (None, (low // 4000 + 1) * 4000), 4001: (4000, 8000)}
+    for job in (ticks.event_time_window_job, ticks.event_time_window_stream):
+        found = {r["first_ts"]: (r["window_start"], r["window_end"]) for r in job(spark, base).collect()}
+        assert found == expected
+    assert ticks.drop_late_events(spark, base).collect() == []
 
 
 def test_an_empty_second_field_stays_empty(spark, tmp_path):
