@@ -17,7 +17,10 @@ from eventide.operators.ordered import (
 from eventide.operators.changelog import count_changes
 from eventide.operators.patterns import followed_by
 from eventide.operators.rules import rules_in_force
+from eventide.session import scratch_path
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import table_stream
+from eventide.streaming.merged_table import MergedTable, process_added
 
 USER_ORDER = Ordering(["user_id"], ["ts", "event_seq"])
 VISIT_GAP_MS = 1_800_000
@@ -233,31 +236,49 @@ FROM p WHERE prev_seq IS NOT NULL GROUP BY 1, 2
 # ---------------------------------------------------------- open visits
 
 
-def open_visits(actions: DataFrame) -> DataFrame:
+VISIT_EVENTS = "user_id long, ts long, event_seq long, action string"
+
+
+def since_last_marker(events: DataFrame) -> DataFrame:
+    """Each user's events from the last login or logout on; all where there is none.
+
+    That is all that later events can still change, in whatever order they
+    arrive, so it serves as the state of a stream.
+    """
+    place = F.struct("ts", "event_seq")
+    markers = events.groupBy("user_id").agg(
+        F.max(F.when(F.col("action").isin("login", "logout"), place)).alias("marker"))
+    return (events.join(markers, "user_id").where(F.col("marker").isNull() | (place >= F.col("marker")))
+            .select("user_id", "ts", "event_seq", "action"))
+
+
+def open_visits(events: DataFrame) -> DataFrame:
     """Users whose last login is not followed by a logout, with the number of
-    their events after that login.
+    their events after it, from rows of `since_last_marker`."""
+    first = F.min(F.struct("ts", "event_seq", "action")).alias("first")
+    return (events.groupBy("user_id").agg(first, (F.count(F.lit(1)) - 1).alias("events_since"))
+            .where(F.col("first.action") == "login")
+            .select("user_id", F.col("first.event_seq").alias("login_event_seq"),
+                    F.col("first.ts").alias("login_ts"), "events_since"))
 
-    The state after a key's last event is decided by its last login or
-    logout, so the job needs no sequential pass: partial hash aggregates
-    (`max_by` on the position) keep the latest marker per user, and
-    positions come from a balanced scan.
+
+def open_visit_state(spark: SparkSession, base: str, state: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Visits still open (login without a later logout) after all events.
+
+    The actions are read as a stream.  A call with the same folder `state` goes
+    on from the visits of the last one and reads only the files added since;
+    events may arrive late.  Without it a new folder is made.
     """
-    a = actions.select("event_seq", "user_id", "ts", "action")
-    numbered = number_rows(a, USER_ORDER, name="pos")
-    marker_pos = F.when(F.col("action").isin("login", "logout"), F.col("pos"))
-    agg = (numbered.groupBy("user_id")
-           .agg(F.max_by(F.col("action") == "login", marker_pos).alias("_open"),
-                F.max_by("event_seq", marker_pos).alias("login_event_seq"),
-                F.max_by("ts", marker_pos).alias("login_ts"),
-                F.max(marker_pos).alias("_pos"), F.count(F.lit(1)).alias("_events")))
-    open_ = agg.where(F.col("_open"))
-    return open_.select("user_id", "login_event_seq", "login_ts",
-                        (F.col("_events") - F.col("_pos")).alias("events_since"))
-
-
-def open_visit_state(spark: SparkSession, base: str) -> DataFrame:
-    """Visits still open (login without a later logout) after all events."""
-    return open_visits(_keyed_actions(spark, base))
+    state = state or scratch_path(spark, "open_visits")
+    visits = MergedTable(f"{state}/events", VISIT_EVENTS, since_last_marker)
+
+    def step(actions: DataFrame, batch_id: int) -> None:
+        keyed = actions.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        visits.add(keyed.select("user_id", "ts", "event_seq", "action"), batch_id)
+
+    process_added(table_stream(spark, base, "user_actions", max_files), f"{state}/checkpoint", step)
+    return open_visits(visits.current(spark))
 
 
 OPEN_VISIT_STATE_SQL = """

@@ -18,6 +18,8 @@ from eventide.operators.ordered import Ordering, number_rows, prefix_sums
 from eventide.session import scratch_path
 from eventide.sources.messages import csv_people, json_people, topic_records, with_pairs
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import table_stream
+from eventide.streaming.merged_table import MergedTable, process_added
 
 KEY_ORDER = Ordering(["key"], ["timestamp", "partition", "offset"], kind="timestamp")
 # Shard order: offsets within a partition; blocks of 100,000 offsets.
@@ -171,18 +173,62 @@ FROM pairs WHERE reason IS NULL
 """)
 
 
-def kafka_running_total_job(spark: SparkSession, base: str) -> DataFrame:
-    """Lenient pairs (invalid -> key 0, value 0) with each key's running
-    count and total after every record."""
+def lenient_pairs(messages: DataFrame) -> DataFrame:
+    """Every record of topic 'pairs'; an invalid one has key 0 and value 0."""
     # coalesce with a literal makes the key non-nullable, so the optimizer
     # infers no null filter on it that would repeat the parse in a predicate.
-    lenient = pair_messages(spark, base).select(
+    return with_pairs(topic_records(messages, "pairs")).select(
         "partition", "offset", "timestamp",
         F.coalesce(F.col("pair.key"), F.lit(0).cast("long")).alias("key"),
         F.coalesce(F.col("pair.value"), F.lit(0).cast("long")).alias("value"))
-    out = prefix_sums(lenient, KEY_ORDER, {"count": F.lit(1).cast("long"),
-                                           "total": F.col("value")})
-    return out.select("partition", "offset", "key", "count", "total")
+
+
+def per_key_totals(pairs: DataFrame) -> DataFrame:
+    """Per-key count and 64-bit sum of values (partial aggregation)."""
+    return pairs.groupBy("key").agg(F.count(F.lit(1)).alias("count"),
+                                    F.sum("value").alias("total"))
+
+
+def pair_totals_table(path: str) -> MergedTable:
+    """Each key's count and sum so far."""
+    return MergedTable(path, "key long, count long, total long", lambda rows: rows.groupBy("key").agg(
+        F.sum("count").alias("count"), F.sum("total").alias("total")))
+
+
+def continued_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each record's running count and total, going on from `totals` of earlier records.
+
+    A key's earlier totals are one more row at the start of its order, so they
+    reach its records in the same scan.
+    """
+    rows = pairs.withColumn("count", F.lit(1).cast("long")).unionByName(
+        totals.withColumnRenamed("total", "value"), allowMissingColumns=True)
+    out = prefix_sums(rows, KEY_ORDER, {"_count": F.col("count"), "_total": F.col("value")})
+    return out.where(F.col("offset").isNotNull()).select(
+        "partition", "offset", "key", F.col("_count").alias("count"), F.col("_total").alias("total"))
+
+
+def kafka_running_total_job(spark: SparkSession, base: str, state: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Lenient pairs (invalid -> key 0, value 0) with each key's running
+    count and total after every record.
+
+    The topic is read as a stream.  A call with the same folder `state` goes on
+    from the totals of the last one and reads only the files added since; the
+    result holds the records of all calls.  Without it a new folder is made.
+    Files are taken to be added in the order of the log.
+    """
+    state = state or scratch_path(spark, "running_totals")
+    totals = pair_totals_table(f"{state}/totals")
+
+    def step(messages: DataFrame, batch_id: int) -> None:
+        pairs = lenient_pairs(messages)
+        (continued_totals(pairs, totals.before(messages.sparkSession, batch_id))
+         .write.mode("overwrite").parquet(f"{state}/records/batch={batch_id}"))
+        totals.add(per_key_totals(pairs), batch_id)
+
+    process_added(table_stream(spark, base, "message_log", max_files), f"{state}/checkpoint", step)
+    return spark.read.parquet(f"{state}/records").drop("batch")
 
 
 KAFKA_RUNNING_TOTAL_SQL = _with_pairs_sql("""
@@ -260,23 +306,24 @@ FROM n WHERE pos <= (total // 2) * 2
 """)
 
 
-def per_key_totals(pairs: DataFrame) -> DataFrame:
-    """Per-key count and 64-bit sum of values (partial aggregation)."""
-    return pairs.groupBy("key").agg(F.count(F.lit(1)).alias("count"),
-                                    F.sum("value").alias("total"))
-
-
-def resume_from_checkpoint(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+def resume_from_checkpoint(spark: SparkSession, base: str, state: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
     """Per-key counts and sums of valid pairs kept by a restartable stream.
 
     The topic is read as a stream from its landed table.  The folder `state`
-    holds offsets, running totals and output: a call with the same folder
-    resumes where the last one stopped and reads only files added since.
-    Without it a new folder is made and the whole table is read.
+    holds offsets and totals: a call with the same folder resumes where the
+    last one stopped and reads only files added since.  Without it a new folder
+    is made and the whole table is read.
     """
-    from eventide.streaming.jobs import run_pair_totals_stream
     state = state or scratch_path(spark, "pair_totals")
-    return run_pair_totals_stream(spark, base, f"{state}/checkpoint", f"{state}/output")
+    totals = pair_totals_table(f"{state}/totals")
+
+    def step(messages: DataFrame, batch_id: int) -> None:
+        pairs = explode_valid(with_pairs(topic_records(messages, "pairs")), "pair", [], ["key", "value"])
+        totals.add(per_key_totals(pairs), batch_id)
+
+    process_added(table_stream(spark, base, "message_log", max_files), f"{state}/checkpoint", step)
+    return totals.current(spark)
 
 
 RESUME_FROM_CHECKPOINT_SQL = _with_pairs_sql("""

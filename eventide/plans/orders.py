@@ -8,14 +8,17 @@ several creates.  States compare exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.ordered import Ordering, prefix_sums
 from eventide.operators.patterns import followed_by
 from eventide.plans.signins import PATTERN_DISORDER_MS, kept_by_watermark
+from eventide.session import scratch_path
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import table_stream
+from eventide.streaming.merged_table import MergedTable, process_added
 
 ORDER_ORDER = Ordering(["order_id"], ["ts", "event_seq"])
 PAY_WITHIN_MS = 600_000
@@ -180,3 +183,59 @@ SELECT order_id, count(*) AS pays, min(ts) AS first_pay_ts, max(ts) AS last_pay_
 FROM order_events WHERE order_id IS NOT NULL AND state = 'pay'
 GROUP BY order_id HAVING count(*) > 1
 """
+
+
+# -------------------------------------------------------- current state
+
+ORDER_STATES = """order_id long, latest struct<ts: long, event_seq: long, state: string>,
+    priced struct<ts: long, event_seq: long, amount: double>, created_ts long, events long"""
+
+
+def order_summaries(events: DataFrame) -> DataFrame:
+    """One row per order of what its current state depends on (`ORDER_STATES`)."""
+    keyed = events.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull())
+
+    def last(column: str) -> Column:
+        return F.max(F.when(F.col(column).isNotNull(), F.struct("ts", "event_seq", column)))
+
+    return keyed.groupBy("order_id").agg(
+        last("state").alias("latest"), last("amount").alias("priced"),
+        F.min(F.when(F.col("state") == "create", F.col("ts"))).alias("created_ts"),
+        F.count(F.lit(1)).alias("events"))
+
+
+def merge_order_summaries(rows: DataFrame) -> DataFrame:
+    """Summaries of any parts of the events, in any order, as one row per order."""
+    return rows.groupBy("order_id").agg(
+        F.max("latest").alias("latest"), F.max("priced").alias("priced"),
+        F.min("created_ts").alias("created_ts"), F.sum("events").alias("events"))
+
+
+def order_current_state(spark: SparkSession, base: str, state: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Each order's current state, kept in a table that new events are merged into.
+
+    The events are read as a stream.  A call with the same folder `state` updates
+    the table of the last one with the files added since; a late event never
+    replaces a later one.  Without it a new folder is made.
+    """
+    state = state or scratch_path(spark, "order_states")
+    table = MergedTable(f"{state}/orders", ORDER_STATES, merge_order_summaries)
+    process_added(table_stream(spark, base, "order_events", max_files), f"{state}/checkpoint",
+                  lambda events, batch_id: table.add(order_summaries(events), batch_id))
+    return table.current(spark).select(
+        "order_id", F.col("latest.state").alias("state"), F.col("latest.ts").alias("state_ts"),
+        F.col("latest.event_seq").alias("state_seq"), F.col("priced.amount").alias("amount"),
+        "created_ts", "events")
+
+
+ORDER_CURRENT_STATE_SQL = """
+WITH e AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, event_seq) AS pos
+           FROM order_events WHERE order_id IS NOT NULL AND ts IS NOT NULL)
+SELECT order_id, arg_max(state, pos) FILTER (state IS NOT NULL) AS state,
+       arg_max(ts, pos) FILTER (state IS NOT NULL) AS state_ts,
+       arg_max(event_seq, pos) FILTER (state IS NOT NULL) AS state_seq,
+       arg_max(amount, pos) FILTER (amount IS NOT NULL) AS amount,
+       min(ts) FILTER (state = 'create') AS created_ts, count(*) AS events
+FROM e GROUP BY order_id
+"""

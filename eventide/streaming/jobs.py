@@ -1,11 +1,8 @@
 """Restartable Structured Streaming jobs.
 
-Each job reads an append-only landing folder (or the Kafka source), keeps
-its state in the checkpoint folder it is given, and writes through
-`foreachBatch` into one folder per batch id.  A batch that is retried after
-a failure overwrites its own folder, so the output holds every batch exactly
-once however often the job is stopped and restarted; readers take the
-latest value per key across batch folders.
+Each job reads an append-only landing folder (or the Kafka source) and keeps
+its state in the checkpoint folder it is given.  Jobs whose state is a table
+that batches merge into are built on `merged_table` instead.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import ship_package
-from eventide.sources.messages import topic_records, with_pairs
 from eventide.sources.tables import table_path
 
 
@@ -30,48 +26,6 @@ def table_stream(spark: SparkSession, base: str, name: str,
     return reader.parquet(f"{folder}/{{{file}}}")
 
 
-def write_batches(target: str):
-    """foreachBatch writer: batch `b` goes to `target/batch=b`, overwritten on retry."""
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-    return write
-
-
-def latest_per_key(spark: SparkSession, target: str, key: list[str]) -> DataFrame:
-    """Read batch folders back, keeping each key's row from the latest batch."""
-    rows = spark.read.parquet(target)
-    value_cols = [c for c in rows.columns if c not in (*key, "batch")]
-    return rows.groupBy(*key).agg(*[F.max_by(c, "batch").alias(c) for c in value_cols])
-
-
-def pair_totals(messages: DataFrame) -> DataFrame:
-    """Incremental per-key count and 64-bit sum of valid pair values."""
-    pairs = with_pairs(topic_records(messages, "pairs")).where(F.col("pair.reason").isNull())
-    return (pairs.groupBy(F.col("pair.key").alias("key"))
-            .agg(F.count(F.lit(1)).alias("count"), F.sum("pair.value").alias("total")))
-
-
-def start_pair_totals(messages: DataFrame, checkpoint: str, output: str,
-                      trigger: dict | None = None):
-    """Start the per-key totals query in update mode; state and offsets are
-    committed to `checkpoint` at every trigger (every 2 s by default)."""
-    trigger = trigger or {"processingTime": "2 seconds"}
-    return (pair_totals(messages).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write_batches(output))
-            .trigger(**trigger).start())
-
-
-def run_pair_totals_stream(spark: SparkSession, base: str, checkpoint: str, output: str,
-                           max_files: int | None = None) -> DataFrame:
-    """Process what was added to the message log since `checkpoint` was last
-    used, then return the current totals per key."""
-    messages = table_stream(spark, base, "message_log", max_files)
-    query = start_pair_totals(messages, checkpoint, output, {"availableNow": True})
-    query.awaitTermination()
-    return latest_per_key(spark, output, ["key"])
-
-
 # ----------------------------------------------------------- keyed state
 
 # 2200-01-01T00:00:00Z: a time no real event reaches, still inside the range

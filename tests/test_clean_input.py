@@ -74,9 +74,6 @@ def test_totals_resume_with_the_files_added_since(spark, tmp_path):
     write_pairs(spark, base, 3, "1,7")
     again = messages.resume_from_checkpoint(spark, base, state).collect()
     assert sorted(map(tuple, again)) == [(1, 2, 17), (2, 1, 5)]
-    # The second run emits only the key of the added file.
-    batches = spark.read.parquet(f"{state}/output").groupBy("batch").count().collect()
-    assert sorted(map(tuple, batches)) == [(0, 2), (1, 1)]
 
 
 def test_invalid_lines_are_set_aside_before_averages_and_windows(spark, tmp_path):

@@ -18,7 +18,7 @@ from eventide.plans.messages import release_in_groups
 from eventide.plans.signins import failure_pairs
 from eventide.streaming.jobs import (
     END_OF_INPUT_MS, failure_alert_stream, group_release_stream, run_available,
-    run_pair_totals_stream, running_totals_stream, unpaid_timeout_stream,
+    running_totals_stream, unpaid_timeout_stream,
 )
 from eventide.streaming.replay import with_batch_watermark
 
@@ -167,27 +167,6 @@ def test_group_release_stream_equals_batch(spark, pair_records):
     assert got == want and len(want) == 117
 
 
-def test_pair_totals_resume(spark, data_root):
-    """The restartable totals job, stopped after part of the topic and
-    resumed, equals one uninterrupted aggregation."""
-    base = os.path.join(data_root, "sf0.001")
-    messages = spark.read.parquet(f"{base}/message_log.parquet")
-    root = _root()
-    landing = f"{root}/message_log.parquet"
-    parts = messages.withColumn("batch", F.col("offset") % 3)
-    for b in range(3):
-        parts.where(F.col("batch") == b).drop("batch").coalesce(1).write.mode("append") \
-            .parquet(landing)
-        got = run_pair_totals_stream(spark, root, f"{root}/ck", f"{root}/out")
-    want = messages.where(F.col("topic") == "pairs")
-    from eventide.plans.messages import per_key_totals
-    from eventide.sources.messages import with_pairs
-    valid = with_pairs(want).where(F.col("pair.reason").isNull()).select(
-        F.col("pair.key").alias("key"), F.col("pair.value").alias("value"))
-    expected = sorted(map(tuple, per_key_totals(valid).collect()))
-    assert sorted(map(tuple, got.collect())) == expected
-
-
 def test_tick_window_stream_equals_replay(spark):
     """Windows of a 3 s-watermarked stream equal the batch replay of the
     same micro-batches, including the lines dropped as late."""
