@@ -1,20 +1,18 @@
 """The rule in force at an event's time: an as-of join against a rule table.
 
 A control table holds rules that each take over from `valid_from` on; only
-one rule is live at a time, and it applies to every key.  Rules and events
-form one timeline, and each event takes the latest rule before it.  The
-timeline is cut into seconds, so neither the number of rules nor the length
-of their validity changes the plan.
+one rule is live at a time, and it applies to every key.  Every hour that has
+events gets the rules that can be in force in it: those that start in it and
+the last one before.  Events find their hour by an ordinary join, so the only
+step without a key sees one row per hour, however many events there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Ordering, prefix_sums
-
-TIMELINE = Ordering(["_all"], ["_time", "_is_event"], width_ms=1000)
+from eventide.functions.time import MS_PER_HOUR, floor_to
 
 
 def rules_in_force(events: DataFrame, rules: DataFrame, time_col: str) -> DataFrame:
@@ -25,13 +23,13 @@ def rules_in_force(events: DataFrame, rules: DataFrame, time_col: str) -> DataFr
     larger `rule_id`.  Columns that events have too keep the event's value.
     """
     added = [c for c in rules.columns if c not in events.columns]
-    starts = rules.select(
-        F.col("valid_from").alias("_time"), F.lit(False).alias("_is_event"),
-        F.struct("valid_from", "rule_id", F.struct(*added).alias("columns")).alias("_start"))
-    timeline = (events.select(F.col(time_col).alias("_time"), F.lit(True).alias("_is_event"),
-                              F.struct(*events.columns).alias("_event"))
-                .unionByName(starts, allowMissingColumns=True)
-                .where(F.col("_time").isNotNull()).withColumn("_all", F.lit(0)))
-    ruled = prefix_sums(timeline, TIMELINE, {}, maxes={"_rule": F.col("_start")})
-    return (ruled.where(F.col("_is_event") & F.col("_rule").isNotNull())
-            .select("_event.*", *[F.col("_rule.columns")[c].alias(c) for c in added]))
+    started = rules.select(floor_to("valid_from", MS_PER_HOUR).alias("_hour"),
+                           F.struct("valid_from", "rule_id", F.struct(*added).alias("columns")).alias("_rule"))
+    timed = events.where(F.col(time_col).isNotNull()).withColumn("_hour", floor_to(time_col, MS_PER_HOUR))
+    hours = (timed.select("_hour").distinct().unionByName(started, allowMissingColumns=True)
+             .groupBy("_hour").agg(F.collect_list("_rule").alias("_rules"), F.max("_rule").alias("_last")))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    choices = hours.select("_hour", F.array_append("_rules", F.max("_last").over(before)).alias("_rules"))
+    rule = F.array_max(F.filter("_rules", lambda rule: rule["valid_from"] <= F.col(time_col)))
+    return (timed.join(choices, "_hour").withColumn("_rule", rule).where(F.col("_rule").isNotNull())
+            .select(*events.columns, *[F.col("_rule.columns")[c].alias(c) for c in added]))

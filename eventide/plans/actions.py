@@ -14,6 +14,7 @@ from eventide.functions.time import utc_day
 from eventide.operators.ordered import (
     Ordering, number_rows, sessions, with_previous, with_previous_rows,
 )
+from eventide.operators.asof import join_latest
 from eventide.operators.changelog import count_changes
 from eventide.operators.patterns import followed_by
 from eventide.operators.rules import rules_in_force
@@ -444,3 +445,29 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS carts,
        avg(pay_ts - ts) FILTER (WHERE paid) AS mean_time_to_pay_ms
 FROM c GROUP BY 1
 """
+
+
+# ------------------------------------------------------------ attribution
+
+
+def payment_signin_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Each payment action with the account's latest successful sign-in, to
+    trace payments to client addresses."""
+    payments = _keyed_actions(spark, base).where(F.col("action") == "pay").select("event_seq", "user_id", "ts")
+    signins = read_table(spark, base, "login_events").where(
+        (F.col("state") == "success") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    found = join_latest(payments, signins, ["user_id"], "ts", "event_seq",
+                        ["event_seq", "ts", "source_ip"], prefix="signin_")
+    return found.select("event_seq", "user_id", "ts", F.col("signin_event_seq").alias("signin_seq"), "signin_ts",
+                        F.col("signin_source_ip").alias("source_ip"),
+                        (F.col("ts") - F.col("signin_ts")).alias("age_ms"))
+
+
+PAYMENT_SIGNIN_ATTRIBUTION_SQL = """
+WITH s AS (SELECT user_id, ts, max(event_seq) AS event_seq, arg_max(struct_pack(ip := source_ip), event_seq).ip AS ip
+           FROM login_events WHERE state = 'success' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT p.event_seq, p.user_id, p.ts, s.event_seq AS signin_seq, s.ts AS signin_ts, s.ip AS source_ip,
+       p.ts - s.ts AS age_ms
+FROM (SELECT * FROM user_actions WHERE action = 'pay' AND user_id IS NOT NULL AND ts IS NOT NULL) p
+ASOF LEFT JOIN s ON p.user_id = s.user_id AND p.ts >= s.ts
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import decode_utf8, explode_valid, with_pair
 from eventide.operators.changelog import append_changes
-from eventide.operators.ordered import Ordering, number_rows, prefix_sums
+from eventide.operators.ordered import Ordering, prefix_sums
 from eventide.session import scratch_path
 from eventide.sources.messages import csv_people, json_people, topic_records, with_pairs
 from eventide.sources.tables import read_table
@@ -241,28 +241,94 @@ FROM l WINDOW w AS (PARTITION BY key ORDER BY "timestamp", "partition", "offset"
 """)
 
 
+def in_groups(records: DataFrame, order: Ordering, n: int, earlier: DataFrame | None = None) -> DataFrame:
+    """Number each key's records in groups of `n` (`group_no`); `released` tells whole groups.
+
+    `earlier` has the key and the `count` of records released before; that
+    count is one more row at the start of the key's order.  Positions and the
+    key's last one come from one balanced scan.
+    """
+    rows = records.withColumn("count", F.lit(1).cast("long"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    placed = prefix_sums(rows, order, {"_pos": F.col("count")}, key_totals=True)
+    total = F.col("_pos_total")
+    return (placed.where(F.col(order.order[-1]).isNotNull())
+            .withColumn("group_no", F.expr(f"(_pos - 1) div {n}"))
+            .withColumn("released", F.col("_pos") <= total - F.pmod(total, F.lit(n)))
+            .drop("_pos", "_pos_total", "count"))
+
+
+def release_in_groups(records: DataFrame, shard: str, order: Ordering, n: int) -> DataFrame:
+    """Records released only in full groups of `n` per shard; the rows of the
+    last, unfinished group are held back."""
+    return in_groups(records, order, n).where("released").drop("released")
+
+
+def group_averages(released: DataFrame) -> DataFrame:
+    """Average value of each released group of a key, truncated toward zero."""
+    total = F.sum(F.col("value").cast("decimal(20,0)"))
+    return (released.groupBy("key", "group_no").agg(total.alias("_sum"), F.count(F.lit(1)).alias("_n"))
+            .select("key", "group_no", F.expr("cast(_sum div _n as bigint)").alias("average")))
+
+
 def pair_averages(pairs: DataFrame, size: int = 2) -> DataFrame:
-    """Average of every `size` consecutive values of a key, truncated toward
-    zero; an unfinished last group gives nothing."""
-    numbered = number_rows(pairs.select("partition", "offset", "timestamp", "key", "value"),
-                           KEY_ORDER, name="_pos")
-    grouped = numbered.groupBy("key", F.expr(f"(_pos - 1) div {size}").alias("group_no"))
-    agg = grouped.agg(F.count(F.lit(1)).alias("_n"),
-                      F.sum(F.col("value").cast("decimal(20,0)")).alias("_sum"))
-    return agg.where(F.col("_n") == size).select(
-        "key", "group_no", F.expr(f"cast(_sum div {size} as bigint)").alias("average"))
-
-
-def keyed_pair_average_job(spark: SparkSession, base: str,
-                           quarantine: str | None = None) -> DataFrame:
-    """Average every two valid values per key, in record order.  Invalid lines
-    are first written to `quarantine` (by default a new folder below the
-    checkpoint folder) with their topic, partition, offset, payload and reason."""
-    rejected = split_pair_messages(read_table(spark, base, "message_log")).where(
-        F.col("outcome") == "rejected")
-    (rejected.select(F.lit("pairs").alias("topic"), "partition", "offset", "payload", "reason")
-     .write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "pairs_quarantine")))
-    return pair_averages(valid_pairs(spark, base))
+    """Average of every `size` consecutive values of a key; an unfinished last group gives nothing."""
+    return group_averages(release_in_groups(
+        pairs.select("partition", "offset", "timestamp", "key", "value"), "key", KEY_ORDER, size))
+
+
+def released_pairs(spark: SparkSession, base: str, state: str, order: Ordering, n: int,
+                   quarantine: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Valid pairs that a stream of the topic has released in full groups of `n` per key of `order`.
+
+    The folder `state` holds the released records, those that wait for their
+    group to fill up, and the counts per key.  A call with the same folder goes
+    on from the last one with the files added since.  Files are taken to be
+    added in the order of the log.  Invalid records go to `quarantine`.
+    """
+    key, = order.key
+    counts = MergedTable(f"{state}/counts", f"{key} {'int' if key == 'partition' else 'long'}, count long",
+                         lambda rows: rows.groupBy(key).agg(F.sum("count").alias("count")))
+    columns = ("partition int, offset long, timestamp timestamp, key long, value long, "
+               "group_no long, released boolean")
+
+    def written(session: SparkSession, folder: str) -> DataFrame:
+        return session.read.schema(columns).parquet(f"{state}/records{folder}")
+
+    def step(messages: DataFrame, batch_id: int) -> None:
+        session = messages.sparkSession
+        if quarantine:
+            (split_pair_messages(messages).where(F.col("outcome") == "rejected")
+             .select(F.lit("pairs").alias("topic"), "partition", "offset", "payload", "reason")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        pairs = explode_valid(with_pairs(topic_records(messages, "pairs")), "pair",
+                              ["partition", "offset", "timestamp"], ["key", "value"])
+        if batch_id:
+            waiting = written(session, f"/batch={batch_id - 1}").where("not released")
+            pairs = pairs.unionByName(waiting.select(*pairs.columns))
+        grouped = in_groups(pairs, order, n, counts.before(session, batch_id))
+        (grouped.select("partition", "offset", "timestamp", "key", "value", "group_no", "released")
+         .write.mode("overwrite").partitionBy("released").parquet(f"{state}/records/batch={batch_id}"))
+        released = written(session, f"/batch={batch_id}").where("released")
+        counts.add(released.groupBy(key).agg(F.count(F.lit(1)).alias("count")), batch_id)
+
+    process_added(table_stream(spark, base, "message_log", max_files), f"{state}/checkpoint", step)
+    return written(spark, "").where("released").drop("released")
+
+
+def keyed_pair_average_job(spark: SparkSession, base: str, quarantine: str | None = None,
+                           state: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Average every two valid values per key, in record order.
+
+    A key's last odd value waits in the folder `state` for the next call with
+    it.  Invalid lines are written to `quarantine` with their topic, partition,
+    offset, payload and reason.  Each folder defaults to a new one below the
+    checkpoint folder.
+    """
+    released = released_pairs(spark, base, state or scratch_path(spark, "pair_averages"), KEY_ORDER, 2,
+                              quarantine or scratch_path(spark, "pairs_quarantine"), max_files)
+    return group_averages(released)
 
 
 KEYED_PAIR_AVERAGE_SQL = _with_pairs_sql("""
@@ -274,25 +340,15 @@ FROM n GROUP BY 1, 2 HAVING count(*) = 2
 """)
 
 
-def release_in_groups(records: DataFrame, shard: str, order: Ordering, n: int) -> DataFrame:
-    """Records released only in full groups of `n` per shard.
+def buffered_group_release(spark: SparkSession, base: str, n: int = 2, state: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Valid pairs released per partition in full groups of `n`.
 
-    Positions and each shard's record count come from one balanced scan
-    over the shard's order (the count is the sum of its block totals), so
-    the records are not read again to count them.  The rows of the last,
-    unfinished group are held back.
+    The remainder waits in the folder `state`, by default a new one, for the
+    next call with it.
     """
-    numbered = number_rows(records, order, name="_pos", with_total=True)
-    total = F.col("_pos_total")
-    released = numbered.where(F.col("_pos") <= total - F.pmod(total, F.lit(n)))
-    return released.withColumn("group_no", F.expr(f"(_pos - 1) div {n}")).drop(
-        "_pos", "_pos_total")
-
-
-def buffered_group_release(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
-    """Valid pairs released per partition in full groups of `n`."""
-    v = valid_pairs(spark, base)
-    out = release_in_groups(v, "partition", SHARD_ORDER, n)
+    out = released_pairs(spark, base, state or scratch_path(spark, "group_release"), SHARD_ORDER, n,
+                         max_files=max_files)
     return out.select("partition", "offset", "group_no", "key", "value")
 
 

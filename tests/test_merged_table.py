@@ -46,6 +46,8 @@ def rows_of(df):
     (actions.open_visit_state, "user_actions", False),
     (messages.resume_from_checkpoint, "message_log", False),
     (messages.kafka_running_total_job, "message_log", True),
+    (messages.keyed_pair_average_job, "message_log", True),
+    (messages.buffered_group_release, "message_log", True),
 ])
 def test_stopping_and_splitting_give_the_same_rows(spark, data_root, tmp_path, job, name, in_order):
     table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(1500)
@@ -64,6 +66,6 @@ def test_stopping_and_splitting_give_the_same_rows(spark, data_root, tmp_path, j
         for part in parts:
             (spark.createDataFrame(rows[ends[part]:ends[part + 1]], table.schema).coalesce(1)
              .write.mode("append").parquet(f"{split}/{name}.parquet"))
-        found = rows_of(job(spark, split, state, max_files=1))
+        found = rows_of(job(spark, split, state=state, max_files=1))
     assert found == expected
-    assert rows_of(job(spark, split, state)) == expected  # nothing new
+    assert rows_of(job(spark, split, state=state)) == expected  # nothing new

@@ -92,5 +92,5 @@ def test_pair_average_quarantine(spark, data_root):
     averages = keyed_pair_average_job(spark, base, quarantine=target)
     assert averages.count() > 0
     bad = spark.read.parquet(target)
-    assert bad.columns == ["topic", "partition", "offset", "payload", "reason"]
+    assert bad.columns == ["topic", "partition", "offset", "payload", "reason", "batch"]
     assert bad.count() > 0 and bad.where("reason IS NULL").count() == 0
