@@ -253,6 +253,60 @@ def with_next_where(df: DataFrame, o: Ordering, cond: Column, cols: list[str],
     return out.select(*df.columns, *[chosen[c].alias(prefix + c) for c in cols])
 
 
+def with_next_chain(df: DataFrame, o: Ordering, steps: list[Column], cols: list[str],
+                    prefix: str = "step") -> DataFrame:
+    """Add `prefix + i` for each of the `steps` (from 1): a struct of `cols` from
+    the first row after step i - 1 that satisfies step i.
+
+    The search starts after the row itself, skips rows in between, and is null
+    from the first step without such a row.
+
+    The chain is built from its end.  Once every row knows its next rows for the
+    steps i + 1 and later, the next row for step i brings the rest of the chain
+    along.  Within a block these are running minima over one sort.  A chain that
+    leaves its block goes on with the chains that start after the block, which
+    are found in the same way from one row per block.
+    """
+    last = len(steps)
+    d = _with_block(df, o).select("*", *[F.coalesce(c, F.lit(False)).alias(f"_is{i}")
+                                         for i, c in enumerate(steps, 1)])
+    place = [F.col(c).alias(f"o{i}") for i, c in enumerate(o.order)]
+    event = F.struct(*cols).alias("event")
+
+    def found(i: int, rest: str) -> Column:
+        """This row as step i, with what follows it."""
+        then = [F.col(f"{rest}{i + 1}").alias("then")] if i < last else []
+        return F.when(F.col(f"_is{i}"), F.struct(*place, event, *then))
+
+    def resolved(chain: Column, i: int) -> Column:
+        """A chain from step i on; what its block lacks comes from the blocks after it."""
+        if i == last:
+            return chain
+        parts = [chain[f"o{k}"].alias(f"o{k}") for k in range(len(o.order))]
+        then = F.coalesce(resolved(chain["then"], i + 1), F.col(f"_after{i + 1}"))
+        return F.when(chain.isNotNull(), F.struct(*parts, chain["event"].alias("event"), then.alias("then")))
+
+    backwards = o.in_block().orderBy(*o.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    local = d
+    for i in range(last, 0, -1):
+        local = local.withColumn(f"_in{i}", F.min(found(i, "_in")).over(later))
+    local = local.withColumn("_inner", F.lead(F.lit(1)).over(backwards))
+    blocks = local.where(F.col("_inner").isNull()).select(
+        *o.key, BLOCK, *[F.coalesce(found(i, "_in"), F.col(f"_in{i}")).alias(f"_first{i}")
+                         for i in range(1, last + 1)])
+    later_blocks = o.across_blocks().orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    for i in range(last, 0, -1):
+        blocks = blocks.withColumn(f"_after{i}", F.min(resolved(F.col(f"_first{i}"), i)).over(later_blocks))
+    out = _stitch(local, blocks.select(*o.key, BLOCK, *[f"_after{i}" for i in range(1, last + 1)]), o)
+    out = out.withColumn("_chain", F.coalesce(resolved(F.col("_in1"), 1), F.col("_after1")))
+    events, chain = [], F.col("_chain")
+    for i in range(1, last + 1):
+        events.append(chain["event"].alias(f"{prefix}{i}"))
+        chain = chain["then"] if i < last else chain
+    return out.select(*df.columns, *events)
+
+
 def sessions(df: DataFrame, o: Ordering, time_col: str, gap: int,
              name: str = "session_no") -> DataFrame:
     """Number each key's sessions: a new one starts when the gap to the

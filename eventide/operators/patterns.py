@@ -21,11 +21,13 @@ only the current event, and a null predicate does not match.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import (
-    Ordering, number_rows, prefix_sums, with_next, with_next_where, with_previous_rows,
+    Ordering, number_rows, prefix_sums, with_next, with_next_chain, with_next_where, with_previous_rows,
 )
 
 
@@ -152,25 +154,41 @@ def nth_qualifying(df: DataFrame, o: Ordering, cond: Column, n: int, within: int
 def match_select(df: DataFrame, o: Ordering, steps: list[tuple[str, Column]],
                  within: int, time_col: str, event_cols: list[str],
                  contiguity: str = "next") -> DataFrame:
-    """Two named steps chained strictly (`next`) or relaxed (`followed_by`).
+    """Two or more named steps chained strictly (`next`) or relaxed (`followed_by`).
 
     Returns one row per match with one array<struct(event_cols)> column per
     step name, plus `match_start` and `match_end` (times of the first and
     last bound events).  Each step binds one event.
     """
-    if len(steps) != 2:
-        raise ValueError("match_select chains exactly two steps")
-    (name1, p1), (name2, p2) = steps
-    ev = F.struct(*[F.col(c) for c in event_cols])
+    if len(steps) < 2:
+        raise ValueError("match_select chains two or more steps")
+    cols = list(dict.fromkeys([*event_cols, time_col]))
+    names = [name for name, _ in steps]
+    first, *later = [_true(condition) for _, condition in steps]
     if contiguity == "next":
-        m = next_pattern(df, o, p1, p2, within, time_col, event_cols, prefix="_b_")
+        # The last event looks back: the steps before it are the rows right before it.
+        back = len(later)
+        flagged = df.select(F.struct(*df.columns).alias("_row"), *o.key, *[F.col(c).alias(f"_o{i}") for i, c in
+                                                                           enumerate(o.order)],
+                            F.array(first, *later).alias("_is"))
+        order = o.with_order([f"_o{i}" for i in range(len(o.order))])
+        found = with_previous_rows(flagged, order, ["_row", "_is"], back, prefix="_p")
+        rows = [F.col(f"_p{back - i}__row") for i in range(back)] + [F.col("_row")]
+        flags = [F.col(f"_p{back - i}__is")[i] for i in range(back)] + [F.col("_is")[back]]
+        matched = found.where(reduce(Column.__and__, map(_true, flags))).select(
+            *[row.alias(f"_s{i}") for i, row in enumerate(rows)])
+        start, events = F.col("_s0"), [F.col(f"_s{i}") for i in range(back + 1)]
+        columns = [start[c].alias(c) for c in df.columns]
     elif contiguity == "followed_by":
-        m = followed_by(df, o, p1, p2, within, time_col, event_cols, prefix="_b_")
-        m = m.where(F.col("status") == "matched")
+        found = with_next_chain(df.withColumn("_starts", first), o, later, cols, prefix="_s")
+        matched = found.where(F.col("_starts") & F.col(f"_s{len(later)}").isNotNull()).withColumn(
+            "_s0", F.struct(*cols))
+        start, events = F.col("_s0"), [F.col(f"_s{i}") for i in range(len(steps))]
+        columns = [F.col(c) for c in df.columns]
     else:
         raise ValueError(f"unknown contiguity {contiguity!r}")
-    second = F.struct(*[F.col(f"_b_{c}").alias(c) for c in event_cols])
-    return m.select(*df.columns,
-                    F.array(ev).alias(name1), F.array(second).alias(name2),
-                    F.col(time_col).alias("match_start"),
-                    F.col(f"_b_{time_col}").alias("match_end"))
+    end = events[-1][time_col]
+    return matched.where(end - start[time_col] < F.lit(within)).select(
+        *columns, *[F.array(F.struct(*[event[c].alias(c) for c in event_cols])).alias(name)
+                    for name, event in zip(names, events)],
+        start[time_col].alias("match_start"), end.alias("match_end"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.ordered import (
-    Ordering, number_rows, sessions, with_previous, with_previous_rows,
+    Ordering, number_rows, sessions, with_next_chain, with_previous, with_previous_rows,
 )
 from eventide.operators.asof import join_latest
 from eventide.operators.changelog import count_changes
@@ -471,3 +471,45 @@ SELECT p.event_seq, p.user_id, p.ts, s.event_seq AS signin_seq, s.ts AS signin_t
 FROM (SELECT * FROM user_actions WHERE action = 'pay' AND user_id IS NOT NULL AND ts IS NOT NULL) p
 ASOF LEFT JOIN s ON p.user_id = s.user_id AND p.ts >= s.ts
 """
+
+
+# ----------------------------------------------------------------- funnel
+
+
+def visit_funnel(actions: DataFrame, within_ms: int = 1_800_000) -> DataFrame:
+    """Per UTC day of the login: logins that lead on to a view, an add-to-cart
+    and a payment, in that order, each less than `within_ms` after the login."""
+    steps = [F.col("action") == action for action in ("view", "car", "pay")]
+    chains = with_next_chain(actions.select("event_seq", "user_id", "ts", "action"), USER_ORDER, steps, ["ts"])
+    waits = chains.where(F.col("action") == "login").select(
+        utc_day("ts").alias("day"), *[(F.col(f"step{i}.ts") - F.col("ts")).alias(f"wait{i}") for i in (1, 2, 3)])
+    paid = F.when(F.col("wait3") < within_ms, F.col("wait3"))
+    return waits.groupBy("day").agg(
+        F.count(F.lit(1)).alias("logins"), F.count_if(F.col("wait1") < within_ms).alias("viewed"),
+        F.count_if(F.col("wait2") < within_ms).alias("carted"), F.count(paid).alias("paid"),
+        F.avg(paid).alias("mean_ms_to_pay"))
+
+
+def visit_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """How far the logins of each day lead within 30 minutes: view, cart, payment."""
+    return visit_funnel(_keyed_actions(spark, base))
+
+
+VISIT_FUNNEL_DAILY_SQL = """
+WITH e AS (SELECT user_id, ts, action, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_seq) AS pos
+           FROM user_actions WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT l.user_id, l.pos AS login, l.ts, min(v.pos) AS pos FROM e l LEFT JOIN e v
+      ON v.user_id = l.user_id AND v.pos > l.pos AND v.action = 'view' WHERE l.action = 'login' GROUP BY 1, 2, 3),
+c AS (SELECT v.user_id, login, v.ts, v.pos AS view, min(c.pos) AS pos FROM v LEFT JOIN e c
+      ON c.user_id = v.user_id AND c.pos > v.pos AND c.action = 'car' GROUP BY 1, 2, 3, 4),
+p AS (SELECT c.user_id, login, c.ts, view, c.pos AS cart, min(p.pos) AS pos FROM c LEFT JOIN e p
+      ON p.user_id = c.user_id AND p.pos > c.pos AND p.action = 'pay' GROUP BY 1, 2, 3, 4, 5),
+w AS (SELECT p.ts, v.ts - p.ts AS w1, c.ts - p.ts AS w2, e.ts - p.ts AS w3 FROM p
+      LEFT JOIN e v ON v.user_id = p.user_id AND v.pos = view
+      LEFT JOIN e c ON c.user_id = p.user_id AND c.pos = cart
+      LEFT JOIN e ON e.user_id = p.user_id AND e.pos = p.pos)
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, count(*) AS logins, count(*) FILTER (w1 < 1800000) AS viewed,
+       count(*) FILTER (w2 < 1800000) AS carted, count(*) FILTER (w3 < 1800000) AS paid,
+       avg(w3) FILTER (w3 < 1800000) AS mean_ms_to_pay
+FROM w GROUP BY 1
+"""

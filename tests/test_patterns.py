@@ -135,6 +135,35 @@ def test_match_select_binds_steps(spark):
     assert [e.seq for e in out[0]["first"]] == [0] and [e.seq for e in out[0]["second"]] == [1]
 
 
+@pytest.mark.parametrize("contiguity,steps,width", [
+    ("followed_by", "ab", 50), ("followed_by", "abc", 1), ("followed_by", "abca", 30),
+    ("followed_by", "aabbc", 10_000), ("followed_by", "abcab", 7), ("next", "ab", 20), ("next", "aab", 1),
+    ("next", "abab", 10_000)])
+def test_chains_against_model(spark, contiguity, steps, width):
+    rnd = random.Random(len(steps))
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.choice(["a", "b", "b" if contiguity == "next" else "c", "a", None]),
+             rnd.randint(0, 300)) for _ in range(400)]
+    named = [(f"s{i}", F.col("state") == state) for i, state in enumerate(steps)]
+    found = match_select(_df(spark, rows), Ordering(["id"], ["ts", "seq"], width_ms=width), named, 40, "ts",
+                         ["seq", "state"], contiguity).collect()
+    got = {r.seq: ([r[name][0].seq for name, _ in named], r.match_start, r.match_end) for r in found}
+    expected = {}
+    for key in (1, 2, 3):
+        events = sorted((ts, seq, state) for seq, (k, state, ts) in enumerate(rows) if k == key)
+        for start, (ts, seq, state) in enumerate(events):
+            chain, at = [], start
+            for wanted in steps:
+                if contiguity == "followed_by" and chain:
+                    at = next((k for k in range(at, len(events)) if events[k][2] == wanted), len(events))
+                if at >= len(events) or events[at][2] != wanted:
+                    break
+                chain.append(events[at])
+                at += 1
+            if len(chain) == len(steps) and chain[-1][0] - ts < 40:
+                expected[seq] = ([e[1] for e in chain], ts, chain[-1][0])
+    assert got == expected and expected
+
+
 def test_rule_in_force(spark):
     actions = [(1001, "login", 1), (1003, "pay", 2), (1002, "car", 3), (1001, "logout", 4),
                (1003, "car", 5), (1002, "logout", 6)]
