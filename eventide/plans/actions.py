@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.ordered import (
-    Ordering, number_rows, sessions, with_next_chain, with_previous, with_previous_rows,
+    Ordering, number_rows, sessions, with_next_chain, with_previous,
 )
 from eventide.operators.asof import join_latest
 from eventide.operators.changelog import count_changes
+from eventide.operators.count_windows import count_windows
 from eventide.operators.patterns import followed_by
 from eventide.operators.rules import rules_in_force
 from eventide.session import scratch_path
@@ -77,27 +78,21 @@ def _render(action: str, ts: str):
                     F.col(ts).cast("string"))
 
 
-def last_actions_every_second(actions: DataFrame, size: int = 3) -> DataFrame:
-    """At every second event of a user, that user's last `size` (3) events
-    rendered as action..ts and joined with nothing in between.  Positions
-    and the two earlier events come from one balanced scan."""
-    if size != 3:
-        raise ValueError("the count window holds the current and two previous events")
-    a = actions.select("event_seq", "user_id", "ts", "action")
-    back = with_previous_rows(a, USER_ORDER, ["action", "ts"], depth=2, prefix="prev")
-    fired = back.where(F.col("pos") % 2 == 0)
-    current = _render("action", "ts")
-    one_back = _render("prev1_action", "prev1_ts")
-    two_back = _render("prev2_action", "prev2_ts")
-    text = F.when(F.col("pos") == 2, F.concat(one_back, current)).otherwise(
-        F.concat(two_back, one_back, current))
-    return fired.select("user_id", (F.col("pos") / 2).cast("long").alias("window_no"),
-                        "event_seq", text.alias("actions"))
+def last_actions(actions: DataFrame, size: int = 3, slide: int = 2) -> DataFrame:
+    """At every `slide`-th event of a user, that user's last `size` events (fewer
+    at the start), rendered as action..ts and joined with nothing in between."""
+    placed = number_rows(actions.select("event_seq", "user_id", "ts", "action"), USER_ORDER)
+    event = F.struct("pos", "event_seq", _render("action", "ts").alias("text"))
+    windows = count_windows(placed, ["user_id"], "pos", size, slide,
+                            {"events": F.array_sort(F.collect_list(event))})
+    events = F.flatten("runs.events")
+    return windows.select("user_id", "window_no", F.element_at(events, -1)["event_seq"].alias("event_seq"),
+                          F.array_join(events["text"], "").alias("actions"))
 
 
 def count_window_job(spark: SparkSession, base: str) -> DataFrame:
     """Sliding count window of size 3 and slide 2 over each user's actions."""
-    return last_actions_every_second(_keyed_actions(spark, base))
+    return last_actions(_keyed_actions(spark, base))
 
 
 COUNT_WINDOW_SQL = """

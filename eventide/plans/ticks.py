@@ -7,6 +7,7 @@ Windows are epoch-aligned and half-open, [start, start + 4000).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import explode_valid, parse_long, with_tick
 from eventide.functions.time import ceil_above, floor_to
+from eventide.operators.count_windows import count_windows
+from eventide.operators.ordered import Ordering, with_previous_rows
 from eventide.session import scratch_path, ship_package
 from eventide.sources.tables import read_table
 from eventide.streaming.replay import arrival_minute, with_batch_watermark
@@ -238,3 +241,47 @@ def udf_window_summary(spark: SparkSession, base: str) -> DataFrame:
     """The default window function applied to every key's 4 s windows."""
     ticks = valid_ticks(read_table(spark, base, "tick_lines")).select("key", "ts", "line_id")
     return apply_to_windows(ticks, summarize_window, WINDOW_SUMMARY_SCHEMA)
+
+
+# ------------------------------------------------------------------- gaps
+
+TICK_ORDER = Ordering(["key"], ["ts", "line_id"])
+
+
+def tick_gaps(ticks: DataFrame, size: int = 100, slide: int = 50) -> DataFrame:
+    """At every `slide`-th tick of a key, the mean and longest gap between its last `size` ticks.
+
+    A gap that 64 bits cannot hold is left out.
+    """
+    placed = with_previous_rows(ticks.select("key", "ts", "line_id"), TICK_ORDER, ["ts"], 1)
+    gap = F.try_subtract("ts", "prev1_ts")
+    # The gap before a run's first tick counts only where the run before it is in the window too.
+    first = F.col("pos") % math.gcd(size, slide) == 1 % math.gcd(size, slide)
+    windows = count_windows(placed, ["key"], "pos", size, slide, {
+        "ticks": F.count(F.lit(1)), "first_ts": F.min("ts"), "last_ts": F.max("ts"),
+        "line_id": F.max_by("line_id", "pos"), "before": F.max(F.when(first, gap)),
+        "inside": F.max(F.when(~first, gap))})
+    last = F.element_at("runs", -1)
+    spans = windows.select(
+        "key", "window_no", last["line_id"].alias("line_id"),
+        F.aggregate("runs.ticks", F.lit(0).cast("long"), lambda n, x: n + x).alias("ticks"),
+        F.get("runs", 0)["first_ts"].alias("first_ts"), last["last_ts"].alias("last_ts"),
+        F.array_max(F.concat("runs.inside", F.slice("runs.before", 2, F.size("runs")))).alias("max_gap_ms"))
+    return spans.withColumn("mean_gap_ms", F.when(
+        F.col("ticks") > 1, F.try_subtract("last_ts", "first_ts") / (F.col("ticks") - 1)))
+
+
+def tick_gap_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Every 50 ticks of a device, the gaps between its last 100, to spot stalls."""
+    return tick_gaps(valid_ticks(read_table(spark, base, "tick_lines")))
+
+
+TICK_GAP_MONITOR_SQL = _with_ticks_sql("""
+, n AS (SELECT key, ts, line_id, row_number() OVER w AS pos, ts - lag(ts) OVER w AS gap
+        FROM ticks WHERE reason IS NULL WINDOW w AS (PARTITION BY key ORDER BY ts, line_id))
+SELECT e.key, e.pos // 50 AS window_no, e.line_id, count(*) AS ticks, min(n.ts) AS first_ts, max(n.ts) AS last_ts,
+       max(n.gap) FILTER (n.pos > greatest(1, e.pos - 99)) AS max_gap_ms,
+       (max(n.ts) - min(n.ts)) / (count(*) - 1) AS mean_gap_ms
+FROM n e JOIN n ON n.key = e.key AND n.pos BETWEEN e.pos - 99 AND e.pos
+WHERE e.pos % 50 = 0 GROUP BY 1, 2, 3
+""")

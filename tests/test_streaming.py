@@ -282,7 +282,7 @@ def ordered_actions(spark):
 
 
 def test_count_window_stream_equals_batch(spark, ordered_actions):
-    from eventide.plans.actions import last_actions_every_second
+    from eventide.plans.actions import last_actions
     from eventide.streaming.jobs import count_window_stream
 
     df = ordered_actions
@@ -295,7 +295,7 @@ def test_count_window_stream_equals_batch(spark, ordered_actions):
                       f"{root}/out")
     got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()))
     keyed = df.drop("batch").where(F.col("user_id").isNotNull())
-    want = sorted(map(tuple, last_actions_every_second(keyed).collect()))
+    want = sorted(map(tuple, last_actions(keyed).collect()))
     assert got == want and len(want) > 20
 
 
