@@ -6,18 +6,24 @@ kind.  The textbook plan is a window partitioned by the key alone, which
 sends all rows of a key to one task; a single account holding a third of a
 100 TB table would then be processed by one core.
 
-Every scan below runs in two levels instead:
-
-1. rows get a *block*: a coarse bucket that never decreases along the order
-   (by default the minute of the first order column).  A window partitioned
-   by (key, block) does the row-level work, so a hot key is spread over as
-   many tasks as it has busy minutes;
-2. a summary with one row per (key, block) carries what crosses block
+Every scan below splits such hot keys, and only those:
+
+1. the rows of a hot key get a *block*: a coarse bucket that never decreases
+   along the order (by default the minute of the first order column); every
+   other key is one block.  A window partitioned by (key, block) does the
+   row-level work, so a hot key is spread over as many tasks as it has busy
+   minutes;
+2. a summary with one row per block of a hot key carries what crosses block
    boundaries (block totals, first and last rows), and a window over that
-   summary, which is tiny next to the data, stitches neighbouring blocks;
+   summary stitches neighbouring blocks.  It depends on the time that hot keys
+   span, not on the number of rows or keys;
 3. the stitched summary is joined back on (key, block).  The data side is
    already partitioned on those columns by the first window, so only the
-   summary moves; adaptive execution broadcasts it when it is small.
+   summary moves; adaptive execution broadcasts it when it is small, and drops
+   the join when no key is hot.
+
+Which keys are hot is estimated from one row in `SAMPLED`, picked by a hash of its
+key and place.  The estimate decides where rows are worked on, never the result.
 
 Key columns must be non-null.  Where a null is its own group, add a flag
 column such as `isnull(col)` to the key and fill the value.
@@ -25,7 +31,7 @@ column such as `isnull(col)` to the key and fill the value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +40,12 @@ from eventide.functions.time import floor_div
 
 BLOCK = "_blk"
 
+# A key with more rows than this is split into blocks.  There is at most one such
+# key for as many rows of the input, which bounds the table that is broadcast.
+HOT_ROWS = 1_000_000
+# One row of so many is counted to find these keys.
+SAMPLED = 1_000
+
 # Default block width for epoch-millisecond orderings: one minute.
 DEFAULT_BLOCK_MS = 60_000
 
@@ -63,6 +75,11 @@ class Ordering:
     order: list[str]
     width_ms: int = DEFAULT_BLOCK_MS
     kind: str = "millis"
+    hot: DataFrame | None = None
+
+    def measured(self, df: DataFrame) -> "Ordering":
+        """The same, with the hot keys of `df` found for several scans of its rows."""
+        return replace(self, hot=_hot_keys(df, self))
 
     @property
     def block(self) -> Column:
@@ -72,7 +89,7 @@ class Ordering:
 
     def with_order(self, order: list[str], kind: str | None = None) -> "Ordering":
         """Same key and block width over another order."""
-        return Ordering(self.key, order, self.width_ms, kind or self.kind)
+        return replace(self, order=order, kind=kind or self.kind)
 
     def asc(self) -> list[Column]:
         return [F.col(c).asc() for c in self.order]
@@ -92,15 +109,32 @@ class Ordering:
 NULL_BLOCK = -(2 ** 63)
 
 
+def _hot_keys(df: DataFrame, o: Ordering) -> DataFrame:
+    """Hashes of the keys with more than about HOT_ROWS rows."""
+    picked = df.where(F.pmod(F.xxhash64(*o.key, *o.order), F.lit(SAMPLED)) == 0)
+    counts = picked.groupBy(F.xxhash64(*o.key).alias("_hot")).count()
+    return counts.where(F.col("count") * SAMPLED > HOT_ROWS).select("_hot")
+
+
 def _with_block(df: DataFrame, o: Ordering) -> DataFrame:
+    """Add each row's block, and `_hot`, which is null where the key is one block."""
     # A block that is never null gives the join back on (key, block) no null
     # filter to infer; such a filter would be pushed below the data side's
     # window only, and the two reads of the input would no longer match.
-    return df.withColumn(BLOCK, F.coalesce(o.block, F.lit(NULL_BLOCK)))
+    hot = _hot_keys(df, o) if o.hot is None else o.hot
+    marked = df.join(F.broadcast(hot), F.xxhash64(*o.key) == F.col("_hot"), "left")
+    return marked.withColumn(BLOCK, F.when(F.col("_hot").isNull(), F.lit(0).cast("long"))
+                             .otherwise(F.coalesce(o.block, F.lit(NULL_BLOCK))))
+
+
+def _edge_rows(local: DataFrame, neighbour: str) -> DataFrame:
+    """Rows of hot keys that have no `neighbour` in their block: one per block."""
+    return local.where(F.col(neighbour).isNull() & F.col("_hot").isNotNull())
 
 
 def _stitch(local: DataFrame, summary: DataFrame, o: Ordering) -> DataFrame:
-    return local.join(summary, on=[*o.key, BLOCK], how="inner")
+    """Add the columns of the summary; they are null for keys that are one block."""
+    return local.join(summary, on=[*o.key, BLOCK], how="left")
 
 
 def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column],
@@ -123,8 +157,10 @@ def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column],
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", F.lead(F.lit(1)).over(w).alias("_more"),
                      *[F.sum(v).over(running).alias(f"_loc_{n}") for n, v in vals.items()],
-                     *[F.max(e).over(running).alias(f"_loc_{n}") for n, e in maxes.items()])
-    totals = local.where(F.col("_more").isNull()).select(
+                     *[F.max(e).over(running).alias(f"_loc_{n}") for n, e in maxes.items()],
+                     *[F.sum(v).over(o.in_block()).alias(f"_block_{n}")
+                       for n, v in (vals.items() if key_totals else [])])
+    totals = _edge_rows(local, "_more").select(
         *o.key, BLOCK, *[F.col(f"_loc_{n}").alias(f"_tot_{n}") for n in [*sums, *maxes]])
     wb = o.across_blocks().orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -136,9 +172,9 @@ def prefix_sums(df: DataFrame, o: Ordering, sums: dict[str, Column],
     out = _stitch(local, offsets, o)
     return out.select(
         *df.columns,
-        *[(F.col(f"_loc_{n}") + F.col(f"_off_{n}")).alias(n) for n in sums],
+        *[(F.col(f"_loc_{n}") + F.coalesce(F.col(f"_off_{n}"), F.lit(0))).alias(n) for n in sums],
         *[F.greatest(F.col(f"_loc_{n}"), F.col(f"_off_{n}")).alias(n) for n in maxes],
-        *[F.col(f"_all_{n}").alias(f"{n}_total") for n in (sums if key_totals else [])])
+        *[F.coalesce(f"_all_{n}", f"_block_{n}").alias(f"{n}_total") for n in (sums if key_totals else [])])
 
 
 def number_rows(df: DataFrame, o: Ordering, name: str = "pos",
@@ -160,7 +196,7 @@ def _neighbour(df: DataFrame, o: Ordering, cols: list[str], prefix: str,
                      edge(F.lit(1)).over(w).alias("_inner"),
                      *[step(c).over(w).alias(f"_nb_{c}") for c in cols])
     # The edge row travels whole, so both branches read the same shuffle.
-    edges = local.where(F.col("_inner").isNull()).select(
+    edges = _edge_rows(local, "_inner").select(
         *o.key, BLOCK, F.struct(*[F.col(c) for c in d.columns]).alias("_edge"))
     wb = o.across_blocks().orderBy(BLOCK)
     linked = edges.select(*o.key, BLOCK, step("_edge").over(wb).alias("_other"))
@@ -200,7 +236,7 @@ def with_previous_rows(df: DataFrame, o: Ordering, cols: list[str], depth: int,
                      *[F.lag(c, i).over(w).alias(f"_l{i}_{c}")
                        for i in range(1, depth + 1) for c in cols])
     tail_row = F.struct(F.col("_idx").alias("i"), *[F.col(c) for c in cols])
-    tails = (local.where(F.col("_size") - F.col("_idx") < depth)
+    tails = (local.where((F.col("_size") - F.col("_idx") < depth) & F.col("_hot").isNotNull())
              .groupBy(*o.key, BLOCK)
              .agg(F.array_sort(F.collect_list(tail_row)).alias("_tail"),
                   F.first("_size").alias("_n")))
@@ -223,7 +259,7 @@ def with_previous_rows(df: DataFrame, o: Ordering, cols: list[str], depth: int,
         for c in cols:
             picks.append(F.when(F.col("_idx") > i, F.col(f"_l{i}_{c}"))
                          .otherwise(outer[c]).alias(f"{prefix}{i}_{c}"))
-    return out.select(*df.columns, (F.col("_offset") + F.col("_idx")).cast("long").alias("pos"),
+    return out.select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_idx")).cast("long").alias("pos"),
                       *picks)
 
 
@@ -243,7 +279,7 @@ def with_next_where(df: DataFrame, o: Ordering, cond: Column, cols: list[str],
     local = d.select("*", F.min("_cand").over(
         wd.rowsBetween(Window.unboundedPreceding, -1)).alias("_local"),
         F.lead(F.lit(1)).over(wd).alias("_inner"))
-    firsts = local.where(F.col("_inner").isNull()).select(
+    firsts = _edge_rows(local, "_inner").select(
         *o.key, BLOCK, F.coalesce(F.col("_cand"), F.col("_local")).alias("_first"))
     wb = o.across_blocks().orderBy(F.col(BLOCK).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -292,7 +328,7 @@ def with_next_chain(df: DataFrame, o: Ordering, steps: list[Column], cols: list[
     for i in range(last, 0, -1):
         local = local.withColumn(f"_in{i}", F.min(found(i, "_in")).over(later))
     local = local.withColumn("_inner", F.lead(F.lit(1)).over(backwards))
-    blocks = local.where(F.col("_inner").isNull()).select(
+    blocks = _edge_rows(local, "_inner").select(
         *o.key, BLOCK, *[F.coalesce(found(i, "_in"), F.col(f"_in{i}")).alias(f"_first{i}")
                          for i in range(1, last + 1)])
     later_blocks = o.across_blocks().orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -329,7 +365,7 @@ def sessions(df: DataFrame, o: Ordering, time_col: str, gap: int,
                      F.coalesce((t - prev_t) > F.lit(gap), F.lit(False)).alias("_inner"))
     local = local.withColumn("_inner_cum", F.sum(F.col("_inner").cast("long")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    edges = (local.where(F.col("_first") | F.col("_last")).groupBy(*o.key, BLOCK)
+    edges = (local.where((F.col("_first") | F.col("_last")) & F.col("_hot").isNotNull()).groupBy(*o.key, BLOCK)
              .agg(F.max(F.when(F.col("_first"), t)).alias("_first_t"),
                   F.max(F.when(F.col("_last"), t)).alias("_last_t"),
                   F.max(F.when(F.col("_last"), F.col("_inner_cum"))).alias("_inner_total")))
@@ -342,7 +378,8 @@ def sessions(df: DataFrame, o: Ordering, time_col: str, gap: int,
         F.sum(F.col("_inner_total") + F.col("_opens")).over(
             wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     out = _stitch(local, linked, o)
-    start = (F.col("_first") & (F.col("_opens") == 1)) | F.col("_inner")
+    opens = F.coalesce("_opens", F.lit(1))
+    start = (F.col("_first") & (opens == 1)) | F.col("_inner")
     return out.select(*df.columns,
-                      (F.col("_offset") + F.col("_opens") + F.col("_inner_cum")).alias(name),
+                      (F.coalesce("_offset", F.lit(0)) + opens + F.col("_inner_cum")).alias(name),
                       start.alias(f"{name}_start"))

@@ -97,6 +97,7 @@ def times_or_more(df: DataFrame, o: Ordering, cond: Column, n: int, within: int,
     never decrease along the order.  No join back to the starts is needed.
     """
     q = df.where(_true(cond))
+    o = o.measured(q)
     ranked = number_rows(q, o, name="_rank")
     start = F.struct(*[F.col(c) for c in df.columns])
     start_type = ranked.select(start.alias("_s")).schema["_s"].dataType

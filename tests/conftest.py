@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from eventide.operators import ordered
 from eventide.session import build_session
 
 
@@ -23,3 +24,12 @@ def spark():
                                   "spark.driver.memory": "4g"})
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def hot_keys():
+    """Keys with more than a few rows count as hot, so that small tables have both kinds."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "HOT_ROWS", 90)
+        patch.setattr(ordered, "SAMPLED", 1)
+        yield
