@@ -7,7 +7,7 @@ out of every keyed job.  Actions compare exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
@@ -508,3 +508,37 @@ SELECT CAST(epoch_ms(ts) AS DATE) AS day, count(*) AS logins, count(*) FILTER (w
        avg(w3) FILTER (w3 < 1800000) AS mean_ms_to_pay
 FROM w GROUP BY 1
 """
+
+
+# -------------------------------------------------------------- retention
+
+
+def user_retention(actions: DataFrame) -> DataFrame:
+    """How many users of each first day are active again on each later day.
+
+    A user's set of active days says all there is to know, and its size is
+    bounded by the time span.  Users are shuffled once, as partial sets.
+    """
+    users = actions.groupBy("user_id").agg(F.collect_set(utc_day("ts")).alias("days"))
+    first = F.array_min("days")
+    active = users.select(first.alias("first_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("first_day", F.date_diff("day", "first_day").alias("day_no")).agg(
+        F.count(F.lit(1)).alias("users"))
+    cohort = F.max(F.when(F.col("day_no") == 0, F.col("users"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("cohort_users", cohort).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
+def user_retention_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per day of users' first activity, how many are active on each later day."""
+    return user_retention(_keyed_actions(spark, base))
+
+
+USER_RETENTION_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(epoch_ms(ts) AS DATE) AS day FROM user_actions
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY 1),
+c AS (SELECT first_day, count(*) AS cohort_users FROM f GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, count(*) AS users, any_value(cohort_users) AS cohort_users,
+       count(*) / any_value(cohort_users) AS share
+FROM d JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY 1, 2
+"""

@@ -4,11 +4,13 @@ another payer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import MS_PER_DAY, utc_day
-from eventide.operators.ordered import Ordering, prefix_sums, sessions
+from eventide.operators.ordered import Ordering, prefix_sums, sessions, with_previous_rows
 from eventide.operators.patterns import nth_qualifying, times_or_more
 from eventide.sources.tables import read_table
 
@@ -136,3 +138,28 @@ SELECT uid, min(ts) AS burst_start, max(ts) + 60000 AS burst_end, count(*) AS pa
        sum(money) AS total, arg_min(event_seq, (ts, event_seq)) AS first_seq
 FROM s GROUP BY uid, burst HAVING count(*) >= 5
 """
+
+
+def payment_spikes(payments: DataFrame, before: int = 10, factor: float = 5.0) -> DataFrame:
+    """Positive payments of more than `factor` times the mean of the payer's `before` positive ones before.
+
+    The mean is taken from the payments themselves, so a large balance costs no digits.
+    """
+    positive = payments.where(F.col("money") > 0).select("event_seq", "uid", "ts", "money")
+    placed = with_previous_rows(positive, PAYER_ORDER, ["money"], before)
+    mean = reduce(Column.__add__, [F.col(f"prev{i}_money") for i in range(1, before + 1)]) / before
+    return placed.select("event_seq", "uid", "ts", "money", mean.alias("mean_before")).where(
+        F.col("money") > factor * F.col("mean_before"))
+
+
+def payment_spike_alert(spark: SparkSession, base: str) -> DataFrame:
+    """Payments of more than five times the mean of the payer's ten before."""
+    return payment_spikes(_keyed_payments(spark, base))
+
+
+PAYMENT_SPIKE_ALERT_SQL = """
+WITH m AS (SELECT event_seq, uid, ts, money, avg(money) OVER w AS mean_before, count(*) OVER w AS n
+           FROM payment_events WHERE uid IS NOT NULL AND ts IS NOT NULL AND money > 0
+           WINDOW w AS (PARTITION BY uid ORDER BY ts, event_seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT event_seq, uid, ts, money, mean_before FROM m WHERE n = 10 AND money > 5 * mean_before
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import (
-    MS_PER_HOUR, floor_to, format_utc_millis, millis_to_timestamp, utc_day,
+    MS_PER_DAY, MS_PER_HOUR, floor_to, format_utc_millis, millis_to_timestamp, utc_day,
 )
+from eventide.operators.asof import join_next
 from eventide.operators.ordered import Ordering, prefix_sums, sessions
 from eventide.operators.patterns import match_select, next_pattern
 from eventide.session import scratch_path
@@ -339,11 +340,10 @@ FROM login_events WHERE ts IS NOT NULL
 """
 
 
-def failures_before_success(spark: SparkSession, base: str,
-                            min_failures: int = 3) -> DataFrame:
-    """Successful sign-ins that come right after a run of at least
-    `min_failures` consecutive failures of the same account (any other
-    event, null state included, ends a run): a guessed password.
+def guessed_passwords(logins: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Successful sign-ins right after a run of at least `min_failures`
+    consecutive failures of the same account; any other event, null state
+    included, ends a run.
 
     A running count of non-failures numbers the runs: the failures right
     before a success S carry S's number minus one.  Each non-failure joins
@@ -352,18 +352,21 @@ def failures_before_success(spark: SparkSession, base: str,
     aggregate per (account, run) gives the run length, its first time and
     the ending success, without a join.
     """
-    logins = _keyed_logins(spark, base).select("event_seq", "user_id", "state", "ts")
     fail = F.coalesce(F.col("state") == "fail", F.lit(False))
-    success = F.coalesce(F.col("state") == "success", F.lit(False))
-    runs = prefix_sums(logins, LOGIN_ORDER, {"_run": (~fail).cast("long")})
+    runs = prefix_sums(logins.select("event_seq", "user_id", "state", "ts", "source_ip"), LOGIN_ORDER,
+                       {"_run": (~fail).cast("long")})
     ended = runs.withColumn("_group", F.when(fail, F.col("_run")).otherwise(F.col("_run") - 1))
-    groups = (ended.groupBy("user_id", "_group")
-              .agg(F.count(F.when(fail, 1)).alias("failures"),
-                   F.min(F.when(fail, F.col("ts"))).alias("first_fail_ts"),
-                   F.max(F.when(success, F.col("event_seq"))).alias("event_seq"),
-                   F.max(F.when(success, F.col("ts"))).alias("ts")))
-    hits = groups.where(F.col("event_seq").isNotNull() & (F.col("failures") >= min_failures))
-    return hits.select("event_seq", "user_id", "ts", "failures", "first_fail_ts")
+    success = F.when(F.col("state") == "success", F.struct("event_seq", "ts", "source_ip"))
+    groups = ended.groupBy("user_id", "_group").agg(
+        F.count(F.when(fail, 1)).alias("failures"), F.min(F.when(fail, F.col("ts"))).alias("first_fail_ts"),
+        F.max(success).alias("success"))
+    return groups.where(F.col("success").isNotNull() & (F.col("failures") >= min_failures)).select(
+        "success.event_seq", "user_id", "success.ts", "success.source_ip", "failures", "first_fail_ts")
+
+
+def failures_before_success(spark: SparkSession, base: str, min_failures: int = 3) -> DataFrame:
+    """Successful sign-ins right after three or more consecutive failures: a guessed password."""
+    return guessed_passwords(_keyed_logins(spark, base), min_failures).drop("source_ip")
 
 
 FAILURES_BEFORE_SUCCESS_SQL = """
@@ -379,3 +382,36 @@ SELECT s.event_seq, s.user_id, s.ts, f.failures, f.first_fail_ts
 FROM r s JOIN f ON s.user_id = f.user_id AND s.run - 1 = f.run
 WHERE s.state = 'success' AND f.failures >= 3
 """
+
+
+def account_takeover_alert(spark: SparkSession, base: str, within_ms: int = MS_PER_DAY) -> DataFrame:
+    """Guessed passwords after which the account pays within a day: a likely takeover.
+
+    One payment can follow several such sign-ins.
+    """
+    payments = read_table(spark, base, "user_actions").where(
+        (F.col("action") == "pay") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    found = join_next(guessed_passwords(_keyed_logins(spark, base)), payments, ["user_id"], "ts", "event_seq",
+                      ["event_seq", "ts"], prefix="pay_")
+    return found.where(F.col("pay_ts") - F.col("ts") < within_ms).select(
+        F.col("event_seq").alias("success_seq"), "user_id", F.col("ts").alias("success_ts"), "source_ip",
+        "failures", F.col("first_fail_ts").alias("first_failure_ts"),
+        F.col("pay_event_seq").alias("pay_seq"), "pay_ts")
+
+
+ACCOUNT_TAKEOVER_ALERT_SQL = """
+WITH l AS (SELECT *, row_number() OVER w AS pos,
+             coalesce(max(CASE WHEN state IS DISTINCT FROM 'fail' THEN n END) OVER (w ROWS BETWEEN
+               UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS other
+           FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_seq) AS n FROM login_events
+                 WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+           WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_seq)),
+s AS (SELECT s.event_seq, s.user_id, s.ts, s.source_ip, s.pos - s.other - 1 AS failures, f.ts AS first_failure_ts
+      FROM l s JOIN l f ON f.user_id = s.user_id AND f.pos = s.other + 1
+      WHERE s.state = 'success' AND s.pos - s.other - 1 >= 3),
+p AS (SELECT user_id, ts, min(event_seq) AS event_seq FROM user_actions
+      WHERE action = 'pay' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT s.event_seq AS success_seq, s.user_id, s.ts AS success_ts, s.source_ip, s.failures, s.first_failure_ts,
+       p.event_seq AS pay_seq, p.ts AS pay_ts
+FROM s ASOF JOIN p ON p.user_id = s.user_id AND p.ts >= s.ts WHERE p.ts - s.ts < 86400000
+"""

@@ -8,12 +8,16 @@ Case, punctuation and Unicode are kept as they are.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_single_space, split_tokens
 from eventide.functions.time import floor_to, format_utc_millis
 from eventide.operators.ordered import Ordering, prefix_sums, sessions
+from eventide.operators.user import count_keys
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
@@ -281,3 +285,23 @@ SELECT line, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 10
          AS session_end, count(*) AS count, count(*) * length(line) AS total_length
 FROM s GROUP BY line, session
 """
+
+
+# ------------------------------------------------------- normalized words
+
+
+def clean_word(token: str) -> str:
+    """A token without punctuation at its ends, in lower case and composed form."""
+    start, end = 0, len(token)
+    while start < end and unicodedata.category(token[start])[0] == "P":
+        start += 1
+    while start < end and unicodedata.category(token[end - 1])[0] == "P":
+        end -= 1
+    return unicodedata.normalize("NFC", token[start:end].lower())
+
+
+def normalized_word_count(spark: SparkSession, base: str, split: Callable[[str], Iterable[str]] = str.split,
+                          key_of: Callable[[str], str] = clean_word) -> DataFrame:
+    """Words counted after cleaning, so that case, punctuation and Unicode
+    spelling don't split a word's count.  Both functions are the caller's choice."""
+    return count_keys(read_table(spark, base, "text_lines"), "line", split, key_of).withColumnRenamed("key", "word")

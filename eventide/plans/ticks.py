@@ -214,27 +214,28 @@ def apply_to_windows(ticks: DataFrame, fn: Callable[[str, int, int, pd.DataFrame
 
     The records of each window are gathered on the JVM side (one row per
     window, bounded by one key's rate over one window), then batches of
-    windows go through Arrow to Python workers.  The window table is spread
-    over the session's parallelism by number, so small inputs still use
-    every core instead of one merged partition.
+    windows go through Arrow to Python workers.  One shuffle by window, over
+    the session's parallelism, serves both steps.  A bound that 64 bits cannot
+    hold is None.
     """
     ship_package(ticks.sparkSession)
     spark = ticks.sparkSession
     record_cols = [c for c in ticks.columns if c != "key"]
-    windows = (ticks.groupBy("key", floor_to("ts", width).alias("window_start"))
-               .agg(F.collect_list(F.struct(*record_cols)).alias("_records")))
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Bounds travel as text: pandas would turn a column of integers with a null into floats.
+    bounds = {"_start": floor_to("ts", width).cast("string"), "_end": ceil_above("ts", width).cast("string")}
+    windows = (ticks.withColumns(bounds).repartition(parts, "key", "_start", "_end")
+               .groupBy("key", "_start", "_end").agg(F.collect_list(F.struct(*record_cols)).alias("_records")))
 
     def run(batches):
         for pdf in batches:
-            outs = [fn(key, int(start), int(start) + width, pd.DataFrame(list(records)))
-                    for key, start, records in zip(pdf["key"], pdf["window_start"],
-                                                   pdf["_records"])]
+            outs = [fn(key, start and int(start), end and int(end), pd.DataFrame(list(records)))
+                    for key, start, end, records in pdf.itertuples(index=False)]
             if outs:
                 yield pd.concat(outs, ignore_index=True)
 
-    return windows.repartition(parts).mapInPandas(run, schema)
+    return windows.mapInPandas(run, schema)
 
 
 def udf_window_summary(spark: SparkSession, base: str) -> DataFrame:
