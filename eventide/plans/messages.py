@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import decode_utf8, explode_valid, with_pair
+from eventide.functions.parsing import explode_valid, with_pair
 from eventide.operators.changelog import append_changes
 from eventide.operators.ordered import Ordering, prefix_sums
 from eventide.session import scratch_path
 from eventide.sources.messages import csv_people, json_people, topic_records, with_pairs
 from eventide.sources.tables import read_table
 from eventide.streaming.jobs import table_stream
-from eventide.streaming.merged_table import MergedTable, process_added
+from eventide.streaming.merged_table import MergedTable, process_added, running_totals
 
 KEY_ORDER = Ordering(["key"], ["timestamp", "partition", "offset"], kind="timestamp")
 # Shard order: offsets within a partition; blocks of 100,000 offsets.
@@ -195,19 +195,6 @@ def pair_totals_table(path: str) -> MergedTable:
         F.sum("count").alias("count"), F.sum("total").alias("total")))
 
 
-def continued_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each record's running count and total, going on from `totals` of earlier records.
-
-    A key's earlier totals are one more row at the start of its order, so they
-    reach its records in the same scan.
-    """
-    rows = pairs.withColumn("count", F.lit(1).cast("long")).unionByName(
-        totals.withColumnRenamed("total", "value"), allowMissingColumns=True)
-    out = prefix_sums(rows, KEY_ORDER, {"_count": F.col("count"), "_total": F.col("value")})
-    return out.where(F.col("offset").isNotNull()).select(
-        "partition", "offset", "key", F.col("_count").alias("count"), F.col("_total").alias("total"))
-
-
 def kafka_running_total_job(spark: SparkSession, base: str, state: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Lenient pairs (invalid -> key 0, value 0) with each key's running
@@ -216,19 +203,12 @@ def kafka_running_total_job(spark: SparkSession, base: str, state: str | None =
     The topic is read as a stream.  A call with the same folder `state` goes on
     from the totals of the last one and reads only the files added since; the
     result holds the records of all calls.  Without it a new folder is made.
-    Files are taken to be added in the order of the log.
     """
-    state = state or scratch_path(spark, "running_totals")
-    totals = pair_totals_table(f"{state}/totals")
-
-    def step(messages: DataFrame, batch_id: int) -> None:
-        pairs = lenient_pairs(messages)
-        (continued_totals(pairs, totals.before(messages.sparkSession, batch_id))
-         .write.mode("overwrite").parquet(f"{state}/records/batch={batch_id}"))
-        totals.add(per_key_totals(pairs), batch_id)
-
-    process_added(table_stream(spark, base, "message_log", max_files), f"{state}/checkpoint", step)
-    return spark.read.parquet(f"{state}/records").drop("batch")
+    out = running_totals(
+        table_stream(spark, base, "message_log", max_files), state or scratch_path(spark, "running_totals"),
+        lambda rows: lenient_pairs(rows).withColumn("count", F.lit(1).cast("long")).withColumnRenamed(
+            "value", "total"), KEY_ORDER, ["count", "total"])
+    return out.select("partition", "offset", "key", "count", "total")
 
 
 KAFKA_RUNNING_TOTAL_SQL = _with_pairs_sql("""
@@ -546,16 +526,20 @@ SELECT 'json', topic, "partition", "offset", value FROM message_log WHERE topic
 # --------------------------------------------------- table API over JSON
 
 
-def table_api_kafka_json_job(spark: SparkSession, base: str) -> DataFrame:
+def table_api_kafka_json_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Read the people_json topic as a typed table with an event-time column
     (the produce time, 60 s watermark), select adults by the table API, and
-    shape the result for the topic, file and database sinks: typed columns
-    plus the JSON message value."""
+    insert them into a file table at `target`, by default a new folder.
+
+    Returned as written: typed columns for a database, and `json_value`, the
+    message value for a topic (see `people.write_to_kafka`)."""
     msgs = topic_records(read_table(spark, base, "message_log"), "people_json")
     typed = msgs.select("partition", "offset", F.col("timestamp").alias("rowtime"),
                         json_people("value").alias("p"))
     table = typed.select("partition", "offset", "rowtime", "p.name", "p.age").withWatermark(
         "rowtime", "60 seconds")
-    adults = table.where(F.col("age") > 20)
-    return adults.select("partition", "offset", "rowtime", "name", "age",
-                         F.to_json(F.struct("name", "age")).alias("json_value"))
+    adults = table.where(F.col("age") > 20).select(
+        "partition", "offset", "rowtime", "name", "age", F.to_json(F.struct("name", "age")).alias("json_value"))
+    target = target or scratch_path(spark, "adult_people")
+    adults.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(adults.schema).parquet(target)

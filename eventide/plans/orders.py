@@ -40,19 +40,16 @@ def match_payments(orders: DataFrame) -> DataFrame:
         "pay_event_seq", "pay_ts", "timeout_ts")
 
 
-def unpaid_order_alert_job(spark: SparkSession, base: str) -> DataFrame:
-    """Creates with their first payment within 600 s, or marked as timed out."""
-    return match_payments(read_table(spark, base, "order_events"))
+def unpaid_order_alert_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Creates with their first payment within 600 s, or marked as timed out.
 
-
-def split_by_status(alerts: DataFrame) -> dict[str, DataFrame]:
-    """The two outputs of the alert job: paid matches and timeouts."""
-    return {s: alerts.where(F.col("status") == s) for s in ("paid", "timeout")}
-
-
-def write_by_status(alerts: DataFrame, target: str) -> None:
-    """Deliver paid matches and timeouts to separate folders in one pass."""
+    Delivered as two outputs, `status=paid` and `status=timeout` below the
+    folder `target`, by default a new one, and returned as delivered.
+    """
+    alerts = match_payments(read_table(spark, base, "order_events"))
+    target = target or scratch_path(spark, "order_alerts")
     alerts.write.mode("errorifexists").partitionBy("status").parquet(target)
+    return spark.read.schema(alerts.schema).parquet(target).select(*ALERT_COLUMNS)
 
 
 _PAYMENT_MATCH_SQL = """

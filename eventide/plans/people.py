@@ -131,23 +131,6 @@ def table_to_kafka_json(spark: SparkSession, base: str,
 # ------------------------------------------------------------ sequence
 
 
-def numbered_records(spark: SparkSession, n: int = 43, shards: int = 1,
-                     label: str = "", name_type: str = "string") -> DataFrame:
-    """Records ('name' + num, num) for num 1..n, copied once per shard.
-
-    Generated by `spark.range`, so each task produces its own slice and
-    nothing is built on the driver.
-    """
-    ids = spark.range(0, n * shards)
-    num = (F.col("id") % n + 1)
-    value = num.cast("string")
-    if label:
-        value = F.concat(value, F.lit(label))
-    return ids.select((F.col("id") / n).cast("int").alias("shard"), num.cast("int").alias("num"),
-                      F.concat(F.lit("name"), num.cast("string")).cast(name_type).alias("name"),
-                      value.alias("value"))
-
-
 def source_sequence(spark: SparkSession, base: str, shards: int = 1, label: str = "") -> DataFrame:
     """People numbered from 1 by name, then age, as records ('name' + num, num), copied once per shard.
 
@@ -179,17 +162,3 @@ SELECT 0 AS shard, num, 'name' || num AS name, CAST(num AS VARCHAR) AS value, pe
 FROM (SELECT name AS person, age, CAST(row_number() OVER (
         ORDER BY name NULLS FIRST, age NULLS FIRST) AS INTEGER) AS num FROM people)
 """
-
-
-def numbered_stream(spark: SparkSession, rows_per_batch: int = 43, label: str = "") -> DataFrame:
-    """A stream of numbered records ('name' + num, num) from 1, a fixed
-    number per micro-batch (the `rate-micro-batch` source)."""
-    ticks = (spark.readStream.format("rate-micro-batch")
-             .option("rowsPerBatch", rows_per_batch).load())
-    num = F.col("value") + 1
-    value = num.cast("string")
-    if label:
-        value = F.concat(value, F.lit(label))
-    return ticks.select(num.cast("int").alias("num"),
-                        F.concat(F.lit("name"), num.cast("string")).alias("name"),
-                        value.alias("value"))

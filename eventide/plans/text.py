@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import split_single_space, split_tokens
 from eventide.functions.time import floor_to, format_utc_millis
-from eventide.operators.ordered import Ordering, prefix_sums, sessions
+from eventide.operators.ordered import Ordering, sessions
 from eventide.operators.user import count_keys
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import table_stream
+from eventide.streaming.merged_table import running_totals
 
 _TOKENS_SQL = """
 t AS (
@@ -59,9 +61,9 @@ def read_word_counts(spark: SparkSession, target: str) -> DataFrame:
     return lines.select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("count"))
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files line by line as (value)."""
-    return spark.read.text(path)
+def file_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every distinct token in text files, one file or a folder of them."""
+    return word_counts(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
 def batch_word_count_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -78,23 +80,27 @@ SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM t) GROUP
 """)
 
 
-def running_word_counts(lines: DataFrame) -> DataFrame:
-    """Each word occurrence with the word's running total, in arrival order
-    (arrival_time, line_id, position); words split on single spaces.
+WORD_ORDER = Ordering(["word"], ["arrival_time", "line_id", "position"], kind="timestamp")
+
+
+def word_occurrences(lines: DataFrame) -> DataFrame:
+    """Each word of each line, split on single spaces, as one more occurrence."""
+    return lines.select("line_id", "arrival_time", F.posexplode(split_single_space("line")).alias(
+        "position", "word")).withColumn("running_count", F.lit(1).cast("long"))
 
-    The running total is a balanced prefix count keyed by word, so a very
-    common word is spread over blocks of arrival minutes.
-    """
-    tokens = lines.select("line_id", "arrival_time", F.posexplode(
-        split_single_space("line")).alias("position", "word"))
-    o = Ordering(["word"], ["arrival_time", "line_id", "position"], kind="timestamp")
-    counted = prefix_sums(tokens, o, {"running_count": F.lit(1).cast("long")})
-    return counted.select("line_id", "position", "word", "running_count")
 
+def streaming_word_count_job(spark: SparkSession, base: str, state: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Each word occurrence with the word's running total, in arrival order.
 
-def streaming_word_count_job(spark: SparkSession, base: str) -> DataFrame:
-    """Running word totals as the streaming word count emits them."""
-    return running_word_counts(read_table(spark, base, "text_lines"))
+    The lines are read as a stream.  A call with the same folder `state` goes on
+    from the totals of the last one and reads only the files added since; the
+    result holds the words of all calls.  Without it a new folder is made.
+    """
+    out = running_totals(table_stream(spark, base, "text_lines", max_files),
+                         state or scratch_path(spark, "running_words"), word_occurrences, WORD_ORDER,
+                         ["running_count"])
+    return out.select("line_id", "position", "word", "running_count")
 
 
 STREAMING_WORD_COUNT_SQL = """
@@ -197,31 +203,19 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     return frequent_words(read_table(spark, base, "text_lines"))
 
 
-def stamp_and_bucket(lines: DataFrame, arrival: str | None = "arrival_time",
-                     bucket_from: str | None = "line_id", seed: int | None = None) -> DataFrame:
-    """Stamp each line with its arrival time as text and a bucket '0'-'4'.
-
-    Arrival is taken from a column when one is given, else the current time
-    of the micro-batch; the bucket is the given column mod 5, else a seeded
-    random draw.  Columns from data keep reruns repeatable.
-    """
-    at = F.col(arrival) if arrival else F.current_timestamp()
-    bucket = (F.col(bucket_from) % 5) if bucket_from else F.floor(F.rand(seed) * 5)
-    return lines.withColumn("stamp", format_utc_millis(F.unix_millis(at))).withColumn(
-        "bucket", bucket.cast("long").cast("string"))
+def stamp_and_bucket(lines: DataFrame) -> DataFrame:
+    """Stamp each line with its arrival time as text and a bucket '0'-'4'."""
+    return lines.withColumn("stamp", format_utc_millis(F.unix_millis("arrival_time"))).withColumn(
+        "bucket", (F.col("line_id") % 5).cast("string"))
 
 
 def processing_time_windows(lines: DataFrame, width_s: int = 5) -> DataFrame:
     """Lines per bucket in epoch-aligned windows of arrival time, with the
     lines rendered and concatenated in arrival order."""
-    us = F.unix_micros("arrival_time")
-    start_us = floor_to(us, width_s * 1_000_000)
-    bucket = (F.col("line_id") % 5).cast("string")
-    rendered = F.concat(F.col("line"), F.lit("..."),
-                        format_utc_millis(F.unix_millis("arrival_time")), F.lit("..."), bucket)
-    w = lines.select(bucket.alias("bucket"), start_us.cast("long").alias("_start"),
-                     F.struct(F.col("arrival_time").alias("t"), F.col("line_id").alias("i"),
-                              rendered.alias("r")).alias("_line"))
+    rendered = F.concat("line", F.lit("..."), "stamp", F.lit("..."), "bucket")
+    w = stamp_and_bucket(lines).select(
+        "bucket", floor_to(F.unix_micros("arrival_time"), width_s * 1_000_000).alias("_start"),
+        F.struct(F.col("arrival_time").alias("t"), F.col("line_id").alias("i"), rendered.alias("r")).alias("_line"))
     agg = w.groupBy("bucket", "_start").agg(F.count(F.lit(1)).alias("count"),
                                             F.collect_list("_line").alias("_lines"))
     return agg.select(

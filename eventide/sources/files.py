@@ -1,4 +1,4 @@
-"""File sources and sinks: text lines, delimited output and declared CSV tables.
+"""File sources and sinks: delimited output and declared CSV tables.
 
 A CSV table is a folder of headerless comma-separated files read with a
 declared schema (never inferred).  The options below make a write followed
@@ -15,6 +15,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 PEOPLE_SCHEMA = StructType([StructField("name", StringType()), StructField("age", IntegerType())])
 
+FILE_ROWS = 1_000_000
+
 CSV_TABLE_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -33,19 +35,6 @@ _CSV_READ_OPTIONS = {**CSV_TABLE_OPTIONS, "nullValue": "\u0000", "emptyValue": "
                      "mode": "PERMISSIVE", "multiLine": "true"}
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A bounded read of text files, one row (`value`) per line."""
-    return spark.read.text(path)
-
-
-def stream_text_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Text files landing in `folder` as a stream of lines."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder)
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", line_sep: str = "\n",
                     single_file: bool = False) -> None:
     """Write a batch result as delimited text without header.
@@ -84,8 +73,13 @@ def _safe_cast(src, dst) -> bool:
 
 def write_csv_table(df: DataFrame, path: str, schema: StructType = PEOPLE_SCHEMA,
                     mode: str = "errorifexists") -> None:
-    """Write rows into a declared CSV table folder (checked by position)."""
-    check_schema(df, schema).write.mode(mode).options(**CSV_TABLE_OPTIONS).csv(path)
+    """Write rows into a declared CSV table folder (checked by position).
+
+    A file is read back by one task, since a quoted field may hold line ends, so
+    the files are kept to a bounded number of rows.
+    """
+    (check_schema(df, schema).write.mode(mode).option("maxRecordsPerFile", FILE_ROWS)
+     .options(**CSV_TABLE_OPTIONS).csv(path))
 
 
 def read_csv_table(spark: SparkSession, path: str,

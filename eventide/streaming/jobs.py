@@ -157,30 +157,15 @@ def tick_window_stream(lines: DataFrame, width_ms: int = 4_000,
         outputMode="Append", timeMode="EventTime")
 
 
-def running_word_count_stream(lines: DataFrame) -> DataFrame:
-    """Each word occurrence with the word's running total, from a stream of
-    landed lines (line_id, line, arrival_time); words split on single
-    spaces.  Totals live in keyed state and survive restarts."""
-    from eventide.functions.text import split_single_space
-
-    tokens = lines.select("line_id", "arrival_time", F.posexplode(
-        split_single_space("line")).alias("position", "word"))
-    out = running_totals_stream(tokens, ["word"], ["arrival_time", "line_id", "position"],
-                                ["line_id", "position"])
-    return out.select("line_id", "position", "word", F.col("count").alias("running_count"))
-
-
 def processing_time_window_stream(lines: DataFrame, width: str = "5 seconds",
                                   delay: str = "0 seconds") -> DataFrame:
     """Lines per bucket in windows of arrival time, from a stream of landed
     lines stamped at arrival; each window is emitted once it has closed."""
-    from eventide.functions.time import format_utc_millis
+    from eventide.plans.text import stamp_and_bucket
 
-    bucket = (F.col("line_id") % 5).cast("string")
-    rendered = F.concat(F.col("line"), F.lit("..."),
-                        format_utc_millis(F.unix_millis("arrival_time")), F.lit("..."), bucket)
-    timed = lines.withWatermark("arrival_time", delay).select(
-        bucket.alias("bucket"), "arrival_time",
+    rendered = F.concat("line", F.lit("..."), "stamp", F.lit("..."), "bucket")
+    timed = stamp_and_bucket(lines).withWatermark("arrival_time", delay).select(
+        "bucket", "arrival_time",
         F.struct(F.col("arrival_time").alias("t"), F.col("line_id").alias("i"),
                  rendered.alias("r")).alias("_line"))
     agg = (timed.groupBy("bucket", F.window("arrival_time", width).alias("w"))

@@ -17,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.operators.ordered import Ordering, prefix_sums
 from eventide.session import ship_package
 
 
@@ -79,3 +81,33 @@ def process_added(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame,
     ship_package(stream.sparkSession)
     (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
      .trigger(availableNow=True).start().awaitTermination())
+
+
+def running_totals(stream: DataFrame, state: str, records_of: Callable[[DataFrame], DataFrame],
+                   order: Ordering, totals: list[str]) -> DataFrame:
+    """Every record of a stream with its key's running totals, going on from earlier calls.
+
+    `records_of` turns rows of the stream into records with one key column, the
+    columns of `order` and, under the names in `totals`, the whole numbers that
+    each record adds.  Records are taken to arrive in order from batch to batch.
+    The folder `state` keeps them with their totals, and each key's last totals.
+
+    A key's earlier totals enter as one more row at the start of its order, so
+    they reach its records in the same scan.
+    """
+    key, = order.key
+    kind = records_of(stream).schema[key].dataType.simpleString()
+    table = MergedTable(f"{state}/totals", ", ".join([f"{key} {kind}", *[f"{n} long" for n in totals]]),
+                        lambda rows: rows.groupBy(key).agg(*[F.sum(n).alias(n) for n in totals]))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        records = records_of(batch)
+        rows = records.withColumn("_record", F.lit(True)).unionByName(
+            table.before(batch.sparkSession, batch_id), allowMissingColumns=True)
+        counted = prefix_sums(rows, order, {f"_{n}": F.col(n) for n in totals}).where("_record")
+        (counted.select(*[F.col(f"_{c}").alias(c) if c in totals else c for c in records.columns])
+         .write.mode("overwrite").parquet(f"{state}/records/batch={batch_id}"))
+        table.add(records.select(key, *totals), batch_id)
+
+    process_added(stream, f"{state}/checkpoint", step)
+    return stream.sparkSession.read.parquet(f"{state}/records").drop("batch")

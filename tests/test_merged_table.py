@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import actions, messages, orders
+from eventide.plans import actions, messages, orders, text
 from eventide.streaming.merged_table import MergedTable, folders_of
 from helpers import norm
 
@@ -46,13 +46,15 @@ def rows_of(df):
     (actions.open_visit_state, "user_actions", False),
     (messages.resume_from_checkpoint, "message_log", False),
     (messages.kafka_running_total_job, "message_log", True),
+    (text.streaming_word_count_job, "text_lines", True),
     (messages.keyed_pair_average_job, "message_log", True),
     (messages.buffered_group_release, "message_log", True),
 ])
 def test_stopping_and_splitting_give_the_same_rows(spark, data_root, tmp_path, job, name, in_order):
     table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(1500)
     if in_order:  # the log is added to at its end
-        rows = table.orderBy("timestamp", "partition", "offset").collect()
+        order = ["timestamp", "partition", "offset"] if name == "message_log" else ["arrival_time", "line_id"]
+        rows = table.orderBy(*order).collect()
     else:
         rows = table.collect()
         random.Random(2).shuffle(rows)

@@ -7,14 +7,18 @@ import os
 import tempfile
 from collections import Counter
 
+import list_store
+from list_store import FileListStore
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from eventide.plans.actions import list_positions
 from eventide.plans.people import csv_table_changelog, kafka_csv_records, kafka_json_records
-from eventide.plans.text import read_word_counts, word_counts, write_word_counts
+from eventide.plans.orders import unpaid_order_alert_job
+from eventide.plans.text import file_word_counts, read_word_counts, word_counts, write_word_counts
 from eventide.sources.files import PEOPLE_SCHEMA, read_csv_table, write_csv_table
 from eventide.sources.messages import csv_people
-from eventide.sources.sinks import FileListStore, push_to_lists
+from eventide.sources.sinks import push_to_lists
 
 # Made-up people rows chosen to stress quoting: commas, quotes, line breaks,
 # blanks, empty and null names, Unicode and extreme ages.
@@ -73,6 +77,7 @@ def test_list_push_matches_positions(spark):
     rows = [(1, "a", 1, 10), (1, "b", 2, 11), (1, "c", 3, 12), (2, "x", 1, 13),
             (2, "y", 1, 14), (3, None, 5, 15)]
     df = spark.createDataFrame(rows, "user_id long, action string, ts long, event_seq long")
+    cloudpickle.register_pickle_by_value(list_store)
     store = FileListStore(os.path.join(_tmp(), "lists"))
     push_to_lists(df.where(F.col("action").isNotNull()), key=F.col("user_id").cast("string"),
                   value="action", order=["ts", "event_seq"], client_factory=store, batch=2)
@@ -94,3 +99,20 @@ def test_pair_average_quarantine(spark, data_root):
     bad = spark.read.parquet(target)
     assert bad.columns == ["topic", "partition", "offset", "payload", "reason", "batch"]
     assert bad.count() > 0 and bad.where("reason IS NULL").count() == 0
+
+
+def test_words_of_text_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("hello boy\nhello\n")
+    (tmp_path / "b.txt").write_text("boy\n")
+    assert dict(file_word_counts(spark, str(tmp_path)).collect()) == {"hello": 2, "boy": 2}
+
+
+def test_order_alerts_arrive_as_two_outputs(spark, tmp_path):
+    rows = [(1, 7, "create", 0, 5.0), (2, 7, "pay", 9, 5.0), (3, 8, "create", 0, None)]
+    spark.createDataFrame(rows, "event_seq long, order_id long, state string, ts long, amount double").write.parquet(
+        f"{tmp_path}/order_events.parquet")
+    alerts = unpaid_order_alert_job(spark, str(tmp_path), f"{tmp_path}/alerts").collect()
+    assert sorted((r.order_id, r.status, r.pay_ts, r.timeout_ts) for r in alerts) == [
+        (7, "paid", 9, None), (8, "timeout", None, 600_000)]
+    for status, order_id in (("paid", 7), ("timeout", 8)):
+        assert [r.order_id for r in spark.read.parquet(f"{tmp_path}/alerts/status={status}").collect()] == [order_id]

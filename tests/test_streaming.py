@@ -6,7 +6,6 @@ one file per trigger, stops, lands more, and resumes on the same checkpoint.
 
 from __future__ import annotations
 
-import os
 import random
 import tempfile
 
@@ -201,55 +200,6 @@ def test_tick_window_stream_equals_replay(spark):
     assert got == want and marked.where(F.col("dropped")).count() > 0
 
 
-def test_running_word_count_stream_equals_batch(spark):
-    from eventide.plans.text import running_word_counts
-    from eventide.streaming.jobs import running_word_count_stream
-
-    lines = [(1, "hello  world", 0), (2, "hello", 0), (3, " a b ", 1), (4, "", 1),
-             (5, "hello hello", 2), (6, "   ", 2), (7, "world\thello", 3)]
-    df = spark.createDataFrame(lines, "line_id long, line string, batch long").withColumn(
-        "arrival_time", F.timestamp_seconds(F.col("batch") * 60 + F.col("line_id")))
-    root = _root()
-    landing = f"{root}/landing"
-    schema = df.drop("batch").schema
-    for chunk in ([0, 1], [2, 3]):
-        _land(df, landing, chunk)
-        run_available(running_word_count_stream(_stream(spark, landing, schema)),
-                      f"{root}/ck", f"{root}/out")
-    got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()))
-    want = sorted(map(tuple, running_word_counts(df.drop("batch")).collect()))
-    assert got == want
-    assert (5, 1, "hello", 4) in got, got
-
-
-@pytest.fixture(scope="module")
-def arriving_lines(spark):
-    rnd = random.Random(12)
-    rows = []
-    for i in range(120):
-        batch = i // 30
-        rows.append((i, rnd.choice(["hello", "", "a b", "hello"]),
-                     batch * 3600 + i * rnd.choice([1, 3, 10, 11]), batch))
-    return spark.createDataFrame(rows, "line_id long, line string, secs long, batch long") \
-        .withColumn("arrival_time", F.timestamp_seconds("secs")).drop("secs")
-
-
-def _run_twice(spark, df, build):
-    root = _root()
-    landing = f"{root}/landing"
-    schema = df.drop("batch").schema
-    for chunk in ([0, 1], [2, 3]):
-        _land(df, landing, chunk)
-        run_available(build(_stream(spark, landing, schema)), f"{root}/ck", f"{root}/out")
-    # one more line far later closes the last windows and sessions
-    spark.createDataFrame([(10_000, "end", END_OF_INPUT_MS // 1000)],
-                          "line_id long, line string, secs long") \
-        .withColumn("arrival_time", F.timestamp_seconds("secs")).drop("secs") \
-        .coalesce(1).write.mode("append").parquet(landing)
-    run_available(build(_stream(spark, landing, schema)), f"{root}/ck", f"{root}/out")
-    return spark.read.parquet(f"{root}/out")
-
-
 def test_processing_time_window_stream_equals_batch(spark, arriving_lines):
     from eventide.plans.text import processing_time_windows
     from eventide.streaming.jobs import processing_time_window_stream
