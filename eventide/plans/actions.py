@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import utc_day
+from eventide.functions.time import MS_PER_MINUTE, floor_to, utc_day
 from eventide.operators.ordered import (
     Ordering, number_rows, sessions, with_next_chain, with_previous,
 )
@@ -542,3 +542,49 @@ SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, count(*) AS users,
        count(*) / any_value(cohort_users) AS share
 FROM d JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY 1, 2
 """
+
+
+# -------------------------------------------------------------- open visits
+
+
+def visits_per_minute(visits: DataFrame) -> DataFrame:
+    """Open, started and greatest number of simultaneous visits of every minute with one.
+
+    `visits` has the first and last time of each, both included.  A visit adds
+    one at its start and takes one away after its end.  These changes are summed
+    up per moment, then per minute; only one row per minute enters the running
+    sum over all time.
+    """
+    def change(at: Column, started: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(2 * started - 1).alias("by"), F.lit(started).alias("started"))
+
+    changes = visits.select(F.inline(F.array(change(F.col("first"), 1), change(F.col("last") + 1, 0))))
+    moments = changes.groupBy("at").agg(F.sum("by").alias("by"), F.sum("started").alias("started"))
+    minute = floor_to("at", MS_PER_MINUTE)
+    running = F.sum("by").over(Window.partitionBy("minute_start").orderBy("at"))
+    at_start = F.col("at") == F.col("minute_start")
+    minutes = (moments.withColumn("minute_start", minute).withColumn("running", running).groupBy("minute_start").agg(
+        F.sum("by").alias("by"), F.sum("started").alias("started"), F.max("running").alias("rise"),
+        F.coalesce(F.max(F.when(at_start, F.col("by") - F.col("started"))), F.lit(0)).alias("ended_before"),
+        F.max(at_start).alias("changes_at_start")))
+    order = Window.orderBy("minute_start")
+    before = F.sum("by").over(order) - F.col("by")
+    placed = minutes.withColumn("before", before).withColumn("next", F.lead("minute_start").over(order))
+    # While nothing changes, the same visits stay open.
+    quiet = F.transform(F.when((F.col("before") + F.col("by") > 0) & (F.col("next") > F.col("minute_start") + MS_PER_MINUTE),
+                               F.sequence(F.col("minute_start") + MS_PER_MINUTE, F.col("next") - MS_PER_MINUTE,
+                                          F.lit(MS_PER_MINUTE).cast("long"))).otherwise(F.array().cast("array<long>")),
+                        lambda at: F.struct(at.alias("minute_start"), (F.col("before") + F.col("by")).alias("open_visits"),
+                                            F.lit(0).cast("long").alias("started"),
+                                            (F.col("before") + F.col("by")).alias("peak")))
+    top = F.col("before") + F.when(F.col("changes_at_start"), F.col("rise")).otherwise(F.greatest("rise", F.lit(0)))
+    own = F.struct("minute_start", (F.col("before") + F.col("ended_before") + F.col("started")).alias("open_visits"),
+                   "started", top.alias("peak"))
+    return placed.select(F.inline(F.concat(F.array(own), quiet))).where("open_visits > 0")
+
+
+def concurrent_visits_minutely(spark: SparkSession, base: str) -> DataFrame:
+    """How many visits are open in each minute, to plan capacity."""
+    visits = visit_sessions(_keyed_actions(spark, base))
+    return visits_per_minute(visits.select(F.col("session_start").alias("first"),
+                                           (F.col("session_end") - VISIT_GAP_MS).alias("last")))

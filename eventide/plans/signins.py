@@ -7,17 +7,20 @@ over the tables registered as views under their own names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import (
     MS_PER_DAY, MS_PER_HOUR, floor_to, format_utc_millis, millis_to_timestamp, utc_day,
 )
 from eventide.operators.asof import join_next
+from eventide.operators.components import linked_groups
 from eventide.operators.ordered import Ordering, prefix_sums, sessions
 from eventide.operators.patterns import match_select, next_pattern
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import table_stream
+from eventide.streaming.merged_table import process_added
 from eventide.streaming.replay import arrival_minute, with_batch_watermark
 
 LOGIN_ORDER = Ordering(["user_id"], ["ts", "event_seq"])
@@ -415,3 +418,94 @@ SELECT s.event_seq AS success_seq, s.user_id, s.ts AS success_ts, s.source_ip, s
        p.event_seq AS pay_seq, p.ts AS pay_ts
 FROM s ASOF JOIN p ON p.user_id = s.user_id AND p.ts >= s.ts WHERE p.ts - s.ts < 86400000
 """
+
+
+# --------------------------------------------------------- linked accounts
+
+
+def account_groups(signins: DataFrame) -> DataFrame:
+    """Accounts that share client addresses, directly or through other accounts."""
+    used = signins.select(F.col("user_id").alias("node"), F.col("source_ip").alias("link")).distinct()
+    groups = linked_groups(used)
+    sizes = groups.join(used, "node").groupBy("group").agg(
+        F.count_distinct("node").alias("accounts"), F.count_distinct("link").alias("addresses"))
+    return groups.join(sizes, "group").select(
+        F.col("node").alias("user_id"), F.col("group").alias("group_id"), "accounts", "addresses")
+
+
+def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of accounts linked by the addresses of their successful sign-ins,
+    so that a ring of accounts can be reviewed together."""
+    return account_groups(read_table(spark, base, "login_events").where(
+        (F.col("state") == "success") & F.col("user_id").isNotNull()))
+
+
+# ----------------------------------------------------------- daily activity
+
+ACTIVITY = "user_id long, ts long, is_signin boolean, what string, source_ip string"
+
+
+def daily_activity(events: DataFrame) -> DataFrame:
+    """One row per account and day from distinct sign-ins and actions."""
+    def count(is_signin: bool, what: str | None = None) -> Column:
+        return F.count_if((F.col("is_signin") == is_signin) & (F.lit(True) if what is None else F.col("what") == what))
+
+    return events.groupBy("user_id", "day").agg(
+        count(True).alias("attempts"), count(True, "fail").alias("failures"),
+        count(True, "success").alias("successes"), F.count_distinct("source_ip").alias("addresses"),
+        count(False).alias("actions"), count(False, "pay").alias("pays"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def account_daily_activity(spark: SparkSession, base: str, state: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """A table of each account's sign-ins and actions per day.
+
+    Both tables are read as streams.  The folder `state` keeps the distinct
+    events and the result, each by batch and day.  A batch writes its events,
+    then rebuilds the days that they touch from all events of these days; a day
+    is read from the last batch that rebuilt it.  A call with the same folder
+    goes on from the last one; without it a new folder is made.
+    """
+    state = state or scratch_path(spark, "daily_activity")
+    signins, actions = (table_stream(spark, base, name, max_files) for name in ("login_events", "user_actions"))
+    both = signins.select("user_id", "ts", F.lit(True).alias("is_signin"), F.col("state").alias("what"),
+                          "source_ip").unionByName(
+        actions.select("user_id", "ts", F.lit(False).alias("is_signin"), F.col("action").alias("what")),
+        allowMissingColumns=True)
+    results = ("user_id long, attempts long, failures long, successes long, addresses long, actions long, "
+               "pays long, first_ts long, last_ts long")
+
+    def kept(session: SparkSession, name: str, columns: str) -> DataFrame:
+        return session.read.schema(f"{columns}, batch long, day date").parquet(f"{state}/{name}")
+
+    def keep(df: DataFrame, name: str, batch_id: int) -> None:
+        # Rows of a day come together in files, and a large day is split.
+        (df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{state}/{name}/batch={batch_id}"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        timed = batch.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        keep(timed.distinct().withColumn("day", utc_day("ts")), "events", batch_id)
+        events = kept(session, "events", ACTIVITY).where(F.col("batch") <= batch_id)
+        touched = [row.day for row in events.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        keep(daily_activity(events.where(F.col("day").isin(touched)).drop("batch").distinct()), "days", batch_id)
+
+    process_added(both, f"{state}/checkpoint", step)
+    days = kept(spark, "days", results)
+    latest = days.groupBy("day").agg(F.max("batch").alias("batch"))
+    return days.join(latest, ["day", "batch"]).select(
+        "user_id", "day", *[c for c in days.columns if c not in ("user_id", "day", "batch")])
+
+
+ACCOUNT_DAILY_ACTIVITY_SQL = """
+SELECT user_id, CAST(epoch_ms(ts) AS DATE) AS day,
+       count(*) FILTER (s) AS attempts, count(*) FILTER (s AND what = 'fail') AS failures,
+       count(*) FILTER (s AND what = 'success') AS successes, count(DISTINCT source_ip) AS addresses,
+       count(*) FILTER (NOT s) AS actions, count(*) FILTER (NOT s AND what = 'pay') AS pays,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT user_id, ts, true AS s, state AS what, source_ip FROM login_events
+      UNION SELECT user_id, ts, false, action, NULL FROM user_actions)
+WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+"""
