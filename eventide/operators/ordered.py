@@ -31,7 +31,7 @@ column such as `isnull(col)` to the key and fill the value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,9 @@ BLOCK = "_blk"
 HOT_ROWS = 1_000_000
 # One row of so many is counted to find these keys.
 SAMPLED = 1_000
+# An input that Spark estimates to have fewer bytes than these rows at least take
+# has no such key, and is not sampled.
+ROW_BYTES = 16
 
 # Default block width for epoch-millisecond orderings: one minute.
 DEFAULT_BLOCK_MS = 60_000
@@ -75,11 +78,11 @@ class Ordering:
     order: list[str]
     width_ms: int = DEFAULT_BLOCK_MS
     kind: str = "millis"
-    hot: DataFrame | None = None
+    hot: list[DataFrame | None] = field(default_factory=list)
 
     def measured(self, df: DataFrame) -> "Ordering":
         """The same, with the hot keys of `df` found for several scans of its rows."""
-        return replace(self, hot=_hot_keys(df, self))
+        return replace(self, hot=[_hot_keys(df, self)])
 
     @property
     def block(self) -> Column:
@@ -109,8 +112,11 @@ class Ordering:
 NULL_BLOCK = -(2 ** 63)
 
 
-def _hot_keys(df: DataFrame, o: Ordering) -> DataFrame:
-    """Hashes of the keys with more than about HOT_ROWS rows."""
+def _hot_keys(df: DataFrame, o: Ordering) -> DataFrame | None:
+    """Hashes of the keys with more than about HOT_ROWS rows; None where there can be none."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) < HOT_ROWS * ROW_BYTES:
+        return None
     picked = df.where(F.pmod(F.xxhash64(*o.key, *o.order), F.lit(SAMPLED)) == 0)
     counts = picked.groupBy(F.xxhash64(*o.key).alias("_hot")).count()
     return counts.where(F.col("count") * SAMPLED > HOT_ROWS).select("_hot")
@@ -121,8 +127,11 @@ def _with_block(df: DataFrame, o: Ordering) -> DataFrame:
     # A block that is never null gives the join back on (key, block) no null
     # filter to infer; such a filter would be pushed below the data side's
     # window only, and the two reads of the input would no longer match.
-    hot = _hot_keys(df, o) if o.hot is None else o.hot
-    marked = df.join(F.broadcast(hot), F.xxhash64(*o.key) == F.col("_hot"), "left")
+    hot, = o.hot or [_hot_keys(df, o)]
+    if hot is None:
+        marked = df.withColumn("_hot", F.lit(None).cast("long"))
+    else:
+        marked = df.join(F.broadcast(hot), F.xxhash64(*o.key) == F.col("_hot"), "left")
     return marked.withColumn(BLOCK, F.when(F.col("_hot").isNull(), F.lit(0).cast("long"))
                              .otherwise(F.coalesce(o.block, F.lit(NULL_BLOCK))))
 

@@ -167,29 +167,21 @@ def match_select(df: DataFrame, o: Ordering, steps: list[tuple[str, Column]],
     names = [name for name, _ in steps]
     first, *later = [_true(condition) for _, condition in steps]
     if contiguity == "next":
-        # The last event looks back: the steps before it are the rows right before it.
-        back = len(later)
-        flagged = df.select(F.struct(*df.columns).alias("_row"), *o.key, *[F.col(c).alias(f"_o{i}") for i, c in
-                                                                           enumerate(o.order)],
-                            F.array(first, *later).alias("_is"))
-        order = o.with_order([f"_o{i}" for i in range(len(o.order))])
-        found = with_previous_rows(flagged, order, ["_row", "_is"], back, prefix="_p")
-        rows = [F.col(f"_p{back - i}__row") for i in range(back)] + [F.col("_row")]
-        flags = [F.col(f"_p{back - i}__is")[i] for i in range(back)] + [F.col("_is")[back]]
-        matched = found.where(reduce(Column.__and__, map(_true, flags))).select(
-            *[row.alias(f"_s{i}") for i, row in enumerate(rows)])
-        start, events = F.col("_s0"), [F.col(f"_s{i}") for i in range(back + 1)]
-        columns = [start[c].alias(c) for c in df.columns]
+        # Each pass brings the row one place further on.
+        found = df.withColumn("_starts", first).withColumn("_s0", F.struct(*cols, F.array(*later).alias("_is")))
+        for i in range(len(later)):
+            found = with_next(found, o, [f"_s{i}"], prefix="_next").withColumnRenamed(f"_next_s{i}", f"_s{i + 1}")
+        matched = found.where(reduce(Column.__and__, [F.col("_starts"), *[
+            _true(F.col(f"_s{i + 1}._is")[i]) for i in range(len(later))]]))
     elif contiguity == "followed_by":
         found = with_next_chain(df.withColumn("_starts", first), o, later, cols, prefix="_s")
         matched = found.where(F.col("_starts") & F.col(f"_s{len(later)}").isNotNull()).withColumn(
             "_s0", F.struct(*cols))
-        start, events = F.col("_s0"), [F.col(f"_s{i}") for i in range(len(steps))]
-        columns = [F.col(c) for c in df.columns]
     else:
         raise ValueError(f"unknown contiguity {contiguity!r}")
-    end = events[-1][time_col]
-    return matched.where(end - start[time_col] < F.lit(within)).select(
-        *columns, *[F.array(F.struct(*[event[c].alias(c) for c in event_cols])).alias(name)
+    events = [F.col(f"_s{i}") for i in range(len(steps))]
+    start, end = events[0][time_col], events[-1][time_col]
+    return matched.where(end - start < F.lit(within)).select(
+        *df.columns, *[F.array(F.struct(*[event[c].alias(c) for c in event_cols])).alias(name)
                     for name, event in zip(names, events)],
-        start[time_col].alias("match_start"), end.alias("match_end"))
+        start.alias("match_start"), end.alias("match_end"))

@@ -44,7 +44,8 @@ class MergedTable:
 
     def _rows(self, spark: SparkSession, folders: list[int]) -> DataFrame:
         if not folders:
-            return spark.createDataFrame([], self.schema)
+            # From a range, whose size Spark knows, unlike that of an empty list.
+            return spark.range(0).select(F.from_json(F.lit(None).cast("string"), self.schema).alias("row")).select("row.*")
         return spark.read.schema(self.schema).parquet(*[f"{self.path}/{n}" for n in folders])
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:

@@ -32,4 +32,5 @@ def hot_keys():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered, "HOT_ROWS", 90)
         patch.setattr(ordered, "SAMPLED", 1)
+        patch.setattr(ordered, "ROW_BYTES", 0)
         yield
