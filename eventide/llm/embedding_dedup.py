@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,10 @@ WIDTH = 2.0
 MISSED = 0.001
 # Unrelated vectors per bucket that the number of projections aims at.
 CHANCE_ROWS = 150
+# Sizes of the steps in which a task compares vectors; they bound its memory.
+STACKED_VALUES = 1_000_000
+BLOCK_ROWS = 512
+PAIRS_AT_ONCE = 100_000
 
 
 def step_probability(distance: float, width: float = WIDTH) -> float:
@@ -63,42 +66,106 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def unit_rows(vectors) -> np.ndarray:
-    rows = np.stack(vectors).astype(np.float64)
+def unit_rows(vectors: pa.Array) -> np.ndarray:
+    """Unit vectors in double precision from lists of one common length."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     rows /= np.abs(rows).max(axis=1)[:, None]
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def compare_cell(cell: pd.DataFrame, tables: int, projections: int, cosine: float) -> pd.DataFrame:
-    """Links found in one cell: vec_id, links (copies linked), and `other` in the same component.
+def by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """Places of the vectors of each length."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        yield np.flatnonzero(lengths == length)
+
+
+def close_pairs(unit: np.ndarray, cells: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places a < b of all rows of one cell whose cosine reaches the limit.
+
+    `cells` numbers the rows' cells in ascending order.  Small cells of one
+    size are compared in one stacked product, large ones in blocks of rows.
+    """
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    sizes = np.diff(starts, append=len(cells))
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for size in np.unique(sizes[sizes > 1]):
+        same = starts[sizes == size]
+        step = max(1, STACKED_VALUES // (size * max(size, unit.shape[1])))
+        for first in range(0, len(same), step):
+            begin = same[first:first + step]
+            members = unit[begin[:, None] + np.arange(size)]
+            for block in range(0, size, BLOCK_ROWS):
+                near = members[:, block:block + BLOCK_ROWS] @ members.transpose(0, 2, 1) >= cosine
+                cell, a, b = np.nonzero(near)
+                a += block
+                keep = a < b
+                left.append(begin[cell[keep]] + a[keep])
+                right.append(begin[cell[keep]] + b[keep])
+    return np.concatenate(left), np.concatenate(right)
+
+
+def compare_cells(rows: pa.Table, tables: int, projections: int, cosine: float) -> pa.RecordBatch:
+    """Links found in whole cells: vec_id, links (copies linked), and `other` in the same component.
 
     A pair counts in the first table whose bucket it shares, and a pair of
     one part counts in that part's own cell, so no pair counts twice.
     """
-    unit = unit_rows(cell["embedding"])
-    keys = bucket_keys(unit, tables, projections)
-    table, part = cell["table"].iat[0], cell["part"].to_numpy()
-    split = cell["low"].iat[0] != cell["high"].iat[0]
+    vectors = rows["embedding"].combine_chunks()
+    table, part, low, high, copies, ids = (
+        rows[name].to_numpy() for name in ("table", "part", "low", "high", "copies", "vec_id"))
+    cells = cell_numbers(rows)
     left, right = [], []
-    for start in range(0, len(unit), 512):
-        a, b = np.nonzero(unit[start:start + 512] @ unit.T >= cosine)
-        a += start
-        keep = a < b
-        if split:
-            keep &= part[a] != part[b]
+    for places in by_length(vectors):
+        unit = unit_rows(vectors.take(pa.array(places)))
+        a, b = close_pairs(unit, cells[places], cosine)
+        own = places[a]
+        keep = (low[own] == high[own]) | (part[own] != part[places[b]])
         a, b = a[keep], b[keep]
-        for earlier in range(table):
-            keep = keys[a, earlier] != keys[b, earlier]
-            a, b = a[keep], b[keep]
-        left.append(a)
-        right.append(b)
-    a, b = np.concatenate(left), np.concatenate(right)
-    copies, ids = cell["copies"].to_numpy(), cell["vec_id"].to_numpy()
+        # Only rows with a link need their buckets in the other tables.
+        linked, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        keys = bucket_keys(unit[linked], tables, projections)
+        for first in range(0, len(a), PAIRS_AT_ONCE):
+            pairs = slice(first, first + PAIRS_AT_ONCE)
+            shared = keys[place[:len(a)][pairs]] == keys[place[len(a):][pairs]]
+            counts = shared.argmax(axis=1) == table[places[a[pairs]]]
+            left.append(places[a[pairs][counts]])
+            right.append(places[b[pairs][counts]])
+    a, b = np.concatenate([*left, np.empty(0, np.int64)]), np.concatenate([*right, np.empty(0, np.int64)])
+    a, b = a.astype(np.int64), b.astype(np.int64)
     links = (np.bincount(a, copies[b], minlength=len(ids))
              + np.bincount(b, copies[a], minlength=len(ids))).astype(np.int64)
     linked = links > 0
-    return pd.DataFrame({"vec_id": ids[linked], "links": links[linked],
-                         "other": ids[local_components(len(ids), a, b)][linked]})
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[linked]), pa.array(links[linked]),
+         pa.array(ids[local_components(len(ids), a, b)][linked])], ["vec_id", "links", "other"])
+
+
+def cell_numbers(rows: pa.Table) -> np.ndarray:
+    """Number of each row's cell; rows of a cell follow each other."""
+    new = np.zeros(len(rows), bool)
+    for name in ("bucket", "low", "high"):
+        values = rows[name].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.cumsum(new)
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows again, cut only between cells; holds one batch and one cell at most."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        before = [rows.slice(len(rows) - 1) for rows in held[-1:]]
+        numbers = cell_numbers(pa.Table.from_batches([*before, batch]))[len(before):]
+        if numbers[-1] > 0:
+            last = int(np.searchsorted(numbers, numbers[-1]))
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = [batch.slice(last)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def link_embeddings(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -118,13 +185,12 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.to_pandas()
-            for _, same in frame.groupby(frame["embedding"].str.len()):
-                keys = bucket_keys(unit_rows(same["embedding"]), tables, projections)
-                taken = batch.take(pa.array(same.index.to_numpy()))
+            for places in by_length(batch.column("embedding")):
+                taken = batch.take(pa.array(places))
+                keys = bucket_keys(unit_rows(taken.column("embedding")), tables, projections)
                 for table in range(tables):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[:, table]), pa.array(np.full(len(same), table, np.int32)),
+                        [pa.array(keys[:, table]), pa.array(np.full(len(places), table, np.int32)),
                          *taken.columns], ["bucket", "table", "embedding", "vec_id", "copies"])
 
     kind = classes.schema["embedding"].dataType.simpleString()
@@ -132,9 +198,13 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
              .mapInArrow(buckets, f"bucket long, table int, embedding {kind}, vec_id long, copies long"))
     cells = (split_groups(dealt, "bucket", "vec_id")
              .select("*", "cell.low", "cell.high").drop("cell"))
-    found = cells.groupBy("bucket", "low", "high").applyInPandas(
-        lambda cell: compare_cell(cell, tables, projections, cosine),
-        "vec_id long, links long, other long").checkpoint()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_cells(batches):
+            yield compare_cells(rows, tables, projections, cosine)
+
+    found = (cells.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+             .mapInArrow(compare, "vec_id long, links long, other long").checkpoint())
     linked = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     known = (classes.join(linked, classes["first_id"] == linked["vec_id"], "left").drop("vec_id")
