@@ -130,16 +130,35 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its `count`-th word, blanks between words as they are."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    return F.array_join(F.slice(pieces, F.lit(1), count.cast("int")), "")
+
+
 def mix_corpus(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with `taken`: words to read, repeats counted.
+    """The mixed corpus: one row each time that the mix takes a document.
 
-    Only the sizes of the documents are summed and sorted.  Their texts are
-    joined to one row per source, which moves no text between machines.
+    Keeps all columns of the documents and adds `epoch` (from 1), and `taken`,
+    the words of this row.  The document at a source's cut ends after its
+    share, and n_chars follows.  Documents without words are not taken.  Only
+    sizes are summed and sorted: texts are joined to one row per source,
+    which moves no text between machines.
     """
     checkpoint_root(spark)
-    rows = documents.select("doc_id", "text", "lang", "source", "n_chars")
-    sized = with_key(rows.select("doc_id", "source",
-                                 word_count(F.col("text")).alias("size"))).checkpoint()
+    measured = with_key(documents.select(
+        "doc_id", "source", F.struct(*documents.columns).alias("row"),
+        word_count(F.col("text")).alias("size")))
+    sized = measured.drop("row").checkpoint()
     cuts = source_cuts(sized, source_targets(sized))
-    whole = with_key(rows.withColumn("size", word_count(F.col("text"))))
-    return take_words(whole, cuts).where(F.col("taken") > 0)
+    size, epoch = F.col("size"), F.col("epoch")
+    repeated = (take_words(measured, cuts).where(F.col("taken") > 0)
+                .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / size).cast("int"))))
+                .withColumn("taken", F.least(size, F.col("taken") - (epoch - 1) * size)))
+    text = F.col("row.text")
+    shortened = repeated.withColumn("part", F.when(F.col("taken") < size, first_words(text, F.col("taken"))))
+    changed = {"text": F.coalesce("part", text),
+               "n_chars": F.coalesce(F.char_length("part").cast("long"), F.col("row.n_chars"))}
+    return shortened.select(
+        *[changed.get(name, F.col("row").getField(name)).alias(name)
+          for name in documents.columns if name not in ("epoch", "taken")], "epoch", "taken")

@@ -114,6 +114,15 @@ def test_repeated_lines_and_their_return(spark, documents, texts):
     assert {r["doc_id"]: r["kept_text"] for r in found} == kept_lines(texts)
 
 
+def test_texts_of_very_many_lines(spark):
+    lines = [f"Line number {k}" for k in range(40_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines, "only here, ok", "short", *lines])), (3, "\n".join(lines))]
+    table = spark.createDataFrame([(*row, "x", 0) for row in rows],
+                                  "doc_id long, text string, n_lines string, n_chars long")
+    found = {r["doc_id"]: tuple(r)[1:] for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert found == {1: (rows[0][1], "x", 0), 2: ("only here, ok\nshort", "x", 19)}
+
+
 def test_cuckoo_filter_forgets_and_grows():
     values = [random.Random(k).getrandbits(64) for k in range(9000)]
     seen = CuckooFilter(64)
@@ -221,6 +230,22 @@ def test_mix_meets_its_targets(documents):
     assert sum(t for t, _ in total.values()) == pytest.approx(1.5 * sum(r["size"] for r in mix))
 
 
+def test_mixed_corpus_holds_the_words_it_takes(spark, documents, texts):
+    sized = mixing.with_key(documents.select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    cuts = mixing.source_cuts(sized, mixing.source_targets(sized))
+    targets = {r["doc_id"]: r["taken"] for r in mixing.take_words(sized, cuts).collect()}
+    whole, written = dict(texts), {}
+    mix = mixing.mix_corpus(spark, documents)
+    assert mix.columns == [*documents.columns, "epoch", "taken"]
+    for r in mix.collect():
+        found = re.findall(r"[^ \t-\r]+", r["text"])
+        assert whole[r["doc_id"]].startswith(r["text"]) and len(found) == r["taken"]
+        assert r["n_chars"] == len(r["text"]) and r["key"] == "clash"
+        written[r["doc_id"]] = written.get(r["doc_id"], 0) + len(found)
+    assert written == {k: n for k, n in targets.items() if n}
+
+
 def test_token_counts_match_the_tokenizer(documents, texts):
     from tokenizers import Tokenizer
 
