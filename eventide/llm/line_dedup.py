@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import md5
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +48,21 @@ def lines_of(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """Lower-cased line without blanks at its ends; null when it is too short to count."""
+    """Hash of the lower-cased line without blanks at its ends; null when it is too short to count."""
     bare = ascii_lower(F.btrim(line, F.lit(BLANKS)))
-    return F.when(F.char_length(bare) >= LEAST_LENGTH, F.unhex(F.md5(bare)))
+    return F.when(F.char_length(bare) >= LEAST_LENGTH, F.md5(bare))
 
 
 def keys_of(documents: DataFrame) -> DataFrame:
     """One row (doc_id, key) per document and distinct line.
 
     The outer explode keeps Spark from filtering on the keys first, which
-    would compute them twice.
+    would compute them twice.  Keys are strings until they are distinct,
+    because Spark compares each binary value of an array with all others.
     """
     keys = F.array_distinct(F.array_compact(F.transform(lines_of(F.col("text")), line_key)))
-    return documents.select("doc_id", F.explode_outer(keys).alias("key")).where("key is not null")
+    return (documents.select("doc_id", F.explode_outer(keys).alias("key")).where("key is not null")
+            .withColumn("key", F.unhex("key")))
 
 
 def key_hash(key: bytes) -> int:
@@ -167,6 +171,23 @@ def repeated_lines(index: LineIndex) -> DataFrame:
             .where(F.col("first_doc") < F.col("last_doc")).select("key", "first_doc"))
 
 
+def other_lines(text: str, dropped: set[bytes]) -> list[str]:
+    """Lines of a text whose key is not among the dropped ones."""
+    kept = []
+    for line in text.split("\n"):
+        bare = line.strip(BLANKS)
+        if len(bare) < LEAST_LENGTH or md5(bare.encode().lower()).digest() not in dropped:
+            kept.append(line)
+    return kept
+
+
+def drop_lines(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+    """Number and text of the lines that stay; null where there is nothing to drop."""
+    kept = [None if keys is None else other_lines(text, set(keys)) for text, keys in zip(texts, dropped)]
+    return pd.DataFrame({"n_kept": pd.array([None if k is None else len(k) for k in kept], "Int64"),
+                         "text": [None if k is None else "\n".join(k) for k in kept]})
+
+
 def without_repeats(documents: DataFrame, index: LineIndex) -> DataFrame:
     """Documents with n_lines, n_dropped and the text that stays (`kept_text`).
 
@@ -176,18 +197,14 @@ def without_repeats(documents: DataFrame, index: LineIndex) -> DataFrame:
     repeats = repeated_lines(index)
     drops = (index.references.join(repeats, "key").where(F.col("doc_id") != F.col("first_doc"))
              .groupBy("doc_id").agg(F.collect_set("key").alias("drop_keys")))
-    joined = documents.join(drops, "doc_id", "left")
-    lines = lines_of(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.coalesce(
-        F.array_contains(F.col("drop_keys"), line_key(line)), F.lit(False)))
     touched = F.col("drop_keys").isNotNull()
-    return (joined.withColumn("kept_lines", F.when(touched, kept))
-            .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("n_dropped", F.when(touched, F.size(lines) - F.size("kept_lines"))
-                        .otherwise(F.lit(0)).cast("long"))
-            .withColumn("kept_text", F.when(touched, F.array_join("kept_lines", "\n"))
-                        .otherwise(F.coalesce("text", F.lit(""))))
-            .drop("drop_keys", "kept_lines"))
+    remaining = F.pandas_udf(drop_lines, "n_kept long, text string")
+    return (documents.join(drops, "doc_id", "left")
+            .withColumn("stays", remaining(F.when(touched, F.col("text")), F.col("drop_keys")))
+            .withColumn("n_lines", F.size(lines_of(F.col("text"))).cast("long"))
+            .withColumn("n_dropped", F.when(touched, F.col("n_lines") - F.col("stays.n_kept")).otherwise(F.lit(0)))
+            .withColumn("kept_text", F.coalesce("stays.text", "text", F.lit("")))
+            .drop("drop_keys", "stays"))
 
 
 def index_in_batches(documents: DataFrame, batches: int = 2) -> LineIndex:
@@ -212,13 +229,17 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents with repeated lines removed from their text; n_chars follows the text.
 
-    Documents of which nothing stays are dropped, those that were empty before are kept.
+    All other columns stay.  Documents of which nothing stays are dropped,
+    those that were empty before are kept.
     """
-    rows = documents.select("doc_id", "text", "lang", "source", "n_chars")
+    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    rows = documents.select("doc_id", "text", F.struct(*others).alias("others"))
     cleaned = without_repeats(rows, index_in_batches(rows))
     touched = F.col("n_dropped") > 0
+    changed = {
+        "doc_id": F.col("doc_id"),
+        "text": F.when(touched, F.col("kept_text")).otherwise(F.col("text")),
+        "n_chars": F.when(touched, F.char_length("kept_text").cast("long")).otherwise(F.col("others.n_chars"))}
     return (cleaned.where(~touched | (F.btrim("kept_text", F.lit(BLANKS)) != ""))
-            .select("doc_id", F.when(touched, F.col("kept_text")).otherwise(F.col("text")).alias("text"),
-                    "lang", "source",
-                    F.when(touched, F.char_length("kept_text").cast("long"))
-                    .otherwise(F.col("n_chars")).alias("n_chars")))
+            .select(*[changed.get(name, F.col("others").getField(name)).alias(name)
+                      for name in documents.columns]))
