@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.blocks import ascii_lower
+from eventide.llm.blocks import ascii_lower, broadcast_if_small
 from eventide.llm.cuckoo import CuckooFilter
 from eventide.session import checkpoint_root, scratch_path, ship_package
 from eventide.sources.tables import read_table
 
 LEAST_LENGTH = 10
+# A line of more documents than this is looked up without moving its rows.
+COMMON_LINE = 5_000
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -164,11 +166,33 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def repeated_lines(index: LineIndex) -> DataFrame:
-    """key and first_doc (smallest doc_id) of every line that several documents hold."""
-    doubtful = index.references.where("maybe_known").select("key").distinct()
-    return (index.references.join(doubtful, "key")
-            .groupBy("key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-            .where(F.col("first_doc") < F.col("last_doc")).select("key", "first_doc"))
+    """key, first_doc (smallest doc_id) and holders of every line that several documents hold.
+
+    Only one row of a key can lack the mark `maybe_known`, so all others are
+    summed up before they meet it, and a common line burdens no task.
+    """
+    early = index.references.where(~F.col("maybe_known")).select("key", F.col("doc_id").alias("early"))
+    marked = (index.references.where("maybe_known").groupBy("key")
+              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                   F.count(F.lit(1)).alias("holders")))
+    first, last = F.least("low", "early"), F.greatest("high", "early")
+    return (marked.join(early, "key", "left").where(first < last)
+            .select("key", first.alias("first_doc"), "holders"))
+
+
+def dropped_keys(index: LineIndex) -> DataFrame:
+    """doc_id and the keys (`drop_keys`) of the lines that it loses to an earlier document.
+
+    Lines of very many documents are few.  They are looked up where their
+    rows lie, and only the rows of rarer lines move to be joined.
+    """
+    repeats = stored(index.references.sparkSession, repeated_lines(index), "repeated-lines")
+    common = broadcast_if_small(repeats.where(F.col("holders") > COMMON_LINE).drop("holders"))
+    rare = repeats.where(F.col("holders") <= COMMON_LINE).drop("holders")
+    held = index.references.select("key", "doc_id")
+    return (held.join(common, "key").unionByName(held.join(common, "key", "left_anti").join(rare, "key"))
+            .where(F.col("doc_id") != F.col("first_doc"))
+            .groupBy("doc_id").agg(F.collect_set("key").alias("drop_keys")))
 
 
 def other_lines(text: str, dropped: set[bytes]) -> list[str]:
@@ -194,12 +218,9 @@ def without_repeats(documents: DataFrame, index: LineIndex) -> DataFrame:
     A line that several documents hold stays only in the one with the
     smallest doc_id, there as often as it occurs.
     """
-    repeats = repeated_lines(index)
-    drops = (index.references.join(repeats, "key").where(F.col("doc_id") != F.col("first_doc"))
-             .groupBy("doc_id").agg(F.collect_set("key").alias("drop_keys")))
     touched = F.col("drop_keys").isNotNull()
     remaining = F.pandas_udf(drop_lines, "n_kept long, text string")
-    return (documents.join(drops, "doc_id", "left")
+    return (documents.join(dropped_keys(index), "doc_id", "left")
             .withColumn("stays", remaining(F.when(touched, F.col("text")), F.col("drop_keys")))
             .withColumn("n_lines", F.size(lines_of(F.col("text"))).cast("long"))
             .withColumn("n_dropped", F.when(touched, F.col("n_lines") - F.col("stays.n_kept")).otherwise(F.lit(0)))

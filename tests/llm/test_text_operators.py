@@ -100,7 +100,9 @@ def kept_lines(texts):
             for doc_id, text in texts}
 
 
-def test_repeated_lines_and_their_return(spark, documents, texts):
+@pytest.mark.parametrize("common", [5_000, 3])
+def test_repeated_lines_and_their_return(spark, documents, texts, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON_LINE", common)
     index = line_dedup.index_in_batches(documents, 3)
     found = line_dedup.without_repeats(documents, index).collect()
     assert {r["doc_id"]: r["kept_text"] for r in found} == kept_lines(texts)
