@@ -302,6 +302,26 @@ def test_addresses(spark, url, expected):
     assert tuple(url_filter.judge_urls(page).first()[1:5]) == expected
 
 
+def test_terms_of_a_table_against_a_plain_search(spark):
+    pick = random.Random(6)
+    table = spark.createDataFrame(
+        [("Ab", 1), ("ab", 2), ("abc", 3), ("c", 1), ("b-c", 1), ("é", 4), (None, 5), ("", 5), ("a", None), ("b", 0)],
+        "term string, weight int")
+    terms = url_filter.read_terms(table)
+    assert terms == {"ab": 2, "abc": 3, "c": 1, "b-c": 1, "é": 4}
+    urls = ["".join(pick.choices("aAbcé-/", k=pick.randrange(14))) for _ in range(600)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, (), terms, 4).collect()}
+    for k, url in enumerate(urls):
+        weight = sum(w for t, w in terms.items()
+                     if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", url.lower()))
+        assert found[k] == ("block" if weight >= 4 else "allow"), url
+    assert {"block", "allow"} == set(found.values())
+    assert url_filter.judge_urls(pages, (), {}).where("verdict = 'block'").count() == 0
+    with pytest.raises(ValueError):
+        url_filter.read_terms(table, 4)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     items = spark.createDataFrame([], "item_id long, text string")
