@@ -35,7 +35,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their weights; `taken` says how many words of a document to read."""
+    """Mix the sources to their weights; a document has one row each time that the mix takes it."""
     return mixing.mix_corpus(spark, docs)
 
 
