@@ -6,6 +6,10 @@ Equal strings have equal landmarks, so a document is cut into pieces whose
 strings share a landmark, and the landmark's hash deals the pieces out.  All
 copies of a string then lie in one bucket, whatever surrounds them.
 
+Some short runs are so common that their strings alone would fill a task.
+They are counted first, and become landmarks only of strings that have no
+other run, so a bucket's share of the text doesn't grow with the corpus.
+
 Equal pieces are reduced to one of the earliest document, first in each block
 of text and then in the bucket, so a passage that very many documents share
 costs a bucket little more than its places.
@@ -31,10 +35,17 @@ from eventide.sources.tables import read_table
 
 LENGTH = 50
 LANDMARK = 8
-BLOCK_BYTES = 4_000_000
+# Text whose pieces are dealt out together: the more, the fewer and larger the rows.
+BLOCK_BYTES = 32_000_000
+# Arrays of several numbers a byte are made for so many bytes at a time.
+SLICE_BYTES = 1_000_000
+# Compressed pieces that a batch of rows holds.
+BATCH_BYTES = 8_000_000
 BUCKETS_PER_PARTITION = 16
 # Beyond so many bytes, a bucket is freed of copies while it is still being read.
-REDUCE_BYTES = 64_000_000
+REDUCE_BYTES = 16_000_000
+# Suffixes of more bytes than these are not sorted at once.
+SORT_BYTES = 4_000_000
 # A bucket is sorted in so many cells, whose arrays fit the processor's cache.
 CELLS = 8
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -84,17 +95,32 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def pieces_of(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, start, end and landmark hash of every piece of the texts in a buffer.
+def pieces_of(data: np.ndarray, at: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, start, end, landmark hash and own hash of every piece of the texts in a buffer.
 
     The strings that start at start, ..., end - LENGTH share the landmark.
+    Runs whose hashes are in `common` are landmarks only where there is no other.
     """
-    nothing = np.zeros(0, np.int64)
-    if len(data) < LENGTH:
-        return nothing, nothing, nothing, nothing.astype(np.uint64)
-    hashes = mixed(PrefixHashes(data).all_runs(LANDMARK))
-    places = np.arange(len(hashes), dtype=np.uint64)
-    ranked = hashes & np.uint64(0xFFFFFFFF00000000) | places
+    found = [(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)]
+    for low in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
+        part = data[low:low + SLICE_BYTES + LENGTH - 1]
+        first = int(np.searchsorted(at, low, side="right")) - 1
+        last = int(np.searchsorted(at, low + len(part)))
+        row, start, end, *hashes = pieces_of_slice(part, np.clip(at[first:last + 1] - low, 0, len(part)), common)
+        found.append((row + first, start + low, end + low, *hashes))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def pieces_of_slice(data: np.ndarray, at: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    prefixes = PrefixHashes(data)
+    hashes = mixed(prefixes.all_runs(LANDMARK))
+    ranked = hashes >> np.uint64(1) & np.uint64(0x7FFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    if len(common):
+        # Few runs share their leading bits with a common one; only those are looked up.
+        maybe = np.zeros(1 << 20, bool)
+        maybe[(common >> np.uint64(44)).astype(np.int64)] = True
+        places = np.flatnonzero(maybe[(hashes >> np.uint64(44)).astype(np.int64)])
+        ranked[places[np.isin(hashes[places], common)]] |= np.uint64(1 << 63)
     landmark = (sliding_least(ranked, LENGTH - LANDMARK + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     fits = np.zeros(len(landmark) + 1, bool)
     for start, end in zip(at[:-1], at[1:]):
@@ -106,13 +132,63 @@ def pieces_of(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     start = np.flatnonzero(begins)
     closes = fits[:-1] & (np.append(begins[1:], True) | ~fits[1:])
     end = np.flatnonzero(closes) + LENGTH
-    return np.searchsorted(at, start, side="right") - 1, start, end, hashes[landmark[start]]
+    return (np.searchsorted(at, start, side="right") - 1, start, end, hashes[landmark[start]],
+            whole_hashes(prefixes, start, end - start))
+
+
+def whole_hashes(hashes: PrefixHashes, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of whole pieces, which tell their sizes apart too."""
+    return mixed(hashes.runs(begin, size) + size.astype(np.uint64))
+
+
+def hashed_slices(size: np.ndarray, data: np.ndarray) -> Iterator[tuple[slice, int, PrefixHashes]]:
+    """Runs of about SLICE_BYTES of pieces that follow each other: which, where they begin, and their hashes."""
+    ends = np.cumsum(size)
+    for a, b in slice_bounds(ends):
+        low = int(ends[a] - size[a])
+        yield slice(a, b), low, PrefixHashes(data[low:ends[b - 1]])
+
+
+def common_landmarks(documents: DataFrame, buckets: int) -> np.ndarray:
+    """Hashes of all landmarks with more pieces than a bucket has on average, and of some with half as many.
+
+    A block of text reports those with more than half that share of its
+    pieces, so the reports hold at least half of what a common landmark has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, at, _, _ in text_blocks(batch):
+                landmark = pieces_of(data, at, np.zeros(0, np.uint64))[3]
+                names, counts = np.unique(landmark, return_counts=True)
+                often = counts * 2 * buckets > len(landmark)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None, *names[often].view(np.int64).tolist()], pa.int64()),
+                     pa.array([len(landmark), *counts[often].tolist()], pa.int64())], ["landmark", "n"])
+
+    # The row without a landmark counts all pieces and so comes first.
+    rows = (documents.select("doc_id", "text").mapInArrow(run, "landmark long, n long")
+            .groupBy("landmark").agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"), F.asc_nulls_first("landmark")).limit(2 * buckets + 1).collect())
+    return np.array([r["landmark"] for r in rows[1:] if r["n"] * 2 * buckets > rows[0]["n"]],
+                    np.int64).view(np.uint64)
+
+
+def slice_bounds(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First piece, and the one after the last, of runs of about SLICE_BYTES; pieces end at `ends`."""
+    if len(ends):
+        inner = np.searchsorted(ends, np.arange(SLICE_BYTES, ends[-1], SLICE_BYTES), side="right")
+        cuts = np.unique([0, *inner.tolist(), len(ends)]).tolist()
+        yield from zip(cuts, cuts[1:])
 
 
 def gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The runs of `size` bytes at the given places, one after the other."""
     ends = np.cumsum(size)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
+    out = np.empty(ends[-1] if len(ends) else 0, data.dtype)
+    for a, b in slice_bounds(ends):
+        low, high = ends[a] - size[a], ends[b - 1]
+        out[low:high] = data[np.arange(low, high) + np.repeat((start - ends + size)[a:b], size[a:b])]
+    return out
 
 
 def text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -134,13 +210,15 @@ def text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
     for k in np.unique(block):
         own = block == k
         size = ends[own] - starts[own]
-        yield (gather(data, starts[own], size), np.concatenate([[0], np.cumsum(size)]),
+        yield (np.concatenate([data[a:b] for a, b in zip(starts[own], ends[own])]), np.concatenate([[0], np.cumsum(size)]),
                ids[rows[own]], starts[own] - at[rows[own]])
 
 
-def later_copies(ids, begin, size, data, hashes: PrefixHashes) -> np.ndarray:
-    """Marks the pieces that an earlier document has too; `begin` is their place in the data."""
-    whole = mixed(hashes.runs(begin, size) + size.astype(np.uint64))
+def later_copies(ids, begin, size, data, whole) -> np.ndarray:
+    """Marks the pieces that an earlier document has too.
+
+    `begin` is their place in the data, `whole` their hashes.
+    """
     often = np.flatnonzero(repeated(whole))
     order = often[np.lexsort((ids[often], whole[often]))]
     later = np.zeros(len(ids), bool)
@@ -153,20 +231,29 @@ def later_copies(ids, begin, size, data, hashes: PrefixHashes) -> np.ndarray:
     return later
 
 
-def deal_pieces(documents: DataFrame, buckets: int) -> DataFrame:
+def deal_pieces(documents: DataFrame, buckets: int, common: np.ndarray = np.zeros(0, np.uint64)) -> DataFrame:
     """bucket and compressed pieces: one row for each block of text and bucket.
 
     Pieces that an earlier document of the block has too are settled here.
     Their places come joined in a row without `pieces`, in any bucket.
     """
+    def rows(bucket, size, pieces, settled) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket, pa.int64()), pa.array(size, pa.int64()),
+             pa.array(pieces, pa.binary()), pa.array(settled, pa.binary())],
+            ["bucket", "size", "pieces", "settled"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = buckets * CELLS
         for batch in batches:
             for data, at, ids, first in text_blocks(batch):
-                row, start, end, landmark = pieces_of(data, at)
-                later = later_copies(ids[row], start, end - start, data, PrefixHashes(data))
+                row, start, end, landmark, whole = pieces_of(data, at, common)
+                later = later_copies(ids[row], start, end - start, data, whole)
                 place = start[later] - at[row[later]] + first[row[later]]
                 settled = pack_spans(*join_spans(ids[row[later]], place, place + (end - start)[later]))
+                # The first document spreads the rows of settled places over the buckets.
+                spread = int(mixed(ids[:1].astype(np.uint64))[0] % np.uint64(buckets)) if len(ids) else 0
+                yield rows([spread], [settled[0]], [None], [settled[1]])
                 row, start, end, landmark = (x[~later] for x in (row, start, end, landmark))
                 # The smallest integer type that holds all cells sorts fastest.
                 cell = (mixed(landmark) % np.uint64(cells)).astype(np.min_scalar_type(cells))
@@ -174,17 +261,14 @@ def deal_pieces(documents: DataFrame, buckets: int) -> DataFrame:
                 cell, row, start, size = cell[order].astype(np.int64), row[order], start[order], (end - start)[order]
                 place, owner = start - at[row] + first[row], ids[row]
                 names, cuts = np.unique(cell // CELLS, return_index=True)
-                packed = [pack(np.bincount(cell[a:b] % CELLS, minlength=CELLS), owner[a:b], place[a:b], size[a:b],
-                               gather(data, start[a:b], size[a:b]))
-                          for a, b in zip(cuts, [*cuts[1:], len(cell)])]
-                sizes, pieces = zip(*packed) if packed else ((), ())
-                none = [None] * len(packed)
-                # The first document spreads the rows of settled places over the buckets.
-                spread = int(mixed(ids[:1].astype(np.uint64))[0] % np.uint64(buckets)) if len(ids) else 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([*names.tolist(), spread], pa.int64()), pa.array([*sizes, settled[0]], pa.int64()),
-                     pa.array([*pieces, None], pa.binary()), pa.array([*none, settled[1]], pa.binary())],
-                    ["bucket", "size", "pieces", "settled"])
+                packed, held = [], 0
+                for name, a, b in zip(names.tolist(), cuts, [*cuts[1:], len(cell)]):
+                    packed.append((name, *pack(np.bincount(cell[a:b] % CELLS, minlength=CELLS), owner[a:b],
+                                               place[a:b], size[a:b], gather(data, start[a:b], size[a:b]))))
+                    held += len(packed[-1][2])
+                    if held > BATCH_BYTES or b == len(cell):
+                        yield rows(*zip(*packed), [None] * len(packed))
+                        packed, held = [], 0
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "bucket long, size long, pieces binary, settled binary")
@@ -292,11 +376,44 @@ def repeated(values: np.ndarray) -> np.ndarray:
 
 def removed_in_bucket(ids, place, size, data) -> tuple[np.ndarray, ...]:
     """doc_id, start and end of the strings that an earlier document has too."""
+    if len(data) <= SORT_BYTES:
+        return removed_by_sorting(ids, place, size, data)
+    settled = []
+    ids, place, size, data = without_copies([(ids, place, size, data)], settled)
+    found = [*settled, *(removed_by_sorting(*part) for part in strings_by_hash(ids, place, size, data))]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def strings_by_hash(ids, place, size, data) -> Iterator[tuple[np.ndarray, ...]]:
+    """The strings whose hash occurs again, as pieces of their own, in parts of at most about SORT_BYTES.
+
+    The hash decides on the part, so equal strings stay together.
+    """
+    begin = np.cumsum(size) - size
+    ends = np.cumsum(size - LENGTH + 1)
+    starts = np.empty(ends[-1] if len(ends) else 0, np.int64)
+    strings = np.empty(len(starts), np.uint64)
+    for own, low, hashes in hashed_slices(size, data):
+        count = size[own] - LENGTH + 1
+        here = slice(ends[own][0] - count[0], ends[own][-1])
+        starts[here] = np.arange(here.start, here.stop) + np.repeat(begin[own] - ends[own] + count, count)
+        strings[here] = mixed(hashes.runs(starts[here] - low, LENGTH))
+    parts = len(starts) * LENGTH // SORT_BYTES + 1
+    part = (strings % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.cumsum(np.bincount(part, minlength=parts))[:-1]):
+        own = starts[own[repeated(strings[own])]]
+        piece = np.searchsorted(begin, own, side="right") - 1
+        length = np.full(len(own), LENGTH)
+        yield ids[piece], place[piece] + own - begin[piece], length, gather(data, own, length)
+
+
+def removed_by_sorting(ids, place, size, data) -> tuple[np.ndarray, ...]:
     ends = np.cumsum(size)
     begin = ends - size
     hashes = PrefixHashes(data)
     # Equal pieces of later documents are removed whole.
-    copies = later_copies(ids, begin, size, data, hashes)
+    copies = later_copies(ids, begin, size, data, whole_hashes(hashes, begin, size))
     single = ~copies
     found = [(ids[copies], place[copies], place[copies] + size[copies])]
     # Strings of different pieces: sort those whose hash occurs again.
@@ -373,7 +490,8 @@ def repeated_spans(documents: DataFrame, partitions: int) -> DataFrame:
             [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans, pa.binary())],
             ["part", "size", "spans"])
 
-    return (deal_pieces(documents, partitions * BUCKETS_PER_PARTITION)
+    buckets = partitions * BUCKETS_PER_PARTITION
+    return (deal_pieces(documents, buckets, common_landmarks(documents, buckets))
             .repartition(partitions, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(run, "part long, size long, spans binary"))
 
@@ -408,7 +526,8 @@ def without_copies(pieces: list[tuple[np.ndarray, ...]], settled: list) -> tuple
     """The pieces that no earlier document has; the places of the others go to `settled`."""
     ids, place, size, data = (np.concatenate(c) for c in zip(*pieces))
     begin = np.cumsum(size) - size
-    later = later_copies(ids, begin, size, data, PrefixHashes(data))
+    whole = [whole_hashes(hashes, begin[own] - low, size[own]) for own, low, hashes in hashed_slices(size, data)]
+    later = later_copies(ids, begin, size, data, np.concatenate(whole))
     settled.append(join_spans(ids[later], place[later], (place + size)[later]))
     return ids[~later], place[~later], size[~later], gather(data, begin[~later], size[~later])
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -89,6 +90,52 @@ def test_bucket_is_freed_of_copies_while_read(documents, monkeypatch):
     assert (found[0][2] - found[0][1]).sum() == sum(r["n_removed"] for r in whole)
 
 
+def test_common_run_does_not_gather_its_surroundings(spark):
+    # The run with the smallest hash is the landmark of every string that holds it.
+    pick = random.Random(7)
+    runs = ["".join(pick.choices("abcdefgh", k=8)) for _ in range(20_000)]
+    data = np.frombuffer("".join(runs).encode(), np.uint8)
+    hashes = substring_dedup.mixed(substring_dedup.PrefixHashes(data).all_runs(8))[::8]
+    common = runs[int(np.argmin(hashes))]
+    rows = spark.createDataFrame([(k, common.join("".join(pick.choices("ijklmnop", k=60)) for _ in range(9)))
+                                  for k in range(1500)], "doc_id long, text string")
+    found = substring_dedup.common_landmarks(rows, 64)
+    assert found.tolist() == [hashes.min()]
+    sizes = [r[1] for r in substring_dedup.deal_pieces(rows, 64, found).where("pieces is not null")
+             .groupBy("bucket").agg(F.sum("size")).collect()]
+    assert max(sizes) < 2 * sum(sizes) / 64
+
+
+def test_large_bucket_is_sorted_in_parts(monkeypatch):
+    pick = np.random.default_rng(3)
+    # Passages of 60 bytes, each in two documents between different bytes.
+    passages = np.tile(pick.integers(97, 123, (60_000, 60), np.uint8), (2, 1))
+    edges = pick.integers(97, 123, (2, 120_000, 10), np.uint8)
+    data = np.concatenate([edges[0], passages, edges[1]], axis=1).ravel()
+    ids, place, size = np.arange(120_000), np.zeros(120_000, np.int64), np.full(120_000, 80)
+    tracemalloc.start()
+    spans = substring_dedup.join_spans(*substring_dedup.removed_in_bucket(ids, place, size, data))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (spans[0] == ids[60_000:]).all() and (spans[1] <= 10).all() and (spans[2] >= 70).all()
+    assert peak < 30 * len(data)
+    monkeypatch.setattr(substring_dedup, "SORT_BYTES", 10 ** 9)
+    whole = substring_dedup.join_spans(*substring_dedup.removed_in_bucket(ids, place, size, data))
+    assert all((a == b).all() for a, b in zip(spans, whole))
+
+
+def test_pieces_hold_every_string_once_however_text_is_sliced(texts, monkeypatch):
+    parts = [(text or "").encode() for _, text in texts]
+    data, at = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    strings = []
+    for most in (10 ** 9, 777):
+        monkeypatch.setattr(substring_dedup, "SLICE_BYTES", most)
+        row, start, end, landmark, _ = substring_dedup.pieces_of(data, at, np.zeros(0, np.uint64))
+        strings.append([(r, k, mark) for r, a, b, mark in zip(row, start, end, landmark) for k in range(a, b - 49)])
+    assert strings[0] == strings[1]
+    assert [s[:2] for s in strings[0]] == [(r, k) for r in range(len(parts)) for k in range(at[r], at[r + 1] - 49)]
+
+
 def kept_lines(texts):
     key = lambda line: line.strip(" \t\n\x0b\f\r").translate(UPPER)
     holders = {}
